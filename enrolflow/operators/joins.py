@@ -38,11 +38,11 @@ def keep_known(df: DataFrame, col: str, parent: DataFrame, parent_col: str | Non
     """Rows of ``df`` whose ``col`` occurs in ``parent`` (a semi-join on distinct parent keys)."""
     parent_col = parent_col or col
     keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return lookup_join(df, keys, col, "left_semi")
+    return lookup_join(df, keys, col, "left_semi").select(*df.columns)
 
 
 def drop_known(df: DataFrame, col: str, parent: DataFrame, parent_col: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``col`` does not occur in ``parent`` (anti-join)."""
     parent_col = parent_col or col
     keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return lookup_join(df, keys, col, "left_anti")
+    return lookup_join(df, keys, col, "left_anti").select(*df.columns)
