@@ -98,21 +98,16 @@ def unit_histogram(values: DataFrame, col: str, bin_col: str = "k", count_col: s
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     """Equal-width bins between the column's min and max; the max goes in the last bin."""
-    bounds = values.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    joined = values.crossJoin(F.broadcast(bounds))  # one-row side
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.width_bucket(F.col(col), F.col("_lo"), F.col("_hi"), F.lit(bins)), F.lit(bins))
-    )
+    lo, hi = values.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return values.sparkSession.createDataFrame([], "bin int, n bigint, bin_start double")
+    lo, hi = float(lo), float(hi)
+    b = F.lit(1) if hi == lo else F.least(F.width_bucket(F.col(col), F.lit(lo), F.lit(hi), F.lit(bins)), F.lit(bins))
     return (
-        joined.where(F.col(col).isNotNull())
-        .groupBy(b.alias("bin"))
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"),
-            F.first("_lo").alias("lo"),
-            F.first("_hi").alias("hi"),
-        )
-        .withColumn("bin_start", F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / bins)
-        .drop("lo", "hi")
+        values.where(F.col(col).isNotNull())
+        .groupBy(b.cast("int").alias("bin"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        .withColumn("bin_start", F.lit(lo) + (F.col("bin") - 1) * F.lit((hi - lo) / bins))
     )
 
 
