@@ -56,17 +56,19 @@ def kth_unseen(sorted_seen, k):
 
 
 def next_item_examples(history: DataFrame, n_items: int, length: int = 10, seed: int = 2024,
-                       user: str = "user_index", col: str = "train_tokens") -> DataFrame:
+                       user: str = "user_index", col: str = "train_tokens", carry: tuple[str, ...] = ()) -> DataFrame:
     """Next-item examples: ``seq``/``pos`` windows and one unseen negative per real position.
 
     Negatives are tokens in 1..N outside the history, drawn uniformly from the
-    complement (repeats allowed); 0 where ``pos`` pads.
+    complement (repeats allowed); 0 where ``pos`` pads.  ``user`` keys the
+    draws; ``carry`` columns are passed through.
     """
     h = F.col(col)
     seen = F.array_sort(F.array_distinct(h))
     free = F.lit(n_items) - F.size(seen)
     base = history.where(F.size(h) >= 2).select(
         user,
+        *carry,
         A.window(A.drop_last(h), length).alias("seq"),
         A.window(A.drop_first(h), length).alias("pos"),
         seen.alias("_seen"),
@@ -79,7 +81,7 @@ def next_item_examples(history: DataFrame, n_items: int, length: int = 10, seed:
             kth_unseen(F.col("_seen"), F.lit(1) + draw_below(seed, F.col(user), i, F.col("_free"))),
         ),
     )
-    return base.select(user, "seq", "pos", neg.alias("neg"))
+    return base.select(user, *carry, "seq", "pos", neg.alias("neg"))
 
 
 def cloze_examples(history: DataFrame, n_items: int, max_len: int = 15, mask_prob: float = 0.15,
