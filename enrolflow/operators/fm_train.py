@@ -1,0 +1,255 @@
+"""Training the factorization machine by pairwise (BPR) loss with Adam, as Spark jobs.
+
+The model has one weight row per feature: ``(feature, w, v)`` plus Adam's
+moments.  Users are rows of user features (one-hot user, gender block) and
+courses rows of course features (one-hot course, graph tails), each with a
+value.  With ``s`` a side's summed factors and ``c`` its linear plus
+within-side terms, a pair scores ``b + c_user + c_course + s_user . s_course``,
+so the pairwise difference of a triple ``(u, pos, neg)`` is
+
+    x = c_pos - c_neg + s_u . (s_pos - s_neg)
+
+and its gradient reaches a feature through per-user and per-course sums:
+user features get ``g (s_pos - s_neg)``, course features get
+``x_f A_i - x_f^2 B_i v_f`` (factors) and ``x_f B_i`` (linear), where
+``A_i``/``B_i`` sum ``+-g (s_u + s_i)`` and ``+-g`` over the triples that use
+course ``i``.  Every sum is a grouped aggregation with map-side combining, so
+a course in a third of all triples is no hot spot.  Vectors are summed with
+one aggregate per dimension inside a single ``groupBy``.  Weights are
+checkpointed after every step, so the plan stays short and a lost executor
+costs one step.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from enrolflow.functions.draws import uniform
+
+
+@dataclass
+class FmConfig:
+    dim: int = 64
+    lr: float = 1e-4
+    epochs: int = 50
+    steps_per_epoch: int = 1
+    beta1: float = 0.9
+    beta2: float = 0.999
+    eps: float = 1e-8
+    l2: float = 0.0
+    seed: int = 2024
+
+
+@dataclass
+class FmState:
+    """Weights with optimizer moments, the step counter and the per-epoch history."""
+
+    weights: DataFrame
+    step: int = 0
+    epoch: int = 0
+    history: list[dict] = field(default_factory=list)
+
+
+def vsum(vec: Column | str, dim: int) -> list[Column]:
+    """``dim`` sum aggregates of a vector column (use inside ``agg``)."""
+    v = F.col(vec) if isinstance(vec, str) else vec
+    return [F.sum(v[k]) for k in range(dim)]
+
+
+def summed(df: DataFrame, keys: list[str], vectors: dict[str, Column], scalars: dict[str, Column], dim: int) -> DataFrame:
+    """Group by ``keys`` summing vector and scalar expressions."""
+    aggs = []
+    for name, vec in vectors.items():
+        aggs.append(F.array(*vsum(vec, dim)).alias(name))
+    for name, s in scalars.items():
+        aggs.append(F.sum(s).alias(name))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def axpy(a: Column, x: str | Column, y: str | Column) -> Column:
+    """Element-wise ``a * x + y`` of two arrays."""
+    x = F.col(x) if isinstance(x, str) else x
+    y = F.col(y) if isinstance(y, str) else y
+    return F.zip_with(x, y, lambda p, q: a * p + q)
+
+
+def scale(a: Column, x: str | Column) -> Column:
+    x = F.col(x) if isinstance(x, str) else x
+    return F.transform(x, lambda p: a * p)
+
+
+def dot(x: str | Column, y: str | Column) -> Column:
+    x = F.col(x) if isinstance(x, str) else x
+    y = F.col(y) if isinstance(y, str) else y
+    return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda acc, z: acc + z)
+
+
+def init_weights(features: DataFrame, dim: int, seed: int) -> DataFrame:
+    """Xavier-uniform factors drawn by seeded hash, zero linear weights and moments."""
+    n = features.count()
+    bound = math.sqrt(6.0 / (n + dim)) if n else 0.0
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    v = F.transform(
+        F.sequence(F.lit(0), F.lit(dim - 1)),
+        lambda k: (uniform(seed, F.col("feature"), k) * 2.0 - 1.0) * F.lit(bound),
+    )
+    return features.select(
+        "feature", F.lit(0.0).alias("w"), v.alias("v"),
+        F.lit(0.0).alias("m_w"), F.lit(0.0).alias("s_w"), zeros.alias("m_v"), zeros.alias("s_v"),
+    )
+
+
+def side_terms(rows: DataFrame, weights: DataFrame, key: str, dim: int) -> DataFrame:
+    """Per entity: ``s`` (summed factors) and ``c`` (linear plus within-side pair terms)."""
+    j = rows.join(weights.select("feature", "w", "v"), "feature")
+    agg = summed(
+        j, [key], {"s": scale(F.col("value"), "v")},
+        {"_lin": F.col("value") * F.col("w"), "_sq": F.col("value") * F.col("value") * dot("v", "v")}, dim,
+    )
+    return agg.select(key, "s", (F.col("_lin") + 0.5 * (dot("s", "s") - F.col("_sq"))).alias("c"))
+
+
+def triple_terms(triples: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Triples with their sides and ``x``, ``loss`` and the per-triple coefficient ``g`` (unscaled)."""
+    u = users.select(F.col("user_index"), F.col("s").alias("s_u"))
+    p = items.select(F.col("course_index").alias("pos"), F.col("s").alias("s_p"), F.col("c").alias("c_p"))
+    n = items.select(F.col("course_index").alias("neg"), F.col("s").alias("s_n"), F.col("c").alias("c_n"))
+    t = triples.join(u, "user_index").join(p, "pos").join(n, "neg")
+    diff = F.zip_with("s_p", "s_n", lambda a, b: a - b)
+    x = F.col("c_p") - F.col("c_n") + dot("s_u", diff)
+    sig = 1.0 / (1.0 + F.exp(-x))
+    return t.select(
+        "user_index", "pos", "neg", "s_u", "s_p", "s_n",
+        (-F.log(F.lit(1e-10) + sig)).alias("loss"),
+        (-(1.0 - sig)).alias("g"),
+    )
+
+
+def gradients(terms: DataFrame, user_rows: DataFrame, item_rows: DataFrame, weights: DataFrame,
+              n_triples: int, dim: int) -> DataFrame:
+    """``(feature, gw, gv)``: the mean loss gradient of every feature touched by the triples."""
+    inv = F.lit(1.0 / max(1, n_triples))
+    g = F.col("g") * inv
+    g_user = terms.select("user_index", scale(g, F.zip_with("s_p", "s_n", lambda a, b: a - b)).alias("G"))
+    pos = terms.select(F.col("pos").alias("course_index"), scale(g, F.zip_with("s_u", "s_p", lambda a, b: a + b)).alias("a"), g.alias("b"))
+    neg = terms.select(F.col("neg").alias("course_index"), scale(-g, F.zip_with("s_u", "s_n", lambda a, b: a + b)).alias("a"), (-g).alias("b"))
+    per_item = summed(pos.unionByName(neg), ["course_index"], {"A": F.col("a")}, {"B": F.col("b")}, dim)
+    from_users = user_rows.join(g_user, "user_index").select(
+        "feature", scale(F.col("value"), "G").alias("gv"), F.lit(0.0).alias("gw")
+    )
+    vi = weights.select("feature", "v")
+    from_items = item_rows.join(per_item, "course_index").join(vi, "feature").select(
+        "feature",
+        F.zip_with(
+            scale(F.col("value"), "A"), scale(F.col("value") * F.col("value") * F.col("B"), "v"), lambda a, b: a - b
+        ).alias("gv"),
+        (F.col("value") * F.col("B")).alias("gw"),
+    )
+    return summed(from_users.unionByName(from_items), ["feature"], {"gv": F.col("gv")}, {"gw": F.col("gw")}, dim)
+
+
+def adam(weights: DataFrame, grads: DataFrame, cfg: FmConfig, t: int) -> DataFrame:
+    """One Adam step on every weight row (a feature without gradient gets 0, as dense Adam does)."""
+    zeros = F.array_repeat(F.lit(0.0), cfg.dim)
+    j = weights.join(grads, "feature", "left").select(
+        "feature", "w", "v", "m_w", "s_w", "m_v", "s_v",
+        F.coalesce("gw", F.lit(0.0)).alias("gw"), F.coalesce("gv", zeros).alias("gv"),
+    )
+    if cfg.l2:
+        j = j.withColumn("gv", axpy(F.lit(2.0 * cfg.l2), "v", "gv"))
+    b1, b2 = cfg.beta1, cfg.beta2
+    c1, c2 = 1.0 - b1 ** t, 1.0 - b2 ** t
+    lr, eps = cfg.lr, cfg.eps
+    m_w = b1 * F.col("m_w") + (1 - b1) * F.col("gw")
+    s_w = b2 * F.col("s_w") + (1 - b2) * F.col("gw") * F.col("gw")
+    m_v = F.zip_with("m_v", "gv", lambda m, g: b1 * m + (1 - b1) * g)
+    s_v = F.zip_with("s_v", "gv", lambda s, g: b2 * s + (1 - b2) * g * g)
+    out = j.select("feature", "w", "v", m_w.alias("m_w"), s_w.alias("s_w"), m_v.alias("m_v"), s_v.alias("s_v"))
+    return out.select(
+        "feature",
+        (F.col("w") - lr * (F.col("m_w") / c1) / (F.sqrt(F.col("s_w") / c2) + eps)).alias("w"),
+        F.zip_with(
+            F.col("v"), F.arrays_zip("m_v", "s_v"),
+            lambda p, ms: p - lr * (ms["m_v"] / c1) / (F.sqrt(ms["s_v"] / c2) + eps),
+        ).alias("v"),
+        "m_w", "s_w", "m_v", "s_v",
+    )
+
+
+def bpr_loss(weights: DataFrame, triples: DataFrame, user_rows: DataFrame, item_rows: DataFrame, dim: int) -> DataFrame:
+    """One row: the mean pairwise loss of ``weights`` over ``triples`` and their count."""
+    terms = triple_terms(
+        triples, side_terms(user_rows, weights, "user_index", dim), side_terms(item_rows, weights, "course_index", dim)
+    )
+    return terms.agg(F.avg("loss").alias("loss"), F.count(F.lit(1)).cast("bigint").alias("n_triples"))
+
+
+def train_step(state: FmState, triples: DataFrame, user_rows: DataFrame, item_rows: DataFrame,
+               cfg: FmConfig) -> float:
+    """One optimizer step over ``triples``; returns the step's mean loss (before the update)."""
+    w = state.weights
+    terms = triple_terms(
+        triples, side_terms(user_rows, w, "user_index", cfg.dim), side_terms(item_rows, w, "course_index", cfg.dim)
+    ).checkpoint()
+    stats = terms.agg(F.avg("loss"), F.count(F.lit(1))).first()
+    loss, n = (float(stats[0]) if stats[0] is not None else float("nan")), int(stats[1])
+    if n == 0:
+        return loss
+    if math.isnan(loss):
+        raise FloatingPointError(f"loss is NaN at step {state.step + 1}")
+    grads = gradients(terms, user_rows, item_rows, w, n, cfg.dim)
+    state.step += 1
+    state.weights = adam(w, grads, cfg, state.step).checkpoint()
+    return loss
+
+
+def fit(
+    state: FmState,
+    user_rows: DataFrame,
+    item_rows: DataFrame,
+    triples_for: Callable[[int], DataFrame],
+    cfg: FmConfig,
+    evaluate: Callable[[DataFrame], dict] | None = None,
+    on_epoch_end: Callable[[FmState], None] | None = None,
+) -> FmState:
+    """Train from ``state.epoch`` to ``cfg.epochs``; ``triples_for(step)`` samples one step's triples."""
+    while state.epoch < cfg.epochs:
+        losses = []
+        for _ in range(cfg.steps_per_epoch):
+            losses.append(train_step(state, triples_for(state.step), user_rows, item_rows, cfg))
+        state.epoch += 1
+        record = {"epoch": state.epoch, "loss": sum(losses) / len(losses)}
+        if evaluate is not None:
+            record.update(evaluate(state.weights))
+        state.history.append(record)
+        if on_epoch_end is not None:
+            on_epoch_end(state)
+    return state
+
+
+def collapse(weights: DataFrame, user_rows: DataFrame, item_rows: DataFrame, user_ids: DataFrame,
+             course_ids: DataFrame, dim: int) -> DataFrame:
+    """The trained model as ``(feature, weight, factors)`` rows of ``bias``, ``user:<id>``, ``course:<id>``.
+
+    A side's ``c`` becomes its linear weight and ``s`` its factors, which
+    scores every pair exactly as the full feature model does; the scoring
+    and ranking jobs take this table as they take any trained weights.
+    """
+    users = side_terms(user_rows, weights, "user_index", dim).join(user_ids, "user_index").select(
+        F.concat(F.lit("user:"), "user_id").alias("feature"), F.col("c").alias("weight"),
+        F.col("s").cast("array<float>").alias("factors"),
+    )
+    items = side_terms(item_rows, weights, "course_index", dim).join(course_ids, "course_index").select(
+        F.concat(F.lit("course:"), "course_id").alias("feature"), F.col("c").alias("weight"),
+        F.col("s").cast("array<float>").alias("factors"),
+    )
+    bias = weights.sparkSession.range(1).select(
+        F.lit("bias").alias("feature"), F.lit(0.0).alias("weight"),
+        F.array_repeat(F.lit(0.0), dim).cast("array<float>").alias("factors"),
+    )
+    return bias.unionByName(users).unionByName(items)

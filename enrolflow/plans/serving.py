@@ -72,15 +72,20 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_summary(cands, "score", "label", BinaryClassificationEvaluator)
 
 
-def recommend(ds: Dataset, n: int = 10) -> DataFrame:
-    """Top ``n`` unseen courses per learner of the user dictionary."""
-    m = fm.item_matrix(ds.course_dictionary, _weights(ds))
+def recommend_with(ds: Dataset, weights: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` unseen courses per learner of the user dictionary under ``weights``."""
+    m = fm.item_matrix(ds.course_dictionary, weights)
     ids = ds.user_dictionary.select(F.col("org_id").alias("user_id"), F.col("remap_id").alias("user_index"))
     seen = ds.sequences.select("user_index", F.col("courses").alias("seen"))
-    users = fm.with_user_weights(ids.join(seen, "user_index", "left"), _weights(ds))
+    users = fm.with_user_weights(ids.join(seen, "user_index", "left"), weights)
     return fm.top_n_unseen(users, m, n, "seen", ["user_id"])
 
 
+def recommend(ds: Dataset, n: int = 10) -> DataFrame:
+    """Top ``n`` unseen courses per learner under the given trained weights."""
+    return recommend_with(ds, _weights(ds), n)
+
+
 def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Up to ``n`` best untaken courses per learner: rank, course id and score."""
     return recommend(Dataset(spark, data_dir), n)

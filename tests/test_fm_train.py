@@ -1,0 +1,90 @@
+"""Factorization-machine training: gradients against finite differences, falling loss, collapse."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from enrolflow.operators import fm, fm_train
+
+
+@pytest.fixture()
+def tiny(spark):
+    # Made-up features: 2 users (features 0, 1; shared gender feature 2), 3 courses
+    # (features 3, 4, 5) and one graph tail (6) on courses 0 and 1, counted twice on course 1.
+    user_rows = spark.createDataFrame(
+        [(0, 0, 1.0), (0, 2, 1.0), (1, 1, 1.0), (1, 2, 1.0)], "user_index bigint, feature bigint, value double"
+    )
+    item_rows = spark.createDataFrame(
+        [(0, 3, 1.0), (0, 6, 1.0), (1, 4, 1.0), (1, 6, 2.0), (2, 5, 1.0)], "course_index bigint, feature bigint, value double"
+    )
+    triples = spark.createDataFrame([(0, 0, 2), (1, 1, 0)], "user_index bigint, pos bigint, neg bigint")
+    feats = spark.range(7).withColumnRenamed("id", "feature")
+    weights = fm_train.init_weights(feats, 4, seed=5).withColumn("w", F.col("feature") * 0.1 - 0.2)
+    return user_rows, item_rows, triples, weights
+
+
+def _loss(spark, weights, user_rows, item_rows, triples):
+    return fm_train.bpr_loss(weights, triples, user_rows, item_rows, 4).first()["loss"]
+
+
+def test_gradients_match_finite_differences(spark, tiny):
+    user_rows, item_rows, triples, weights = tiny
+    w = weights.cache()
+    users = fm_train.side_terms(user_rows, w, "user_index", 4)
+    items = fm_train.side_terms(item_rows, w, "course_index", 4)
+    terms = fm_train.triple_terms(triples, users, items)
+    grads = {r["feature"]: (r["gw"], r["gv"]) for r in fm_train.gradients(terms, user_rows, item_rows, w, 2, 4).collect()}
+    base = {r["feature"]: (r["w"], list(r["v"])) for r in w.collect()}
+    h = 1e-5
+
+    def loss_with(feature, k, delta):
+        rows = []
+        for f, (lin, vec) in base.items():
+            lin2, vec2 = lin, list(vec)
+            if f == feature:
+                if k is None:
+                    lin2 += delta
+                else:
+                    vec2[k] += delta
+            rows.append((f, lin2, vec2))
+        df = spark.createDataFrame(rows, "feature bigint, w double, v array<double>")
+        return _loss(spark, df, user_rows, item_rows, triples)
+
+    for f in [0, 2, 3, 5, 6]:
+        gw, gv = grads.get(f, (0.0, [0.0] * 4))
+        num_w = (loss_with(f, None, h) - loss_with(f, None, -h)) / (2 * h)
+        assert gw == pytest.approx(num_w, abs=1e-6)
+        for k in (0, 3):
+            num = (loss_with(f, k, h) - loss_with(f, k, -h)) / (2 * h)
+            assert gv[k] == pytest.approx(num, abs=1e-6)
+
+
+def test_loss_falls_and_collapse_scores_alike(spark, tiny):
+    user_rows, item_rows, triples, weights = tiny
+    cfg = fm_train.FmConfig(dim=4, lr=0.05, epochs=15)
+    state = fm_train.FmState(weights=weights.checkpoint())
+    fm_train.fit(state, user_rows, item_rows, lambda step: triples, cfg)
+    losses = [h["loss"] for h in state.history]
+    assert losses[-1] < losses[0]
+    user_ids = spark.createDataFrame([(0, "U_0"), (1, "U_1")], "user_index bigint, user_id string")
+    course_ids = spark.createDataFrame([(0, "C_0"), (1, "C_1"), (2, "C_2")], "course_index bigint, course_id string")
+    table = fm_train.collapse(state.weights, user_rows, item_rows, user_ids, course_ids, 4)
+    pairs = spark.createDataFrame([("U_0", "C_0"), ("U_0", "C_2"), ("U_1", "C_1"), ("U_1", "C_0")], "user_id string, course_id string")
+    got = {(r["user_id"], r["course_id"]): r["score"] for r in fm.score_pairs(pairs, table).collect()}
+    # Direct second-order machine score over the concatenated feature rows.
+    wt = {r["feature"]: (r["w"], np.array(r["v"])) for r in state.weights.collect()}
+    ur = {}
+    for r in user_rows.collect():
+        ur.setdefault(r["user_index"], []).append((r["feature"], r["value"]))
+    ir = {}
+    for r in item_rows.collect():
+        ir.setdefault(r["course_index"], []).append((r["feature"], r["value"]))
+    for (u, c), score in got.items():
+        rows = ur[int(u[2:])] + ir[int(c[2:])]
+        lin = sum(x * wt[f][0] for f, x in rows)
+        s = sum(x * wt[f][1] for f, x in rows)
+        sq = sum((x * wt[f][1]) ** 2 for f, x in rows)
+        want = lin + 0.5 * float(np.sum(s * s - sq))
+        assert score == pytest.approx(want, rel=1e-5, abs=1e-6)
