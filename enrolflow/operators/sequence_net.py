@@ -1,0 +1,394 @@
+"""Self-attention sequence recommenders: forward and backward passes in NumPy.
+
+Two variants of one encoder, each with only the layers it needs:
+
+* ``causal`` (next-item model): token embedding times sqrt(d) plus position
+  embedding (positions 1..L, 0 at padding); each block normalizes, attends
+  causally with queries from the normalized input and keys/values from the
+  raw input, adds the normalized input back, then applies a ReLU feed-forward
+  of width d to the normalized result; padding rows are zeroed after every
+  block; a final LayerNorm; logits are dot products with the (tied) token
+  embeddings; binary cross-entropy on one positive and one negative per real
+  position.
+* ``masked`` (cloze model): token (optionally fused with fixed-width graph
+  vectors by concatenation and projection) plus learned position embedding;
+  pre-norm residual blocks with padded keys masked, a tanh-GELU feed-forward
+  of width 4d and a LayerNorm dividing by the sample standard deviation plus
+  1e-6; an untied output layer; softmax cross-entropy on masked positions.
+
+Parameters are a flat ``dict[str, np.ndarray]``.  Every forward function
+returns its output and a cache; the matching backward returns input and
+parameter gradients.  The model runs inside Spark tasks on Arrow batches.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+NEG_INF = -1e9
+
+
+@dataclass(frozen=True)
+class NetConfig:
+    kind: str  # "causal" or "masked"
+    n_items: int
+    dim: int = 64
+    length: int = 15
+    blocks: int = 2
+    heads: int = 4
+    graph_dim: int = 0  # width of fused graph vectors (masked model only)
+
+    @property
+    def vocab(self) -> int:
+        """Tokens: 0 padding, 1..N items, N+1 mask."""
+        return self.n_items + 2
+
+    def validate(self) -> None:
+        if self.kind not in ("causal", "masked"):
+            raise ValueError(f"unknown model kind {self.kind}")
+        if self.dim % self.heads:
+            raise ValueError(f"width {self.dim} is not divisible by {self.heads} heads")
+
+
+def init_params(cfg: NetConfig, seed: int) -> dict[str, np.ndarray]:
+    """Xavier-normal matrices, zero biases, unit LayerNorm gains."""
+    cfg.validate()
+    rng = np.random.default_rng(seed)
+    d = cfg.dim
+
+    def xavier(shape):
+        std = math.sqrt(2.0 / (shape[0] + shape[1]))
+        return rng.normal(0.0, std, size=shape)
+
+    p: dict[str, np.ndarray] = {"item_emb": xavier((cfg.vocab, d))}
+    p["item_emb"][0] = 0.0
+    p["pos_emb"] = xavier((cfg.length + 1, d))
+    width = d if cfg.kind == "causal" else 4 * d
+    for i in range(cfg.blocks):
+        b = f"b{i}."
+        for name in ("ln1", "ln2"):
+            p[b + name + ".g"] = np.ones(d)
+            p[b + name + ".b"] = np.zeros(d)
+        for name in ("q", "k", "v", "o"):
+            p[b + "w" + name] = xavier((d, d))
+            p[b + "b" + name] = np.zeros(d)
+        p[b + "w1"] = xavier((d, width))
+        p[b + "b1"] = np.zeros(width)
+        p[b + "w2"] = xavier((width, d))
+        p[b + "b2"] = np.zeros(d)
+    if cfg.kind == "causal":
+        p["lnf.g"] = np.ones(d)
+        p["lnf.b"] = np.zeros(d)
+    else:
+        p["out.w"] = xavier((d, cfg.vocab))
+        p["out.b"] = np.zeros(cfg.vocab)
+        if cfg.graph_dim:
+            p["fuse.w"] = xavier((d + cfg.graph_dim, d))
+            p["fuse.b"] = np.zeros(d)
+    return p
+
+
+# -- layers -------------------------------------------------------------
+
+def ln_fwd(x, g, b, kind):
+    """LayerNorm: ``'biased'`` divides by sqrt(var + 1e-8); ``'std'`` by (sample std + 1e-6)."""
+    mu = x.mean(-1, keepdims=True)
+    xc = x - mu
+    if kind == "biased":
+        rstd = 1.0 / np.sqrt((xc * xc).mean(-1, keepdims=True) + 1e-8)
+        xh = xc * rstd
+        return xh * g + b, (kind, xh, rstd, g)
+    n = x.shape[-1]
+    std = np.sqrt((xc * xc).sum(-1, keepdims=True) / (n - 1))
+    den = std + 1e-6
+    xh = xc / den
+    return xh * g + b, (kind, xc, std, den, g)
+
+
+def ln_bwd(dy, cache):
+    kind = cache[0]
+    if kind == "biased":
+        _, xh, rstd, g = cache
+        dg = (dy * xh).reshape(-1, xh.shape[-1]).sum(0)
+        db = dy.reshape(-1, dy.shape[-1]).sum(0)
+        dxh = dy * g
+        dx = rstd * (dxh - dxh.mean(-1, keepdims=True) - xh * (dxh * xh).mean(-1, keepdims=True))
+        return dx, dg, db
+    _, xc, std, den, g = cache
+    n = xc.shape[-1]
+    xh = xc / den
+    dg = (dy * xh).reshape(-1, n).sum(0)
+    db = dy.reshape(-1, n).sum(0)
+    dxh = dy * g
+    dxc = dxh / den
+    dden = -(dxh * xc).sum(-1, keepdims=True) / (den * den)
+    safe = np.where(std > 0, std, 1.0)
+    dxc = dxc + np.where(std > 0, dden * xc / ((n - 1) * safe), 0.0)
+    return dxc - dxc.mean(-1, keepdims=True), dg, db
+
+
+def _heads(x, h):
+    bsz, length, d = x.shape
+    return x.reshape(bsz, length, h, d // h).transpose(0, 2, 1, 3)
+
+
+def _merge(x):
+    bsz, h, length, dk = x.shape
+    return x.transpose(0, 2, 1, 3).reshape(bsz, length, h * dk)
+
+
+def mha_fwd(q_in, kv_in, p, pre, heads, bias):
+    """Multi-head attention; ``bias`` (B or 1, 1, L, L) adds -1e9 where attention is not allowed."""
+    q = q_in @ p[pre + "wq"] + p[pre + "bq"]
+    k = kv_in @ p[pre + "wk"] + p[pre + "bk"]
+    v = kv_in @ p[pre + "wv"] + p[pre + "bv"]
+    qh, kh, vh = _heads(q, heads), _heads(k, heads), _heads(v, heads)
+    scale = 1.0 / math.sqrt(qh.shape[-1])
+    s = qh @ kh.transpose(0, 1, 3, 2) * scale + bias
+    s = s - s.max(-1, keepdims=True)
+    e = np.exp(s)
+    a = e / e.sum(-1, keepdims=True)
+    oh = a @ vh
+    o = _merge(oh)
+    out = o @ p[pre + "wo"] + p[pre + "bo"]
+    return out, (q_in, kv_in, qh, kh, vh, a, o, scale)
+
+
+def mha_bwd(dout, cache, p, pre, heads, grads):
+    q_in, kv_in, qh, kh, vh, a, o, scale = cache
+    d = dout.shape[-1]
+    grads[pre + "wo"] += o.reshape(-1, d).T @ dout.reshape(-1, d)
+    grads[pre + "bo"] += dout.reshape(-1, d).sum(0)
+    doh = _heads(dout @ p[pre + "wo"].T, heads)
+    da = doh @ vh.transpose(0, 1, 3, 2)
+    dvh = a.transpose(0, 1, 3, 2) @ doh
+    ds = a * (da - (da * a).sum(-1, keepdims=True))
+    dqh = ds @ kh * scale
+    dkh = ds.transpose(0, 1, 3, 2) @ qh * scale
+    dq, dk, dv = _merge(dqh), _merge(dkh), _merge(dvh)
+    qf, kvf = q_in.reshape(-1, d), kv_in.reshape(-1, d)
+    grads[pre + "wq"] += qf.T @ dq.reshape(-1, d)
+    grads[pre + "bq"] += dq.reshape(-1, d).sum(0)
+    grads[pre + "wk"] += kvf.T @ dk.reshape(-1, d)
+    grads[pre + "bk"] += dk.reshape(-1, d).sum(0)
+    grads[pre + "wv"] += kvf.T @ dv.reshape(-1, d)
+    grads[pre + "bv"] += dv.reshape(-1, d).sum(0)
+    dq_in = dq @ p[pre + "wq"].T
+    dkv_in = dk @ p[pre + "wk"].T + dv @ p[pre + "wv"].T
+    return dq_in, dkv_in
+
+
+_GELU_C = math.sqrt(2.0 / math.pi)
+
+
+def _act(x, kind):
+    if kind == "relu":
+        return np.maximum(x, 0.0)
+    return 0.5 * x * (1.0 + np.tanh(_GELU_C * (x + 0.044715 * x ** 3)))
+
+
+def _act_grad(x, kind):
+    if kind == "relu":
+        return (x > 0).astype(x.dtype)
+    t = np.tanh(_GELU_C * (x + 0.044715 * x ** 3))
+    return 0.5 * (1.0 + t) + 0.5 * x * (1.0 - t * t) * _GELU_C * (1.0 + 3 * 0.044715 * x * x)
+
+
+def ffn_fwd(x, p, pre, act):
+    h = x @ p[pre + "w1"] + p[pre + "b1"]
+    a = _act(h, act)
+    return a @ p[pre + "w2"] + p[pre + "b2"], (x, h, a, act)
+
+
+def ffn_bwd(dout, cache, p, pre, grads):
+    x, h, a, act = cache
+    d_out = dout.shape[-1]
+    grads[pre + "w2"] += a.reshape(-1, a.shape[-1]).T @ dout.reshape(-1, d_out)
+    grads[pre + "b2"] += dout.reshape(-1, d_out).sum(0)
+    da = dout @ p[pre + "w2"].T
+    dh = da * _act_grad(h, act)
+    grads[pre + "w1"] += x.reshape(-1, x.shape[-1]).T @ dh.reshape(-1, dh.shape[-1])
+    grads[pre + "b1"] += dh.reshape(-1, dh.shape[-1]).sum(0)
+    return dh @ p[pre + "w1"].T
+
+
+# -- encoders -----------------------------------------------------------
+
+def _causal_bias(length):
+    return np.triu(np.full((length, length), NEG_INF), k=1)[None, None]
+
+
+def encode(p, cfg: NetConfig, tokens: np.ndarray, graph: np.ndarray | None = None):
+    """Hidden states (B, L, d) and the caches for :func:`encode_bwd`."""
+    bsz, length = tokens.shape
+    real = (tokens != 0).astype(np.float64)[..., None]
+    if cfg.kind == "causal":
+        positions = np.where(tokens != 0, np.arange(1, length + 1)[None, :], 0)
+        x = p["item_emb"][tokens] * math.sqrt(cfg.dim) + p["pos_emb"][positions]
+        x = x * real
+        bias = _causal_bias(length)
+        emb_cache = ("causal", tokens, positions, None)
+    else:
+        positions = np.broadcast_to(np.arange(length)[None, :], tokens.shape)
+        e = p["item_emb"][tokens]
+        fused = None
+        if cfg.graph_dim:
+            fused = np.concatenate([e, graph[tokens]], axis=-1)
+            e = fused @ p["fuse.w"] + p["fuse.b"]
+        x = e + p["pos_emb"][positions]
+        bias = np.where(tokens != 0, 0.0, NEG_INF)[:, None, None, :]
+        emb_cache = ("masked", tokens, positions, fused)
+    caches = []
+    for i in range(cfg.blocks):
+        pre = f"b{i}."
+        if cfg.kind == "causal":
+            q, c1 = ln_fwd(x, p[pre + "ln1.g"], p[pre + "ln1.b"], "biased")
+            att, c2 = mha_fwd(q, x, p, pre, cfg.heads, bias)
+            y = q + att
+            z, c3 = ln_fwd(y, p[pre + "ln2.g"], p[pre + "ln2.b"], "biased")
+            f, c4 = ffn_fwd(z, p, pre, "relu")
+            x = f * real
+        else:
+            q, c1 = ln_fwd(x, p[pre + "ln1.g"], p[pre + "ln1.b"], "std")
+            att, c2 = mha_fwd(q, q, p, pre, cfg.heads, bias)
+            y = x + att
+            z, c3 = ln_fwd(y, p[pre + "ln2.g"], p[pre + "ln2.b"], "std")
+            f, c4 = ffn_fwd(z, p, pre, "gelu")
+            x = y + f
+        caches.append((c1, c2, c3, c4))
+    final = None
+    if cfg.kind == "causal":
+        x, final = ln_fwd(x, p["lnf.g"], p["lnf.b"], "biased")
+    return x, (emb_cache, caches, final, real)
+
+
+def encode_bwd(dh, cache, p, cfg: NetConfig, grads):
+    emb_cache, caches, final, real = cache
+    if final is not None:
+        dh, dg, db = ln_bwd(dh, final)
+        grads["lnf.g"] += dg
+        grads["lnf.b"] += db
+    dx = dh
+    for i in reversed(range(cfg.blocks)):
+        pre = f"b{i}."
+        c1, c2, c3, c4 = caches[i]
+        if cfg.kind == "causal":
+            df = dx * real
+            dz = ffn_bwd(df, c4, p, pre, grads)
+            dy, dg, db = ln_bwd(dz, c3)
+            grads[pre + "ln2.g"] += dg
+            grads[pre + "ln2.b"] += db
+            dq_att, dx_kv = mha_bwd(dy, c2, p, pre, cfg.heads, grads)
+            dq = dy + dq_att
+            dx_ln, dg, db = ln_bwd(dq, c1)
+            grads[pre + "ln1.g"] += dg
+            grads[pre + "ln1.b"] += db
+            dx = dx_ln + dx_kv
+        else:
+            dz = ffn_bwd(dx, c4, p, pre, grads)
+            dy_ln, dg, db = ln_bwd(dz, c3)
+            grads[pre + "ln2.g"] += dg
+            grads[pre + "ln2.b"] += db
+            dy = dx + dy_ln
+            dq1, dq2 = mha_bwd(dy, c2, p, pre, cfg.heads, grads)
+            dx_ln, dg, db = ln_bwd(dq1 + dq2, c1)
+            grads[pre + "ln1.g"] += dg
+            grads[pre + "ln1.b"] += db
+            dx = dy + dx_ln
+    kind, tokens, positions, fused = emb_cache
+    d = cfg.dim
+    if kind == "causal":
+        dx = dx * real
+        np.add.at(grads["pos_emb"], positions.reshape(-1), dx.reshape(-1, d))
+        np.add.at(grads["item_emb"], tokens.reshape(-1), dx.reshape(-1, d) * math.sqrt(d))
+    else:
+        np.add.at(grads["pos_emb"], positions.reshape(-1), dx.reshape(-1, d))
+        if fused is not None:
+            grads["fuse.w"] += fused.reshape(-1, fused.shape[-1]).T @ dx.reshape(-1, d)
+            grads["fuse.b"] += dx.reshape(-1, d).sum(0)
+            de = dx @ p["fuse.w"].T
+            np.add.at(grads["item_emb"], tokens.reshape(-1), de[..., :d].reshape(-1, d))
+            if "graph_emb" in grads:
+                np.add.at(grads["graph_emb"], tokens.reshape(-1), de[..., d:].reshape(-1, de.shape[-1] - d))
+        else:
+            np.add.at(grads["item_emb"], tokens.reshape(-1), dx.reshape(-1, d))
+
+
+def _log_sigmoid(x):
+    return -np.logaddexp(0.0, -x)
+
+
+def causal_loss(p, cfg: NetConfig, seq, pos, neg, l2_emb: float = 0.0, with_grads: bool = True):
+    """Mean BCE of positives plus mean BCE of negatives over real positions; gradients."""
+    h, cache = encode(p, cfg, seq)
+    ep, en = p["item_emb"][pos], p["item_emb"][neg]
+    lp = (h * ep).sum(-1)
+    lneg = (h * en).sum(-1)
+    m = pos != 0
+    n = max(1, int(m.sum()))
+    loss = -(_log_sigmoid(lp)[m].sum() + _log_sigmoid(-lneg)[m].sum()) / n
+    norm = float(np.linalg.norm(p["item_emb"]))
+    loss += l2_emb * norm
+    if not with_grads:
+        return loss, None
+    grads = {k: np.zeros_like(v) for k, v in p.items()}
+    dlp = np.where(m, -(1.0 - 1.0 / (1.0 + np.exp(-lp))), 0.0) / n
+    dln = np.where(m, 1.0 / (1.0 + np.exp(-lneg)), 0.0) / n
+    dh = dlp[..., None] * ep + dln[..., None] * en
+    np.add.at(grads["item_emb"], pos.reshape(-1), (dlp[..., None] * h).reshape(-1, cfg.dim))
+    np.add.at(grads["item_emb"], neg.reshape(-1), (dln[..., None] * h).reshape(-1, cfg.dim))
+    encode_bwd(dh, cache, p, cfg, grads)
+    if l2_emb and norm > 0:
+        grads["item_emb"] += l2_emb * p["item_emb"] / norm
+    return loss, grads
+
+
+def masked_loss(p, cfg: NetConfig, tokens, labels, graph=None, with_grads: bool = True, train_graph: bool = False):
+    """Mean softmax cross-entropy over positions with a label; gradients."""
+    h, cache = encode(p, cfg, tokens, graph)
+    logits = h @ p["out.w"] + p["out.b"]
+    m = labels != 0
+    n = max(1, int(m.sum()))
+    z = logits - logits.max(-1, keepdims=True)
+    logp = z - np.log(np.exp(z).sum(-1, keepdims=True))
+    picked = np.take_along_axis(logp, labels[..., None], -1)[..., 0]
+    loss = -picked[m].sum() / n
+    if not with_grads:
+        return loss, None
+    grads = {k: np.zeros_like(v) for k, v in p.items()}
+    if train_graph and graph is not None:
+        grads["graph_emb"] = np.zeros_like(graph)
+    dlogits = np.exp(logp)
+    np.put_along_axis(dlogits, labels[..., None], np.take_along_axis(dlogits, labels[..., None], -1) - 1.0, -1)
+    dlogits = dlogits * (m[..., None] / n)
+    v = logits.shape[-1]
+    grads["out.w"] += h.reshape(-1, cfg.dim).T @ dlogits.reshape(-1, v)
+    grads["out.b"] += dlogits.reshape(-1, v).sum(0)
+    encode_bwd(dlogits @ p["out.w"].T, cache, p, cfg, grads)
+    return loss, grads
+
+
+def last_hidden(p, cfg: NetConfig, tokens, graph=None):
+    """Hidden state at the last position of each window (B, d)."""
+    h, _ = encode(p, cfg, tokens, graph)
+    return h[:, -1, :]
+
+
+class Adam:
+    """Adam over a parameter dict (betas and eps as given; bias-corrected)."""
+
+    def __init__(self, lr: float, betas=(0.9, 0.999), eps: float = 1e-8):
+        self.lr, self.b1, self.b2, self.eps = lr, betas[0], betas[1], eps
+
+    def step(self, p, grads, m, v, t):
+        for k, g in grads.items():
+            if k not in p:
+                continue
+            m[k] = self.b1 * m[k] + (1 - self.b1) * g
+            v[k] = self.b2 * v[k] + (1 - self.b2) * g * g
+            mh = m[k] / (1 - self.b1 ** t)
+            vh = v[k] / (1 - self.b2 ** t)
+            p[k] = p[k] - self.lr * mh / (np.sqrt(vh) + self.eps)

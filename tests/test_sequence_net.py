@@ -1,0 +1,80 @@
+"""Sequence encoders: gradients against finite differences, the causal mask, falling loss."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from enrolflow.operators import sequence_net as S
+
+
+def _numeric(fn, p, key, idx, h=1e-6):
+    old = p[key][idx]
+    p[key][idx] = old + h
+    up = fn(p)
+    p[key][idx] = old - h
+    down = fn(p)
+    p[key][idx] = old
+    return (up - down) / (2 * h)
+
+
+@pytest.mark.parametrize("kind", ["causal", "masked", "masked_graph"])
+def test_gradients(kind):
+    rng = np.random.default_rng(0)
+    graph_dim = 3 if kind == "masked_graph" else 0
+    cfg = S.NetConfig(kind="causal" if kind == "causal" else "masked", n_items=7, dim=8, length=5, blocks=2,
+                      heads=2, graph_dim=graph_dim)
+    p = S.init_params(cfg, seed=1)
+    for k in p:
+        p[k] = p[k] + rng.normal(0, 0.1, size=p[k].shape)
+    if cfg.kind == "causal":
+        seq = np.array([[0, 0, 3, 5, 2], [1, 4, 6, 2, 7]])
+        pos = np.array([[0, 0, 5, 2, 6], [4, 6, 2, 7, 3]])
+        neg = np.array([[0, 0, 1, 1, 4], [2, 3, 5, 1, 1]])
+
+        def fn(q):
+            return S.causal_loss(q, cfg, seq, pos, neg, l2_emb=0.01, with_grads=False)[0]
+
+        _, grads = S.causal_loss(p, cfg, seq, pos, neg, l2_emb=0.01)
+    else:
+        tokens = np.array([[0, 3, 8, 2, 8], [1, 8, 6, 2, 7]])
+        labels = np.array([[0, 0, 5, 0, 4], [0, 4, 0, 0, 7]])
+        graph = rng.normal(size=(cfg.vocab, graph_dim)) if graph_dim else None
+
+        def fn(q):
+            return S.masked_loss(q, cfg, tokens, labels, graph, with_grads=False)[0]
+
+        _, grads = S.masked_loss(p, cfg, tokens, labels, graph)
+    for key in sorted(p):
+        flat = list(np.ndindex(p[key].shape))
+        for idx in [flat[0], flat[len(flat) // 2], flat[-1]]:
+            num = _numeric(fn, p, key, idx)
+            assert grads[key][idx] == pytest.approx(num, rel=1e-4, abs=1e-7), (key, idx)
+
+
+def test_causal_mask_hides_the_future():
+    cfg = S.NetConfig(kind="causal", n_items=9, dim=8, length=6, blocks=2, heads=2)
+    p = S.init_params(cfg, seed=3)
+    a = np.array([[0, 2, 3, 4, 5, 6]])
+    b = np.array([[0, 2, 3, 4, 9, 1]])
+    ha, _ = S.encode(p, cfg, a)
+    hb, _ = S.encode(p, cfg, b)
+    assert np.allclose(ha[:, :4], hb[:, :4])
+    assert not np.allclose(ha[:, 4:], hb[:, 4:])
+
+
+def test_adam_lowers_the_loss_on_a_planted_pattern():
+    # Made-up sequences where item t is always followed by item t + 1.
+    cfg = S.NetConfig(kind="causal", n_items=6, dim=8, length=4, blocks=1, heads=2)
+    p = S.init_params(cfg, seed=0)
+    seq = np.array([[1, 2, 3, 4], [2, 3, 4, 5], [0, 1, 2, 3]])
+    pos = np.array([[2, 3, 4, 5], [3, 4, 5, 6], [0, 2, 3, 4]])
+    neg = np.array([[6, 1, 1, 2], [1, 1, 2, 2], [0, 5, 6, 1]])
+    opt = S.Adam(0.01, (0.9, 0.98))
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v = {k: np.zeros_like(x) for k, x in p.items()}
+    first = S.causal_loss(p, cfg, seq, pos, neg)[0]
+    for t in range(1, 81):
+        _, g = S.causal_loss(p, cfg, seq, pos, neg)
+        opt.step(p, g, m, v, t)
+    assert S.causal_loss(p, cfg, seq, pos, neg)[0] < 0.5 * first
