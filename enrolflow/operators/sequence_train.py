@@ -1,0 +1,286 @@
+"""Data-parallel training and scoring of the sequence models on Spark.
+
+Each round broadcasts the weights and Adam moments.  Examples are dealt to
+shards (a seeded shuffle of learners into fixed-size batches, see
+``epoch_batches``), range-partitioned by shard and sorted by batch, so every
+task streams its shard's batches through ``mapInPandas`` and runs one Adam
+step per batch.  Each shard emits its weights in fixed-size chunks with its
+example count; a grouped aggregation averages the chunks weighted by those
+counts (periodic model averaging).  Only the averaged model, whose size is
+checked, returns to the driver for the next round.
+
+Scoring runs the encoder over Arrow batches of contexts with the weights
+broadcast, and keeps the result per learner (candidate scores or top lists).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from enrolflow.operators import sequence_net as S
+
+CHUNK = 4096
+MAX_PARAMS = 50_000_000
+
+
+@dataclass
+class TrainConfig:
+    lr: float = 1e-3
+    betas: tuple[float, float] = (0.9, 0.98)
+    eps: float = 1e-8
+    batch_size: int = 128
+    epochs: int = 3
+    shards: int = 4
+    seed: int = 2025
+    l2_emb: float = 0.0
+
+
+@dataclass
+class TrainState:
+    params: dict[str, np.ndarray]
+    m: dict[str, np.ndarray]
+    v: dict[str, np.ndarray]
+    step: int = 0
+    epoch: int = 0
+    history: list[dict] = field(default_factory=list)
+
+
+def new_state(cfg: S.NetConfig, seed: int, graph: np.ndarray | None = None) -> TrainState:
+    params = S.init_params(cfg, seed)
+    if graph is not None:
+        params["graph_emb"] = np.asarray(graph, dtype=np.float64)
+    n = sum(p.size for p in params.values())
+    if n > MAX_PARAMS:
+        raise ValueError(f"model of {n} parameters exceeds the bound {MAX_PARAMS} for broadcasting")
+    zeros = {k: np.zeros_like(p) for k, p in params.items()}
+    return TrainState(params=params, m=zeros, v={k: np.zeros_like(p) for k, p in params.items()})
+
+
+def _chunks(prefix: str, arrays: dict[str, np.ndarray]):
+    for name, arr in arrays.items():
+        flat = arr.reshape(-1)
+        for c in range(0, flat.size, CHUNK):
+            part = flat[c:c + CHUNK]
+            yield f"{prefix}{name}", c // CHUNK, part.tolist(), int(part.size)
+
+
+def _loss_and_grads(params, net: S.NetConfig, pdf: pd.DataFrame, tcfg: TrainConfig):
+    if net.kind == "causal":
+        seq = np.stack(pdf["seq"].to_numpy()).astype(np.int64)
+        pos = np.stack(pdf["pos"].to_numpy()).astype(np.int64)
+        neg = np.stack(pdf["neg"].to_numpy()).astype(np.int64)
+        return S.causal_loss(params, net, seq, pos, neg, tcfg.l2_emb)
+    tokens = np.stack(pdf["tokens"].to_numpy()).astype(np.int64)
+    labels = np.stack(pdf["labels"].to_numpy()).astype(np.int64)
+    graph = params.get("graph_emb")
+    return S.masked_loss(params, net, tokens, labels, graph, train_graph=graph is not None)
+
+
+def _round_fn(bc, net: S.NetConfig, tcfg: TrainConfig, steps_limit: int | None = None, repeat: int = 1):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start: TrainState = bc.value
+        opt = S.Adam(tcfg.lr, tcfg.betas, tcfg.eps)
+        current = None
+        state = None
+        stats = {"n": 0, "loss": 0.0, "steps": 0, "first": 0.0, "last": 0.0}
+
+        def step(rows: pd.DataFrame):
+            for r in range(repeat):
+                if steps_limit is not None and stats["steps"] >= steps_limit:
+                    return
+                loss, grads = _loss_and_grads(state.params, net, rows, tcfg)
+                if not np.isfinite(loss):
+                    raise FloatingPointError("loss is not finite")
+                stats["steps"] += 1
+                opt.step(state.params, grads, state.m, state.v, start.step + stats["steps"])
+                if r == 0:
+                    stats["n"] += len(rows)
+                    stats["loss"] += float(loss) * len(rows)
+                    stats["first"] += float(loss) * len(rows)
+                if r == repeat - 1:
+                    stats["last"] += float(loss) * len(rows)
+
+        def emit():
+            rows = []
+            for prefix, arrays in (("p:", state.params), ("m:", state.m), ("v:", state.v)):
+                for name, chunk, values, size in _chunks(prefix, arrays):
+                    rows.append((int(current), name, chunk, values, size))
+            out = pd.DataFrame(rows, columns=["shard", "name", "chunk", "values", "size"])
+            out["n"] = stats["n"]
+            out["loss_sum"] = stats["loss"]
+            out["steps"] = stats["steps"]
+            out["last_sum"] = stats["last"]
+            return out
+
+        buf: list[pd.DataFrame] = []
+
+        def finish_batch():
+            if buf:
+                step(pd.concat(buf, ignore_index=True))
+                buf.clear()
+
+        # Rows arrive sorted by (shard, batch, position), possibly split across chunks.
+        cur_batch = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[["shard", "batch"]].to_numpy()
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(pdf)]):
+                shard, batch = int(keys[lo][0]), int(keys[lo][1])
+                if shard != current:
+                    finish_batch()
+                    if current is not None and stats["n"]:
+                        yield emit()
+                    current, cur_batch = shard, batch
+                    state = TrainState(
+                        params={k: a.copy() for k, a in start.params.items()},
+                        m={k: a.copy() for k, a in start.m.items()},
+                        v={k: a.copy() for k, a in start.v.items()},
+                    )
+                    stats.update(n=0, loss=0.0, steps=0, first=0.0, last=0.0)
+                elif batch != cur_batch:
+                    finish_batch()
+                    cur_batch = batch
+                buf.append(pdf.iloc[lo:hi])
+        finish_batch()
+        if current is not None and stats["n"]:
+            yield emit()
+
+    return run
+
+
+ROUND_SCHEMA = (
+    "shard int, name string, chunk int, values array<double>, size int, n bigint, loss_sum double, steps bigint, "
+    "last_sum double"
+)
+
+
+AVERAGE_SCHEMA = "name string, chunk int, values array<double>"
+
+
+def _reduce_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Example-weighted mean of consecutive rows with the same (name, chunk); streams the partition."""
+    cur, acc, weight = None, None, 0
+    names, chunks, values = [], [], []
+    for pdf in batches:
+        for name, chunk, vals, n in zip(pdf["name"], pdf["chunk"], pdf["values"], pdf["n"]):
+            key = (name, int(chunk))
+            if key != cur:
+                if cur is not None:
+                    names.append(cur[0])
+                    chunks.append(cur[1])
+                    values.append((acc / weight).tolist())
+                cur, acc, weight = key, np.asarray(vals, dtype=np.float64) * n, n
+            else:
+                acc = acc + np.asarray(vals, dtype=np.float64) * n
+                weight += n
+        if len(names) >= 256:
+            yield pd.DataFrame({"name": names, "chunk": chunks, "values": values})
+            names, chunks, values = [], [], []
+    if cur is not None:
+        names.append(cur[0])
+        chunks.append(cur[1])
+        values.append((acc / weight).tolist())
+    if names:
+        yield pd.DataFrame({"name": names, "chunk": chunks, "values": values})
+
+
+def average(rows: DataFrame, partitions: int) -> DataFrame:
+    """Example-weighted mean of every weight chunk over the shards.
+
+    Chunks are hash-partitioned over ``partitions`` reducers and sorted, so
+    each reducer streams its share holding one running sum at a time.
+    """
+    return (
+        rows.select("name", "chunk", "values", "n")
+        .repartition(partitions, "name", "chunk")
+        .sortWithinPartitions("name", "chunk")
+        .mapInPandas(_reduce_sorted, AVERAGE_SCHEMA)
+    )
+
+
+def _unpack(table: pd.DataFrame, like: TrainState) -> TrainState:
+    parts: dict[str, dict[int, list]] = {}
+    for name, chunk, values in zip(table["name"], table["chunk"], table["values"]):
+        parts.setdefault(name, {})[int(chunk)] = values
+    out = {}
+    for prefix, arrays in (("p:", like.params), ("m:", like.m), ("v:", like.v)):
+        d = {}
+        for name, arr in arrays.items():
+            chunks = parts[prefix + name]
+            flat = np.concatenate([np.asarray(chunks[i], dtype=np.float64) for i in sorted(chunks)])
+            d[name] = flat.reshape(arr.shape)
+        out[prefix] = d
+    return TrainState(params=out["p:"], m=out["m:"], v=out["v:"], step=like.step, epoch=like.epoch,
+                      history=list(like.history))
+
+
+def train_round(examples: DataFrame, state: TrainState, net: S.NetConfig, tcfg: TrainConfig,
+                steps_limit: int | None = None, repeat: int = 1, stats_out: dict | None = None
+                ) -> tuple[TrainState, float, int]:
+    """One round over ``examples`` (with ``shard``, ``batch``, ``position``); returns the averaged state,
+    the mean loss (of each batch's first step) and the example count.  ``repeat`` runs that many
+    steps on every batch; ``stats_out`` receives the mean loss of the last step too."""
+    spark = examples.sparkSession
+    bc = spark.sparkContext.broadcast(state)
+    try:
+        n_shards = max(1, tcfg.shards)
+        ordered = examples.repartitionByRange(n_shards, "shard").sortWithinPartitions("shard", "batch", "position")
+        rows = ordered.mapInPandas(_round_fn(bc, net, tcfg, steps_limit, repeat), ROUND_SCHEMA).checkpoint()
+        stats = rows.select("shard", "n", "loss_sum", "steps", "last_sum").distinct().agg(
+            F.sum("n"), F.sum("loss_sum"), F.max("steps"), F.sum("last_sum")
+        ).first()
+        n = int(stats[0] or 0)
+        if n == 0:
+            return state, float("nan"), 0
+        if stats_out is not None:
+            stats_out["last_loss"] = float(stats[3]) / n
+        merged = _unpack(average(rows, n_shards).toPandas(), state)
+        merged.step = state.step + int(stats[2] or 0)
+        return merged, float(stats[1]) / n, n
+    finally:
+        bc.unpersist()
+
+
+# -- scoring ------------------------------------------------------------
+
+def score_candidates(contexts: DataFrame, state: TrainState, net: S.NetConfig, context_col: str,
+                     cands_col: str, keys: list[str], batch_rows: int = 512) -> DataFrame:
+    """Per row: ``scores`` for the token list ``cands_col`` given the window ``context_col``.
+
+    Causal model: last hidden state times each candidate's embedding.  Masked
+    model: the output layer's logits at the last position (the appended mask).
+    """
+    spark = contexts.sparkSession
+    bc = spark.sparkContext.broadcast(state.params)
+    key_types = ", ".join(f"{k} {contexts.schema[k].dataType.simpleString()}" for k in keys)
+    schema = f"{key_types}, {cands_col} array<bigint>, scores array<double>"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        params = bc.value
+        for pdf in batches:
+            for lo in range(0, len(pdf), batch_rows):
+                part = pdf.iloc[lo:lo + batch_rows]
+                ctx = np.stack(part[context_col].to_numpy()).astype(np.int64)
+                h = S.last_hidden(params, net, ctx, params.get("graph_emb"))
+                out_scores = []
+                for i, cands in enumerate(part[cands_col].to_numpy()):
+                    c = np.asarray(cands, dtype=np.int64)
+                    if net.kind == "causal":
+                        s = params["item_emb"][c] @ h[i]
+                    else:
+                        s = h[i] @ params["out.w"][:, c] + params["out.b"][c]
+                    out_scores.append(s.tolist())
+                res = part[keys].copy()
+                res[cands_col] = list(part[cands_col].to_numpy())
+                res["scores"] = out_scores
+                yield res
+
+    return contexts.select(*keys, context_col, cands_col).mapInPandas(run, schema)

@@ -137,7 +137,8 @@ class Dataset:
 
     @cached_property
     def sequences(self) -> DataFrame:
-        return sequences.user_sequences(self.indexed_enrolments)
+        """Per-learner ordered course lists; checkpointed, since most jobs start from them."""
+        return sequences.user_sequences(self.indexed_enrolments).checkpoint()
 
     @cached_property
     def splits(self) -> DataFrame:

@@ -1,0 +1,235 @@
+"""Sequence-model jobs: next-item (causal) and masked-course models, scoring, grids, online fine-tuning.
+
+Training examples are rebuilt every epoch from the learners' training tokens
+with an epoch-specific seed (fresh negatives or fresh masks), dealt to shards
+by ``epoch_batches`` and trained by periodic model averaging
+(:mod:`enrolflow.operators.sequence_train`).  Validation uses the sampled
+protocol: the held-out course against the learner's 100 sampled negatives.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from enrolflow.functions import arrays as A
+from enrolflow.operators import metrics, sampling, sequences
+from enrolflow.operators import sequence_net as S
+from enrolflow.operators import sequence_train as T
+from enrolflow.plans.common import Dataset
+from enrolflow.plans.samples import CLOZE_SEED, EXAMPLE_SEED, SHUFFLE_SEED, negatives
+
+KS = (1, 5, 10)
+
+
+def _shards(spark: SparkSession, n_examples: int, per_shard: int = 200_000) -> int:
+    """Shards: at least the default parallelism, and few enough examples per shard to stream."""
+    return max(int(spark.sparkContext.defaultParallelism), -(-n_examples // per_shard), 1)
+
+
+def epoch_examples(ds: Dataset, net: S.NetConfig, epoch: int, mask_prob: float = 0.15, shards: int = 4,
+                   batch_size: int = 128) -> DataFrame:
+    """This epoch's examples with ``shard``, ``batch`` and ``position``."""
+    if net.kind == "causal":
+        ex = sequences.next_item_examples(ds.tokens, ds.n_courses, length=net.length, seed=EXAMPLE_SEED + 101 * epoch)
+    else:
+        ex = sequences.cloze_examples(ds.tokens, ds.n_courses, max_len=net.length, mask_prob=mask_prob,
+                                      seed=CLOZE_SEED + 101 * epoch)
+    batches = sampling.epoch_batches(ex.select("user_index"), shards=shards, batch_size=batch_size,
+                                     seed=SHUFFLE_SEED, epoch=epoch)
+    return ex.join(batches, "user_index")
+
+
+def candidate_lists(ds: Dataset, target: str) -> DataFrame:
+    """Per split learner: the held-out token first, then the sampled negatives, as tokens."""
+    label = "test_label" if target == "test" else "val_label"
+    negs = negatives(ds).select("user_index", F.transform("negatives", lambda x: x + 1).alias("_n"))
+    return ds.splits.select("user_index", (F.col(label) + 1).alias("_t")).join(negs, "user_index").select(
+        "user_index", F.concat(F.array("_t"), "_n").alias("cands")
+    )
+
+
+def contexts(ds: Dataset, net: S.NetConfig, target: str) -> DataFrame:
+    """Model input windows: training tokens (plus the validation token for a test run), and for
+    the masked model the mask token appended."""
+    train = F.col("train_tokens")
+    hist = train if target == "validation" else F.concat(train, F.array(F.element_at("full_tokens", -2)))
+    if net.kind == "masked":
+        hist = F.concat(hist, F.array(F.lit(ds.n_courses + 1).cast("bigint")))
+    return ds.tokens.select("user_index", A.window(hist, net.length).alias("context"))
+
+
+def evaluate(ds: Dataset, state: T.TrainState, net: S.NetConfig, target: str = "validation", ks=KS) -> DataFrame:
+    """Sampled-protocol metrics per k for the model in ``state``."""
+    rows = contexts(ds, net, target).join(candidate_lists(ds, target), "user_index")
+    scored = T.score_candidates(rows, state, net, "context", "cands", ["user_index"])
+    flat = scored.select(
+        "user_index", F.posexplode(F.arrays_zip("cands", "scores")).alias("i", "z")
+    ).select("user_index", F.col("z.cands").alias("course_index"), F.col("z.scores").alias("score"),
+             (F.col("i") == 0).cast("int").alias("label"))
+    ranked = metrics.rank_candidates(flat).where(F.col("label") == 1)
+    return metrics.single_target_metrics(ranked, ks).select("k", "hit_rate", "recall", "ndcg", "n_users")
+
+
+def fit(ds: Dataset, net: S.NetConfig, tcfg: T.TrainConfig, mask_prob: float = 0.15, graph: np.ndarray | None = None,
+        validate: bool = True) -> T.TrainState:
+    """Train for ``tcfg.epochs`` rounds; the history records loss and validation metrics per epoch."""
+    state = T.new_state(net, tcfg.seed, graph)
+    n_examples = ds.tokens.where(F.size("train_tokens") >= 2).count()
+    shards = tcfg.shards or _shards(ds.spark, n_examples)
+    for epoch in range(tcfg.epochs):
+        ex = epoch_examples(ds, net, epoch, mask_prob, shards, tcfg.batch_size)
+        state, loss, n = T.train_round(ex, state, net, tcfg)
+        state.epoch = epoch + 1
+        record = {"epoch": state.epoch, "loss": loss, "n_examples": n}
+        if validate:
+            for r in evaluate(ds, state, net, "validation").collect():
+                record[f"hit_{r['k']}"] = float(r["hit_rate"])
+                record[f"ndcg_{r['k']}"] = float(r["ndcg"])
+        state.history.append(record)
+    return state
+
+
+def save_model(ds: Dataset, state: T.TrainState, name: str) -> str:
+    """Weights as ``(name, chunk, values)`` Parquet rows in the shared folder."""
+    rows = [(n, c, v) for n, c, v, _ in T._chunks("", state.params)]
+    path = ds.out_path("models", name)
+    ds.spark.createDataFrame(rows, "name string, chunk int, values array<double>").write.mode("overwrite").parquet(path)
+    return path
+
+
+def history_table(spark: SparkSession, state: T.TrainState, run: str) -> DataFrame:
+    cols = ["loss", "hit_1", "hit_5", "hit_10", "ndcg_5", "ndcg_10"]
+    rows = [(run, int(h["epoch"]), int(h.get("n_examples", 0)), *[float(h.get(c, float("nan"))) for c in cols])
+            for h in state.history]
+    schema = "run string, epoch int, n_examples bigint, " + ", ".join(f"{c} double" for c in cols)
+    return spark.createDataFrame(rows, schema)
+
+
+def causal_config(ds: Dataset, dim: int = 64, length: int = 15) -> S.NetConfig:
+    return S.NetConfig(kind="causal", n_items=ds.n_courses, dim=dim, length=length, blocks=2, heads=4)
+
+
+def masked_config(ds: Dataset, dim: int = 256, length: int = 15, graph_dim: int = 0) -> S.NetConfig:
+    return S.NetConfig(kind="masked", n_items=ds.n_courses, dim=dim, length=length, blocks=2, heads=4,
+                       graph_dim=graph_dim)
+
+
+def _trained(ds: Dataset, key: tuple, build) -> T.TrainState:
+    cache = ds.__dict__.setdefault("_sequence_models", {})
+    if key not in cache:
+        cache[key] = build()
+    return cache[key]
+
+
+def train_sasrec(spark: SparkSession, data_dir: str, dim: int = 64, length: int = 15, epochs: int = 3,
+                 lr: float = 1e-3, batch_size: int = 128) -> DataFrame:
+    """Causal self-attention model (two blocks, four heads); per-epoch loss and validation metrics."""
+    ds = Dataset(spark, data_dir)
+    net = causal_config(ds, dim, length)
+    tcfg = T.TrainConfig(lr=lr, betas=(0.9, 0.98), batch_size=batch_size, epochs=epochs, shards=0)
+    state = _trained(ds, ("causal", dim, length, epochs, lr), lambda: fit(ds, net, tcfg))
+    save_model(ds, state, f"sasrec/dim={dim}/len={length}/epochs={epochs}")
+    return history_table(spark, state, "sasrec")
+
+
+def sasrec_score(spark: SparkSession, data_dir: str, dim: int = 64, length: int = 15, epochs: int = 3) -> DataFrame:
+    """Scores of each learner's test candidates (held-out course and sampled negatives) given the
+    test context, under a trained causal model."""
+    ds = Dataset(spark, data_dir)
+    net = causal_config(ds, dim, length)
+    tcfg = T.TrainConfig(lr=1e-3, betas=(0.9, 0.98), epochs=epochs, shards=0)
+    state = _trained(ds, ("causal", dim, length, epochs, 1e-3), lambda: fit(ds, net, tcfg, validate=False))
+    rows = contexts(ds, net, "test").join(candidate_lists(ds, "test"), "user_index")
+    scored = T.score_candidates(rows, state, net, "context", "cands", ["user_index"])
+    return scored.select(
+        "user_index", F.posexplode(F.arrays_zip("cands", "scores")).alias("i", "z")
+    ).select("user_index", (F.col("z.cands") - 1).alias("course_index"), F.col("z.scores").alias("score"),
+             (F.col("i") == 0).cast("int").alias("label"))
+
+
+def train_bert4rec(spark: SparkSession, data_dir: str, dim: int = 256, length: int = 15, epochs: int = 3,
+                   mask_prob: float = 0.15, lr: float = 1e-3) -> DataFrame:
+    """Masked-course model (hidden 256, length 15, two blocks, four heads); loss and validation per epoch."""
+    ds = Dataset(spark, data_dir)
+    net = masked_config(ds, dim, length)
+    tcfg = T.TrainConfig(lr=lr, betas=(0.9, 0.999), epochs=epochs, shards=0)
+    state = _trained(ds, ("masked", dim, length, epochs, mask_prob, lr), lambda: fit(ds, net, tcfg, mask_prob))
+    save_model(ds, state, f"bert4rec/dim={dim}/len={length}/mask={mask_prob}/epochs={epochs}")
+    return history_table(spark, state, "bert4rec")
+
+
+def graph_token_vectors(ds: Dataset, dim: int = 256) -> np.ndarray:
+    """Token table of graph vectors: zeros for padding, each course's node vector (zeros when it has
+    none), and their mean for the mask token.  Bounded by the catalog size."""
+    from enrolflow.plans.graph import train_graph_embeddings
+
+    vecs = train_graph_embeddings(ds.spark, ds.data_dir, dim=dim)
+    named = ds.course_dictionary.select(
+        F.concat(F.lit("course:"), "org_id").alias("node"), (F.col("remap_id") + 1).alias("token")
+    ).join(vecs, "node", "left")
+    n = ds.n_courses
+    table = np.zeros((n + 2, dim))
+    for r in named.collect():
+        if r["vector"] is not None:
+            table[int(r["token"])] = np.asarray(r["vector"], dtype=np.float64)
+    if n:
+        table[n + 1] = table[1:n + 1].mean(axis=0)
+    return table
+
+
+def train_bert4rec_with_graph(spark: SparkSession, data_dir: str, dim: int = 256, length: int = 15,
+                              epochs: int = 3, mask_prob: float = 0.15, graph_dim: int = 256) -> DataFrame:
+    """Masked-course model with trainable graph course vectors fused by concatenation and projection."""
+    ds = Dataset(spark, data_dir)
+    graph = graph_token_vectors(ds, graph_dim)
+    net = masked_config(ds, dim, length, graph_dim)
+    tcfg = T.TrainConfig(lr=1e-3, betas=(0.9, 0.999), epochs=epochs, shards=0)
+    state = fit(ds, net, tcfg, mask_prob, graph=graph)
+    save_model(ds, state, f"bert4rec_graph/dim={dim}/len={length}/mask={mask_prob}/epochs={epochs}")
+    return history_table(spark, state, "bert4rec_graph")
+
+
+def bert4rec_score(spark: SparkSession, data_dir: str, dim: int = 256, length: int = 15, epochs: int = 3) -> DataFrame:
+    """Per learner: logits of every course (array index = course index) at the mask appended to the
+    full history."""
+    ds = Dataset(spark, data_dir)
+    net = masked_config(ds, dim, length)
+    tcfg = T.TrainConfig(lr=1e-3, betas=(0.9, 0.999), epochs=epochs, shards=0)
+    state = _trained(ds, ("masked", dim, length, epochs, 0.15, 1e-3), lambda: fit(ds, net, tcfg, validate=False))
+    n = ds.n_courses
+    ctx = sequences.context_windows(ds.tokens, n, length=length).select("user_index", "predict_context")
+    rows = ctx.withColumn("cands", F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint")))
+    scored = T.score_candidates(rows, state, net, "predict_context", "cands", ["user_index"])
+    return scored.select("user_index", F.col("scores").alias("logits"))
+
+
+def compare_configs(spark: SparkSession, data_dir: str, epochs: int = 2,
+                    grid: tuple[tuple[int, int, float], ...] = ((64, 10, 0.15), (64, 15, 0.15), (64, 15, 0.3),
+                                                               (128, 15, 0.15))) -> DataFrame:
+    """Train the masked model for each (width, length, mask rate) and tabulate test metrics."""
+    ds = Dataset(spark, data_dir)
+    rows = []
+    for dim, length, mask in grid:
+        net = masked_config(ds, dim, length)
+        tcfg = T.TrainConfig(lr=1e-3, betas=(0.9, 0.999), epochs=epochs, shards=0)
+        state = fit(ds, net, tcfg, mask, validate=False)
+        for r in evaluate(ds, state, net, "test").collect():
+            rows.append((dim, length, float(mask), int(r["k"]), float(r["hit_rate"]), float(r["ndcg"]),
+                         float(state.history[-1]["loss"])))
+    return spark.createDataFrame(
+        rows, "width int, length int, mask_rate double, k int, hit_rate double, ndcg double, final_loss double"
+    )
+
+
+def load_params(spark: SparkSession, path: str, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Weights written by :func:`save_model` (bounded model size), shaped like ``like``."""
+    table = spark.read.parquet(path).toPandas()
+    parts: dict[str, dict[int, list]] = {}
+    for name, chunk, values in zip(table["name"], table["chunk"], table["values"]):
+        parts.setdefault(name, {})[int(chunk)] = values
+    return {
+        name: np.concatenate([np.asarray(parts[name][i]) for i in sorted(parts[name])]).reshape(arr.shape)
+        for name, arr in like.items()
+    }

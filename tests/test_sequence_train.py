@@ -1,0 +1,55 @@
+"""The Spark trainer: one shard equals plain local Adam; averaging weights by example count."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from enrolflow.operators import sequence_net as S
+from enrolflow.operators import sequence_train as T
+
+
+def _examples(spark, rows):
+    return spark.createDataFrame(
+        pd.DataFrame(rows), "user_index bigint, seq array<bigint>, pos array<bigint>, neg array<bigint>, "
+        "shard int, batch bigint, position int"
+    )
+
+
+def test_one_shard_equals_local_adam(spark):
+    cfg = S.NetConfig(kind="causal", n_items=6, dim=8, length=4, blocks=1, heads=2)
+    tcfg = T.TrainConfig(lr=0.01, batch_size=2, epochs=1, shards=1)
+    # Made-up examples: two batches of two learners.
+    seqs = [[0, 1, 2, 3], [1, 2, 3, 4], [0, 0, 2, 5], [3, 4, 5, 6]]
+    poss = [[0, 2, 3, 4], [2, 3, 4, 5], [0, 0, 5, 6], [4, 5, 6, 1]]
+    negs = [[0, 5, 6, 1], [6, 6, 1, 1], [0, 0, 1, 2], [1, 2, 3, 4]]
+    rows = [
+        {"user_index": i, "seq": seqs[i], "pos": poss[i], "neg": negs[i], "shard": 0, "batch": i // 2, "position": i % 2}
+        for i in range(4)
+    ]
+    state = T.new_state(cfg, seed=1)
+    got, loss, n = T.train_round(_examples(spark, rows), state, cfg, tcfg)
+    assert n == 4
+    p = {k: v.copy() for k, v in state.params.items()}
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v = {k: np.zeros_like(x) for k, x in p.items()}
+    opt = S.Adam(0.01, tcfg.betas)
+    losses = []
+    for t, idx in enumerate([[0, 1], [2, 3]], start=1):
+        lo, g = S.causal_loss(p, cfg, np.array([seqs[i] for i in idx]), np.array([poss[i] for i in idx]),
+                              np.array([negs[i] for i in idx]))
+        losses.append(lo)
+        opt.step(p, g, m, v, t)
+    for k in p:
+        assert np.allclose(got.params[k], p[k], atol=1e-12), k
+    assert got.step == 2
+    assert abs(loss - np.mean(losses)) < 1e-12
+
+
+def test_average_weights_by_examples(spark):
+    rows = spark.createDataFrame(
+        [(0, "p:w", 0, [1.0, 2.0], 2, 1, 0.0, 1), (1, "p:w", 0, [4.0, 8.0], 2, 3, 0.0, 1)], T.ROUND_SCHEMA
+    )
+    out = T.average(rows, 2).collect()
+    assert len(out) == 1
+    assert np.allclose(out[0]["values"], [(1 * 1 + 4 * 3) / 4, (2 * 1 + 8 * 3) / 4])
