@@ -9,6 +9,7 @@ are materialised in the shared checkpoint folder when first built.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,20 @@ from enrolflow.session import work_path
 from enrolflow.sources.tables import read_named
 
 
-def dataset_tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def dataset_tag(data_dir: str, spark: SparkSession | None = None) -> str:
+    """Short key of an input folder: its path and, when readable, the names, sizes and
+    modification times of its entries, so changed inputs never reuse old artifacts."""
+    text = data_dir.rstrip("/")
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(data_dir)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            entries = sorted(
+                f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path)
+            )
+            text += "|" + ",".join(entries)
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
 class Dataset:
@@ -32,7 +45,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.tag = dataset_tag(data_dir)
+        self.tag = dataset_tag(data_dir, spark)
 
     # -- locations -----------------------------------------------------
     def out_path(self, *parts: str) -> str:
@@ -45,6 +58,23 @@ class Dataset:
         df.write.mode("overwrite").format(fmt).save(path)
         return self.spark.read.format(fmt).load(path)
 
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """A deterministic artifact, written once: reused when complete, else written to a
+        private folder and renamed into place, so readers never see it half-written or replaced."""
+        path = self.out_path(name)
+        jvm = self.spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+            staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").parquet(staging)
+            fs.mkdirs(target.getParent())
+            mine = jvm.org.apache.hadoop.fs.Path(staging)
+            # When another writer finished first, keep theirs and drop our own copy.
+            if fs.exists(target) or not fs.rename(mine, target):
+                fs.delete(mine, True)
+        return self.spark.read.parquet(path)
+
     # -- raw tables ----------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         return read_named(self.spark, self.data_dir, name)

@@ -48,7 +48,7 @@ def negatives(ds: Dataset, n: int = 100, seed: int = NEGATIVE_SEED) -> DataFrame
     cache = ds.__dict__.setdefault("_negatives", {})
     if (n, seed) not in cache:
         drawn = sampling.sample_negatives(sampling.seen_items(ds.splits), ds.n_courses, n=n, seed=seed)
-        cache[(n, seed)] = ds.write(drawn, f"negatives/n={n}/seed={seed}")
+        cache[(n, seed)] = ds.materialize(drawn, f"negatives/n={n}/seed={seed}")
     return cache[(n, seed)]
 
 
