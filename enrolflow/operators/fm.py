@@ -10,19 +10,21 @@ broadcast only after that bound is checked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrolflow.functions.text import col_
 
-# Largest catalog whose weight matrix is broadcast to every task.
-MAX_BROADCAST_ITEMS = 2_000_000
+# Largest slice of the course weight matrix broadcast to every task, in bytes,
+# and the allowance per course id in that estimate.
+MAX_BROADCAST_BYTES = 256 << 20
+ID_BYTES = 64
 # Cells of a learners-by-courses score block held in memory at once.
 BLOCK_CELLS = 4_000_000
 
@@ -61,39 +63,69 @@ def score_pairs(pairs: DataFrame, weights: DataFrame, user: str = "user_id", ite
 
 @dataclass
 class ItemMatrix:
-    """Course weights aligned with the course dictionary (index i is row i)."""
+    """A contiguous slice of the course weights: row ``i`` is course index ``offset + i``."""
 
     ids: np.ndarray  # object array of course ids
     w: np.ndarray  # (N,)
     v: np.ndarray  # (N, d)
     bias: float
+    offset: int = 0
 
     @property
     def n(self) -> int:
         return len(self.ids)
 
 
-def item_matrix(course_dictionary: DataFrame, weights: DataFrame, max_items: int = MAX_BROADCAST_ITEMS) -> ItemMatrix:
-    """Collect the course side of the model (checked to be at most ``max_items`` rows)."""
-    n = course_dictionary.count()
-    if n > max_items:
-        raise ValueError(f"catalog of {n} courses exceeds the broadcast bound {max_items}")
-    items = side_weights(weights, "course:", "org_id")
-    rows = (
-        course_dictionary.join(items, "org_id", "left")
-        .select("remap_id", "org_id", "w", "v")
-        .orderBy("remap_id")
-        .collect()
-    )
+@dataclass
+class CourseSide:
+    """The course half of a model, aligned with the course dictionary.
+
+    It is loaded in slices of at most ``chunk_rows`` courses, each small
+    enough to broadcast (``max_bytes``).  A catalog within the bound is one
+    slice and every job scores it in a single pass; a larger one is scored
+    slice by slice, one broadcast at a time, and the partial results merged.
+    """
+
+    course_dictionary: DataFrame
+    weights: DataFrame
+    n: int
+    dim: int
+    bias: float
+    chunk_rows: int
+
+    @property
+    def n_chunks(self) -> int:
+        return max(1, -(-self.n // self.chunk_rows))
+
+    def chunk(self, c: int) -> ItemMatrix:
+        """Collect slice ``c`` (course indexes ``c * chunk_rows`` up to the next slice)."""
+        lo = c * self.chunk_rows
+        hi = min(self.n, lo + self.chunk_rows)
+        items = side_weights(self.weights, "course:", "org_id")
+        rows = (
+            self.course_dictionary.where((F.col("remap_id") >= lo) & (F.col("remap_id") < hi))
+            .join(items, "org_id", "left")
+            .select("remap_id", "org_id", "w", "v")
+            .orderBy("remap_id")
+            .collect()
+        )
+        ids = np.array([r["org_id"] for r in rows], dtype=object)
+        w = np.array([r["w"] if r["w"] is not None else 0.0 for r in rows], dtype=np.float64)
+        v = np.zeros((len(rows), self.dim), dtype=np.float64)
+        for i, r in enumerate(rows):
+            if r["v"] is not None:
+                v[i, :] = np.asarray(r["v"], dtype=np.float64)
+        return ItemMatrix(ids=ids, w=w, v=v, bias=self.bias, offset=lo)
+
+
+def item_matrix(course_dictionary: DataFrame, weights: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> CourseSide:
+    """The course side of ``weights`` over the dictionary, sliced to fit ``max_bytes`` per broadcast."""
+    n = int(course_dictionary.count())
     dim_row = weights.where(F.col("feature") != "bias").select(F.size("factors")).first()
     dim = int(dim_row[0]) if dim_row else 0
-    ids = np.array([r["org_id"] for r in rows], dtype=object)
-    w = np.array([r["w"] if r["w"] is not None else 0.0 for r in rows], dtype=np.float64)
-    v = np.zeros((len(rows), dim), dtype=np.float64)
-    for i, r in enumerate(rows):
-        if r["v"] is not None:
-            v[i, :] = np.asarray(r["v"], dtype=np.float64)
-    return ItemMatrix(ids=ids, w=w, v=v, bias=global_bias(weights))
+    per_row = 8 * (dim + 1) + ID_BYTES
+    chunk_rows = max(1, int(max_bytes // per_row))
+    return CourseSide(course_dictionary, weights, n, dim, global_bias(weights), chunk_rows)
 
 
 def with_user_weights(df: DataFrame, weights: DataFrame, user: str = "user_id") -> DataFrame:
@@ -125,13 +157,14 @@ def _user_scores(batch: pa.RecordBatch, m: ItemMatrix, lo: int, hi: int) -> np.n
     return m.bias + uw[:, None] + m.w[None, :] + uv @ m.v.T
 
 
-def _seen_mask(values: np.ndarray, offsets: np.ndarray, lo: int, hi: int, n_items: int, shift: int = 0) -> np.ndarray:
-    mask = np.zeros((hi - lo, n_items), dtype=bool)
+def _seen_mask(values: np.ndarray, offsets: np.ndarray, lo: int, hi: int, m: ItemMatrix, shift: int = 0) -> np.ndarray:
+    """Rows ``lo:hi`` by the slice's courses: True where the row has seen the course."""
+    mask = np.zeros((hi - lo, m.n), dtype=bool)
     start, end = offsets[lo], offsets[hi]
     if end > start:
         rows = np.repeat(np.arange(hi - lo), np.diff(offsets[lo:hi + 1]))
-        cols = values[start:end] - shift
-        ok = (cols >= 0) & (cols < n_items)
+        cols = values[start:end] - shift - m.offset
+        ok = (cols >= 0) & (cols < m.n)
         mask[rows[ok], cols[ok]] = True
     return mask
 
@@ -142,9 +175,31 @@ def _blocks(n_rows: int, n_items: int):
         yield lo, min(n_rows, lo + step)
 
 
+def _column(batch: pa.RecordBatch, name: str):
+    return batch.column(batch.schema.get_field_index(name))
+
+
+def _in_slices(side: CourseSide, users: DataFrame, part: Callable[[object], DataFrame]) -> DataFrame:
+    """Union of ``part(broadcast slice)`` over the slices of a catalog beyond the broadcast bound.
+
+    Each slice's result is checkpointed before its broadcast is released, so
+    the driver and executors hold one slice at a time.
+    """
+    spark = users.sparkSession
+    outs = []
+    for c in range(side.n_chunks):
+        bc = spark.sparkContext.broadcast(side.chunk(c))
+        outs.append(part(bc).checkpoint())
+        bc.destroy()
+    out = outs[0]
+    for o in outs[1:]:
+        out = out.unionByName(o)
+    return out
+
+
 def top_n_unseen(
     users: DataFrame,
-    m: ItemMatrix,
+    side: CourseSide,
     n: int,
     seen_col: str,
     keys: list[str],
@@ -156,69 +211,85 @@ def top_n_unseen(
     ``users`` carries ``keys``, ``uw``, ``uv`` and the seen list (course
     indexes, or tokens with ``seen_shift=1``).  Output: the keys plus
     ``rank``, ``course_id``, ``score`` rows, or one ``top_courses`` list per row.
+    A catalog beyond the broadcast bound is ranked slice by slice; the best
+    ``n`` of each slice are merged per row (at most ``n`` per slice), which is
+    exact because every course lies in exactly one slice.
     """
-    spark = users.sparkSession
-    bc = spark.sparkContext.broadcast(m)
     key_fields = [users.schema[k] for k in keys]
-    if as_list:
+    row_fields = [
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("course_index", T.LongType()),
+        T.StructField("course_id", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+    ]
+    if as_list and side.n_chunks == 1:
         out_schema = T.StructType(key_fields + [T.StructField("top_courses", T.ArrayType(T.StringType()))])
     else:
-        out_schema = T.StructType(
-            key_fields
-            + [
-                T.StructField("rank", T.IntegerType()),
-                T.StructField("course_id", T.StringType()),
-                T.StructField("score", T.DoubleType()),
-            ]
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mat: ItemMatrix = bc.value
-        for batch in batches:
-            values, offsets = _list_column(batch, seen_col)
-            key_cols = {k: batch.column(batch.schema.get_field_index(k)) for k in keys}
-            for lo, hi in _blocks(batch.num_rows, mat.n):
-                scores = _user_scores(batch, mat, lo, hi)
-                scores[_seen_mask(values, offsets, lo, hi, mat.n, seen_shift)] = -np.inf
-                take_rows, take_items, ranks, lists = [], [], [], []
-                for i in range(hi - lo):
-                    row = scores[i]
-                    finite = np.flatnonzero(np.isfinite(row))
-                    if finite.size > n:
-                        kth = np.partition(row[finite], finite.size - n)[finite.size - n]
-                        finite = finite[row[finite] >= kth]
-                    order = finite[np.lexsort((finite, -row[finite]))][:n]
-                    if as_list:
-                        lists.append([mat.ids[j] for j in order])
+        out_schema = T.StructType(key_fields + row_fields)
+    emit_lists = as_list and side.n_chunks == 1
+
+    def scorer(bc):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mat: ItemMatrix = bc.value
+            for batch in batches:
+                values, offsets = _list_column(batch, seen_col)
+                key_cols = {k: _column(batch, k) for k in keys}
+                for lo, hi in _blocks(batch.num_rows, mat.n):
+                    scores = _user_scores(batch, mat, lo, hi)
+                    scores[_seen_mask(values, offsets, lo, hi, mat, seen_shift)] = -np.inf
+                    take_rows, take_items, ranks, lists = [], [], [], []
+                    for i in range(hi - lo):
+                        row = scores[i]
+                        finite = np.flatnonzero(np.isfinite(row))
+                        if finite.size > n:
+                            kth = np.partition(row[finite], finite.size - n)[finite.size - n]
+                            finite = finite[row[finite] >= kth]
+                        order = finite[np.lexsort((finite, -row[finite]))][:n]
+                        if emit_lists:
+                            lists.append([mat.ids[j] for j in order])
+                        else:
+                            take_rows.extend([i] * len(order))
+                            take_items.extend(order.tolist())
+                            ranks.extend(range(1, len(order) + 1))
+                    idx = pa.array(np.arange(lo, hi) if emit_lists else np.asarray(take_rows, dtype=np.int64) + lo)
+                    cols = {k: v.take(idx) for k, v in key_cols.items()}
+                    if emit_lists:
+                        cols["top_courses"] = pa.array(lists, type=pa.list_(pa.string()))
                     else:
-                        take_rows.extend([i] * len(order))
-                        take_items.extend(order.tolist())
-                        ranks.extend(range(1, len(order) + 1))
-                idx = pa.array(np.arange(lo, hi) if as_list else np.asarray(take_rows, dtype=np.int64) + lo)
-                cols = {k: v.take(idx) for k, v in key_cols.items()}
-                if as_list:
-                    cols["top_courses"] = pa.array(lists, type=pa.list_(pa.string()))
-                else:
-                    items = np.asarray(take_items, dtype=np.int64)
-                    cols["rank"] = pa.array(ranks, type=pa.int32())
-                    cols["course_id"] = pa.array(mat.ids[items].tolist() if items.size else [], type=pa.string())
-                    cols["score"] = pa.array(scores[np.asarray(take_rows, dtype=np.int64), items] if items.size else [], type=pa.float64())
-                yield pa.RecordBatch.from_pydict(cols)
-
-    return users.mapInArrow(run, out_schema)
-
-
-def full_rank(users: DataFrame, m: ItemMatrix, keys: list[str], emit_candidates: bool = False) -> DataFrame:
+                        items = np.asarray(take_items, dtype=np.int64)
+                        cols["rank"] = pa.array(ranks, type=pa.int32())
+                        cols["course_index"] = pa.array(items + mat.offset, type=pa.int64())
+                        cols["course_id"] = pa.array(mat.ids[items].tolist() if items.size else [], type=pa.string())
+                        cols["score"] = pa.array(
+                            scores[np.asarray(take_rows, dtype=np.int64), items] if items.size else [], type=pa.float64()
+                        )
+                    yield pa.RecordBatch.from_pydict(cols)
+
+        return users.mapInArrow(run, out_schema)
+
+    if side.n_chunks == 1:
+        out = scorer(users.sparkSession.sparkContext.broadcast(side.chunk(0)))
+        return out if emit_lists else out.drop("course_index")
+    best = _in_slices(side, users, scorer)
+    order = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("course_index"))
+    ranked = best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    if not as_list:
+        return ranked.select(*keys, "rank", "course_id", "score")
+    listed = ranked.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("rank", "course_id"))).alias("_l"))
+    return listed.select(*keys, F.transform("_l", lambda x: x["course_id"]).alias("top_courses"))
+
+
+def full_rank(users: DataFrame, side: CourseSide, keys: list[str], emit_candidates: bool = False) -> DataFrame:
     """Rank of each row's target course among all courses outside ``seen`` (target included).
 
-    ``users`` carries ``keys``, ``uw``, ``uv``, ``seen`` (course indexes,
-    target included) and ``target`` (a course index).  rank = 1 + candidates
-    scoring higher + candidates scoring equal with a smaller index.  With
-    ``emit_candidates`` the output is every candidate row with its score and
-    label instead.
+    ``users`` carries ``keys`` (unique per row), ``uw``, ``uv``, ``seen``
+    (course indexes, target included) and ``target`` (a course index).
+    rank = 1 + candidates scoring higher + candidates scoring equal with a
+    smaller index.  With ``emit_candidates`` the output is every candidate
+    row with its score and label instead.  Beyond the broadcast bound the
+    target scores are taken from the target's slice first, then every slice
+    counts its higher and tied candidates and the counts are summed per row.
     """
-    spark = users.sparkSession
-    bc = spark.sparkContext.broadcast(m)
     key_fields = [users.schema[k] for k in keys]
     if emit_candidates:
         out_schema = T.StructType(
@@ -238,35 +309,64 @@ def full_rank(users: DataFrame, m: ItemMatrix, keys: list[str], emit_candidates:
                 T.StructField("n_candidates", T.LongType()),
             ]
         )
+    target_schema = T.StructType(key_fields + [T.StructField("_st", T.DoubleType())])
+
+    def ranker(df: DataFrame, bc, mode: str) -> DataFrame:
+        """``mode``: 'rank' (target score from the slice, or ``_st`` when given), 'target' or 'candidates'."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mat: ItemMatrix = bc.value
+            cols_of = np.arange(mat.n)
+            for batch in batches:
+                values, offsets = _list_column(batch, "seen")
+                target = np.asarray(_column(batch, "target"), dtype=np.int64)
+                given = np.asarray(_column(batch, "_st"), dtype=np.float64) if "_st" in batch.schema.names else None
+                key_cols = {k: _column(batch, k) for k in keys}
+                for lo, hi in _blocks(batch.num_rows, mat.n):
+                    scores = _user_scores(batch, mat, lo, hi)
+                    cand = ~_seen_mask(values, offsets, lo, hi, mat)
+                    t = target[lo:hi] - mat.offset
+                    here = (t >= 0) & (t < mat.n)
+                    r = np.arange(hi - lo)
+                    cand[r[here], t[here]] = True
+                    if mode == "target":
+                        idx = pa.array(r[here] + lo)
+                        cols = {k: v.take(idx) for k, v in key_cols.items()}
+                        cols["_st"] = pa.array(scores[r[here], t[here]], type=pa.float64())
+                    elif mode == "candidates":
+                        rows, items = np.nonzero(cand)
+                        idx = pa.array(rows + lo)
+                        cols = {k: v.take(idx) for k, v in key_cols.items()}
+                        cols["course_index"] = pa.array((items + mat.offset).astype(np.int64))
+                        cols["score"] = pa.array(scores[rows, items])
+                        cols["label"] = pa.array((items == t[rows]).astype(np.int32))
+                    else:
+                        st = given[lo:hi] if given is not None else scores[r, t]
+                        other = cols_of[None, :] != t[:, None]
+                        higher = ((scores > st[:, None]) & cand & other).sum(axis=1)
+                        ties = ((scores == st[:, None]) & cand & (cols_of[None, :] < t[:, None])).sum(axis=1)
+                        idx = pa.array(r + lo)
+                        cols = {k: v.take(idx) for k, v in key_cols.items()}
+                        cols["score"] = pa.array(st)
+                        cols["rank"] = pa.array((1 + higher + ties).astype(np.int64))
+                        cols["n_candidates"] = pa.array(cand.sum(axis=1).astype(np.int64))
+                    yield pa.RecordBatch.from_pydict(cols)
+
+        return df.mapInArrow(run, target_schema if mode == "target" else out_schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mat: ItemMatrix = bc.value
-        for batch in batches:
-            values, offsets = _list_column(batch, "seen")
-            target = np.asarray(batch.column(batch.schema.get_field_index("target")), dtype=np.int64)
-            key_cols = {k: batch.column(batch.schema.get_field_index(k)) for k in keys}
-            for lo, hi in _blocks(batch.num_rows, mat.n):
-                scores = _user_scores(batch, mat, lo, hi)
-                cand = ~_seen_mask(values, offsets, lo, hi, mat.n)
-                t = target[lo:hi]
-                r = np.arange(hi - lo)
-                cand[r, t] = True
-                st = scores[r, t]
-                if emit_candidates:
-                    rows, items = np.nonzero(cand)
-                    idx = pa.array(rows + lo)
-                    cols = {k: v.take(idx) for k, v in key_cols.items()}
-                    cols["course_index"] = pa.array(items.astype(np.int64))
-                    cols["score"] = pa.array(scores[rows, items])
-                    cols["label"] = pa.array((items == t[rows]).astype(np.int32))
-                else:
-                    higher = ((scores > st[:, None]) & cand).sum(axis=1)
-                    ties = ((scores == st[:, None]) & cand & (np.arange(mat.n)[None, :] < t[:, None])).sum(axis=1)
-                    idx = pa.array(np.arange(lo, hi))
-                    cols = {k: v.take(idx) for k, v in key_cols.items()}
-                    cols["score"] = pa.array(st)
-                    cols["rank"] = pa.array((1 + higher + ties).astype(np.int64))
-                    cols["n_candidates"] = pa.array(cand.sum(axis=1).astype(np.int64))
-                yield pa.RecordBatch.from_pydict(cols)
-
-    return users.mapInArrow(run, out_schema)
+    spark = users.sparkSession
+    if side.n_chunks == 1:
+        bc = spark.sparkContext.broadcast(side.chunk(0))
+        return ranker(users, bc, "candidates" if emit_candidates else "rank")
+    if emit_candidates:
+        return _in_slices(side, users, lambda bc: ranker(users, bc, "candidates"))
+    users = users.checkpoint()
+    targets = _in_slices(side, users, lambda bc: ranker(users, bc, "target"))
+    with_target = users.join(targets, keys, "inner").checkpoint()
+    parts = _in_slices(side, with_target, lambda bc: ranker(with_target, bc, "rank"))
+    summed_parts = parts.groupBy(*keys).agg(
+        F.first("score").alias("score"),
+        (F.sum(F.col("rank") - 1) + 1).cast("bigint").alias("rank"),
+        F.sum("n_candidates").cast("bigint").alias("n_candidates"),
+    )
+    return summed_parts.select(*keys, "score", "rank", "n_candidates")
