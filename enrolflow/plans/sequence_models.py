@@ -161,21 +161,14 @@ def train_bert4rec(spark: SparkSession, data_dir: str, dim: int = 256, length: i
 
 
 def graph_token_vectors(ds: Dataset, dim: int = 256) -> np.ndarray:
-    """Token table of graph vectors: zeros for padding, each course's node vector (zeros when it has
-    none), and their mean for the mask token.  Bounded by the catalog size."""
-    from enrolflow.plans.graph import train_graph_embeddings
+    """Token table of graph vectors (padding, each course's node vector, the mask as their mean)
+    as an array for the model; bounded by the catalog size."""
+    from enrolflow.plans.graph import course_vector_table, train_graph_embeddings
 
     vecs = train_graph_embeddings(ds.spark, ds.data_dir, dim=dim)
-    named = ds.course_dictionary.select(
-        F.concat(F.lit("course:"), "org_id").alias("node"), (F.col("remap_id") + 1).alias("token")
-    ).join(vecs, "node", "left")
-    n = ds.n_courses
-    table = np.zeros((n + 2, dim))
-    for r in named.collect():
-        if r["vector"] is not None:
-            table[int(r["token"])] = np.asarray(r["vector"], dtype=np.float64)
-    if n:
-        table[n + 1] = table[1:n + 1].mean(axis=0)
+    table = np.zeros((ds.n_courses + 2, dim))
+    for r in course_vector_table(ds, vecs, dim).collect():
+        table[int(r["token"])] = np.asarray(r["vector"], dtype=np.float64)
     return table
 
 
