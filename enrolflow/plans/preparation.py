@@ -7,6 +7,10 @@ data set's folder under the shared checkpoint directory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from enrolflow.operators.ids import dense_ids, encode
 from enrolflow.operators.joins import keep_known
 from enrolflow.operators.kg import kg_summary as summarize_kg
 from enrolflow.plans.common import Dataset
+from enrolflow.session import shared_dir
 from enrolflow.sources.files import write_delimited, write_splits
 
 
@@ -129,7 +134,10 @@ def encode_kg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct enrolment pair with its earliest time and integer ids (-1 unknown)."""
-    ds = Dataset(spark, data_dir)
+    return _encoded_enrolments(Dataset(spark, data_dir))
+
+
+def _encoded_enrolments(ds: Dataset) -> DataFrame:
     pairs = clean.first_enrolments(ds.user_course)
     out = encode(pairs, "user_id", ds.user_dictionary, "user_index")
     out = encode(out, "course_id", ds.course_dictionary, "course_index")
@@ -150,47 +158,68 @@ def split_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits
 
 
+def _concurrently(steps: dict[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from a small thread pool and return their results by name.
+
+    Each step here is a small job over a catalog table or a dictionary; run
+    one after another they leave most task slots idle, while the scheduler
+    happily interleaves independent jobs submitted from several threads.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation: keyed loads, clean links, pruned graph, dictionaries,
     integer triples, mapped enrolments and the split files; returns row counts per artifact.
 
     Every artifact is written with overwrite from deterministic inputs, so a
-    rerun after a stop rewrites the same files.
+    rerun after a stop rewrites the same files.  Independent steps are
+    submitted together: the keyed loads and clean links first, then the
+    learner and course dictionaries with the pruned graph, then the entity and
+    relation dictionaries, mapped enrolments and splits, last the integer graph.
     """
     from enrolflow.plans import catalog
 
-    for load in (
+    shared_dir(spark)
+    ds = Dataset(spark, data_dir)
+    loads = (
         catalog.load_courses, catalog.load_users, catalog.load_enrolments, catalog.load_teachers,
         catalog.load_schools, catalog.load_course_school, catalog.load_course_teacher,
         catalog.load_concept_course, catalog.load_course_field,
-    ):
-        load(spark, data_dir)
-    ds = Dataset(spark, data_dir)
-    for name, df in (
-        ("clean_course_school", ds.clean_course_school),
-        ("clean_course_teacher", ds.clean_course_teacher),
-        ("clean_concept_course", ds.clean_concept_course),
-        ("clean_course_field", ds.clean_course_fields),
-    ):
-        ds.write(df, name)
+    )
+    first: dict[str, Callable[[], object]] = {load.__name__: partial(load, spark, data_dir) for load in loads}
+    for name in ("clean_course_school", "clean_course_teacher", "clean_concept_course"):
+        first[name] = partial(lambda n: ds.write(getattr(ds, n), n), name)
+    first["clean_course_field"] = lambda: ds.write(ds.clean_course_fields, "clean_course_field")
+    _concurrently(first)
+
     counts: dict[str, int] = {}
-    for name, df in (
-        ("user_dictionary", ds.user_dictionary),
-        ("course_dictionary", ds.course_dictionary),
-        ("entity_dictionary", ds.entity_dictionary),
-        ("relation_dictionary", ds.relation_dictionary),
-    ):
-        written = ds.write(df, name)
-        counts[name] = written.count()
-    kg_final = ds.write(ds.encoded_kg, "kg_final")
-    counts["kg_final"] = kg_final.count()
-    enrol = encode_enrolments(spark, data_dir)
-    counts["enrolments"] = enrol.count()
-    split_dir = ds.out_path("splits")
-    written = write_splits(ds.splits, split_dir)
+    _ = ds.enrolments  # defined once here, then shared by both dictionaries
+    second = {
+        "user_dictionary": lambda: ds.write(ds.user_dictionary, "user_dictionary").count(),
+        "course_dictionary": lambda: ds.write(ds.course_dictionary, "course_dictionary").count(),
+        "pruned_graph": lambda: ds.pruned_kg().count(),
+    }
+    done = _concurrently(second)
+    counts["user_dictionary"] = done["user_dictionary"]
+    counts["course_dictionary"] = done["course_dictionary"]
+
+    third = {
+        "entity_dictionary": lambda: ds.write(ds.entity_dictionary, "entity_dictionary").count(),
+        "relation_dictionary": lambda: ds.write(ds.relation_dictionary, "relation_dictionary").count(),
+        "enrolments": lambda: _encoded_enrolments(ds).count(),
+        "splits": lambda: write_splits(ds.splits, ds.out_path("splits")),
+    }
+    done = _concurrently(third)
+    for name in ("entity_dictionary", "relation_dictionary", "enrolments"):
+        counts[name] = done[name]
     for part in ("train", "validation", "test"):
-        counts[part] = written[part]
+        counts[part] = done["splits"][part]
+    counts["kg_final"] = ds.write(ds.encoded_kg, "kg_final").count()
+    order = ["user_dictionary", "course_dictionary", "entity_dictionary", "relation_dictionary", "kg_final",
+             "enrolments", "train", "validation", "test"]
     return spark.createDataFrame(
-        [(k, int(v)) for k, v in counts.items()], "artifact string, row_count bigint"
+        [(k, int(counts[k])) for k in order], "artifact string, row_count bigint"
     )
-

@@ -48,7 +48,7 @@ def test_one_shard_equals_local_adam(spark):
 
 def test_average_weights_by_examples(spark):
     rows = spark.createDataFrame(
-        [(0, "p:w", 0, [1.0, 2.0], 2, 1, 0.0, 1), (1, "p:w", 0, [4.0, 8.0], 2, 3, 0.0, 1)], T.ROUND_SCHEMA
+        [(0, "p:w", 0, [1.0, 2.0], 2, 1, 0.0, 1, 0.0), (1, "p:w", 0, [4.0, 8.0], 2, 3, 0.0, 1, 0.0)], T.ROUND_SCHEMA
     )
     out = T.average(rows, 2).collect()
     assert len(out) == 1
