@@ -8,6 +8,7 @@ reprocessing.  The returned DataFrame is the table the query wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,16 +155,21 @@ def live_recommendation_stream(ds: Dataset, max_files_per_trigger: int | None =
     hist = histories(ds, keep_repeats=False, max_files_per_trigger=max_files_per_trigger, lines=lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        recs = recommend_for_events(batch.select("line_id", "user_id", "history", "n_events"), m, weights,
-                                    ONLINE_TOP, keys=("line_id", "user_id", "n_events"))
-        best = F.max_by(F.struct("line_id", "top5_courses", "n_events"), "line_id")
-        latest = recs.groupBy("user_id").agg(best.alias("_b")).select(
-            "user_id", F.col("_b.line_id").alias("line_id"), F.col("_b.top5_courses").alias("top5_courses"),
-            F.col("_b.n_events").alias("n_events"),
-        )
-        latest.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        # Several actions read the micro-batch; keep it so the stateful step runs once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            recs = recommend_for_events(batch.select("line_id", "user_id", "history", "n_events"), m, weights,
+                                        ONLINE_TOP, keys=("line_id", "user_id", "n_events"))
+            best = F.max_by(F.struct("line_id", "top5_courses", "n_events"), "line_id")
+            latest = recs.groupBy("user_id").agg(best.alias("_b")).select(
+                "user_id", F.col("_b.line_id").alias("line_id"), F.col("_b.top5_courses").alias("top5_courses"),
+                F.col("_b.n_events").alias("n_events"),
+            )
+            latest.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (
         hist.writeStream.foreachBatch(write_batch)
@@ -227,6 +233,13 @@ def online_update(spark: SparkSession, data_dir: str, steps: int = 25, lr: float
         return base_path
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fine_tune(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def fine_tune(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         ex = sequences.next_item_examples(

@@ -60,15 +60,14 @@ class HistoryProcessor(StatefulProcessor):
         self.state.update((int(row["user_index"]), seed if self.keep_repeats else sorted(set(seed)), 0))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
-            for _ in rows:
-                pass
-            return
+        current = self.state.get()  # None for a learner without state (unknown)
         events = pd.concat(list(rows), ignore_index=True)
+        if current is None:
+            return
         events = events[events["token"].notna()].sort_values("line_id", kind="stable")
         if events.empty:
             return
-        user_index, history, n = self.state.get()
+        user_index, history, n = current
         history = list(history)
         seen = None if self.keep_repeats else set(history)
         n = int(n)
