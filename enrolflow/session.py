@@ -25,6 +25,10 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Launch-time setting for long jobs: delete a checkpoint's files once nothing
+# references it, so per-round checkpoints of loops do not pile up.
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings the jobs assume; returns ``spark``."""
@@ -44,6 +48,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(CLEAN_CHECKPOINTS, "true")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
