@@ -276,7 +276,11 @@ def top_n_unseen(
     if not as_list:
         return ranked.select(*keys, "rank", "course_id", "score")
     listed = ranked.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("rank", "course_id"))).alias("_l"))
-    return listed.select(*keys, F.transform("_l", lambda x: x["course_id"]).alias("top_courses"))
+    # Every input row gets a list, empty when it has no candidate (as in a single pass).
+    lists = users.select(*keys).join(listed, keys, "left")
+    return lists.select(
+        *keys, F.coalesce(F.transform("_l", lambda x: x["course_id"]), F.array().cast("array<string>")).alias("top_courses")
+    )
 
 
 def full_rank(users: DataFrame, side: CourseSide, keys: list[str], emit_candidates: bool = False) -> DataFrame:

@@ -67,7 +67,7 @@ def test_top_n_matches_brute_force(spark, model, max_bytes):
     for u, _, c, _ in sorted(brute_top(3), key=lambda x: (x[0], x[1])):
         want.setdefault(u, []).append(c)
     assert {u: v for u, v in lists.items() if v} == want
-    assert lists.get("U_4", []) == []
+    assert set(lists) == {u for u, _, _ in USERS} and lists["U_4"] == []
 
 
 def brute_ranks() -> dict[str, tuple]:
