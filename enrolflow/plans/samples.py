@@ -47,7 +47,11 @@ def negatives(ds: Dataset, n: int = 100, seed: int = NEGATIVE_SEED) -> DataFrame
     """The seeded negatives of a data set, saved once per (size, seed) and reused."""
     cache = ds.__dict__.setdefault("_negatives", {})
     if (n, seed) not in cache:
-        drawn = sampling.sample_negatives(sampling.seen_items(ds.splits), ds.n_courses, n=n, seed=seed)
+        # The draws cost CPU per learner, not bytes: spread the (small) seen lists over all
+        # shuffle partitions instead of the few a byte-sized coalescing would leave.
+        parts = int(ds.spark.conf.get("spark.sql.shuffle.partitions"))
+        seen = sampling.seen_items(ds.splits).repartition(parts, "user_index")
+        drawn = sampling.sample_negatives(seen, ds.n_courses, n=n, seed=seed)
         cache[(n, seed)] = ds.materialize(drawn, f"negatives/n={n}/seed={seed}")
     return cache[(n, seed)]
 
