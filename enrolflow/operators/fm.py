@@ -175,6 +175,33 @@ def _blocks(n_rows: int, n_items: int):
         yield lo, min(n_rows, lo + step)
 
 
+def _best_in_block(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best ``n`` finite entries of every row: score descending, ties by column.
+
+    Returns ``(rows, cols, ranks)`` ordered by row, then rank (1-based).  A
+    row's n-th best score comes from one partition per row; every entry at or
+    above it (ties at the boundary included) is then ordered by a single
+    lexsort, so the choice among equal scores is exact.
+    """
+    n_rows, n_cols = scores.shape
+    empty = np.zeros(0, dtype=np.int64)
+    if n_rows == 0 or n_cols == 0 or n <= 0:
+        return empty, empty, empty
+    if n < n_cols:
+        kth = np.partition(scores, n_cols - n, axis=1)[:, n_cols - n]
+        keep = scores >= kth[:, None]
+    else:
+        keep = np.ones_like(scores, dtype=bool)
+    keep &= np.isfinite(scores)
+    rows, cols = np.nonzero(keep)
+    order = np.lexsort((cols, -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, np.arange(n_rows))
+    ranks = np.arange(rows.size) - starts[rows] + 1
+    first = ranks <= n
+    return rows[first].astype(np.int64), cols[first].astype(np.int64), ranks[first].astype(np.int64)
+
+
 def _column(batch: pa.RecordBatch, name: str):
     return batch.column(batch.schema.get_field_index(name))
 
@@ -237,32 +264,19 @@ def top_n_unseen(
                 for lo, hi in _blocks(batch.num_rows, mat.n):
                     scores = _user_scores(batch, mat, lo, hi)
                     scores[_seen_mask(values, offsets, lo, hi, mat, seen_shift)] = -np.inf
-                    take_rows, take_items, ranks, lists = [], [], [], []
-                    for i in range(hi - lo):
-                        row = scores[i]
-                        finite = np.flatnonzero(np.isfinite(row))
-                        if finite.size > n:
-                            kth = np.partition(row[finite], finite.size - n)[finite.size - n]
-                            finite = finite[row[finite] >= kth]
-                        order = finite[np.lexsort((finite, -row[finite]))][:n]
-                        if emit_lists:
-                            lists.append([mat.ids[j] for j in order])
-                        else:
-                            take_rows.extend([i] * len(order))
-                            take_items.extend(order.tolist())
-                            ranks.extend(range(1, len(order) + 1))
-                    idx = pa.array(np.arange(lo, hi) if emit_lists else np.asarray(take_rows, dtype=np.int64) + lo)
-                    cols = {k: v.take(idx) for k, v in key_cols.items()}
+                    take_rows, take_items, ranks = _best_in_block(scores, n)
                     if emit_lists:
-                        cols["top_courses"] = pa.array(lists, type=pa.list_(pa.string()))
+                        counts = np.bincount(take_rows, minlength=hi - lo)
+                        list_offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                        names = pa.array(mat.ids[take_items].tolist(), type=pa.string())
+                        cols = {k: v.slice(lo, hi - lo) for k, v in key_cols.items()}
+                        cols["top_courses"] = pa.ListArray.from_arrays(pa.array(list_offsets), names)
                     else:
-                        items = np.asarray(take_items, dtype=np.int64)
+                        cols = {k: v.take(pa.array(take_rows + lo)) for k, v in key_cols.items()}
                         cols["rank"] = pa.array(ranks, type=pa.int32())
-                        cols["course_index"] = pa.array(items + mat.offset, type=pa.int64())
-                        cols["course_id"] = pa.array(mat.ids[items].tolist() if items.size else [], type=pa.string())
-                        cols["score"] = pa.array(
-                            scores[np.asarray(take_rows, dtype=np.int64), items] if items.size else [], type=pa.float64()
-                        )
+                        cols["course_index"] = pa.array(take_items + mat.offset, type=pa.int64())
+                        cols["course_id"] = pa.array(mat.ids[take_items].tolist(), type=pa.string())
+                        cols["score"] = pa.array(scores[take_rows, take_items], type=pa.float64())
                     yield pa.RecordBatch.from_pydict(cols)
 
         return users.mapInArrow(run, out_schema)
