@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolflow.llm import fingerprints, line_dedup, packing, quality, source_mix, top_k, toxicity, url_filters
+from enrolflow.llm import fingerprints, line_dedup, near_dedup, packing, quality, repeated_bytes, source_mix, top_k, toxicity, url_filters
 from enrolflow.llm.common import cut, read_table
 
 #: Host, start of the path, verdict.
@@ -65,3 +65,14 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best inner products of every 50th vector among all others."""
     return top_k.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without 100-byte strings that the corpus has shown before."""
+    docs = read_table(spark, data_dir, "documents")
+    return repeated_bytes.drop_repeated_bytes(docs).drop("kept")
