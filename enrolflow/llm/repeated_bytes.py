@@ -1,7 +1,7 @@
 """Removal of byte strings that the corpus has shown before, by a depth-limited radix sort of suffixes.
 
 To find equal strings of 100 bytes, suffixes need sorting only through their first 100 bytes, and only
-some of them. In every window of 100 bytes the 40-byte string of least hash is its anchor, so equal
+some of them. In every window of 100 bytes the 32-byte string of least hash is its anchor, so equal
 windows have equal anchors at equal places. Suffixes are sorted most significant digit first:
 
 1. by the anchor: one that occurs once in the corpus ends all windows around it;
@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +27,18 @@ from enrolflow.llm.common import cut, shuffle_partitions
 from enrolflow.llm.hashing import GOLDEN, mix, prefix_sums
 
 WINDOW = 100
-ANCHOR = 40
+ANCHOR = 32
 #: Bytes hashed at once, and buckets of anchors for each shuffle partition; one bucket is in memory at a time.
 _CHUNK = 1 << 20
 _BUCKETS = 8
 
 #: A document's place in the order: its id (null last), then a hash of its text.
 _LAST = 2**63 - 1
-_ARRAYS = "anchor array<bigint>, around array<bigint>, doc array<bigint>, tie array<bigint>, place array<bigint>"
-_RUN = "doc bigint, tie bigint, start bigint, n int"
+_RUNS = "bucket bigint, anchor array<bigint>, around array<int>, doc array<bigint>, tie array<smallint>, start array<int>, shape array<smallint>"
+_WINDOWS = "bucket bigint, anchor array<bigint>, bytes array<bigint>, doc array<bigint>, tie array<smallint>, start array<int>"
+_RUN = "doc bigint, tie smallint, start int, n int"
+#: The shape of a run packs its number of windows and its anchor's distance; this distance marks settled runs.
+_SETTLED = 127
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,20 +94,21 @@ def _repeats(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, order[later]
 
 
-def _long(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values).view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64)
-
-
-def _lists(columns: list[np.ndarray], starts: np.ndarray) -> list[pa.ListArray]:
-    offsets = pa.array(np.append(starts, len(columns[0])), pa.int32())
-    return [pa.ListArray.from_arrays(offsets, pa.array(_long(c))) for c in columns]
+def _bucketed(names: str, bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket with the values of each column in lists."""
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else np.zeros(0, np.int64)
+    offsets = pa.array(np.append(starts, len(bucket)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *lists], [field.split()[0] for field in names.split(", ")])
 
 
 def _find_runs(buckets: int) -> Callable:
     """Maps (doc, tie, text) to runs in lists by bucket of their anchor.
 
-    ``place`` packs start, number of windows and the anchor's distance. Repeats inside a batch are settled
-    here (distance 255) and dealt evenly, so that a string found everywhere does not fill one bucket.
+    Repeats inside a batch are settled here and dealt evenly, so that a string found everywhere does not
+    fill one bucket.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +129,10 @@ def _find_runs(buckets: int) -> Callable:
             anchor, around, of, start, n, lead = map(np.concatenate, zip(*found, strict=True))
             settled = np.zeros(len(of), bool)
             settled[_repeats(around, anchor, doc[of], tie[of], start)[1]] = True
-            place = start << 16 | n << 8 | np.where(settled, 255, lead)
+            shape = (n << 7 | np.where(settled, _SETTLED, lead)).astype(np.int16)
             bucket = (np.where(settled, around + start.astype(np.uint64) * GOLDEN, anchor) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            bucket = bucket[order]
-            starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else np.zeros(0, np.int64)
-            lists = _lists([c[order] for c in (anchor, around, doc[of], tie[of], place)], starts)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *lists], ["bucket", "anchor", "around", "doc", "tie", "place"])
+            columns = [anchor.view(np.int64), (around >> np.uint64(32)).astype(np.uint32).view(np.int32), doc[of], tie[of], start.astype(np.int32), shape]
+            yield _bucketed(_RUNS, bucket, columns)
 
     return find
 
@@ -158,17 +160,17 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digits 1 and 2: repeated runs, and (with their anchor) those that share only the anchor with others."""
-    for anchor, around, doc, tie, place in _by_bucket(batches):
-        done = (place & 255) == 255
+    for anchor, around, doc, tie, start, shape in _by_bucket(batches):
+        done = (shape & _SETTLED) == _SETTLED
         at = np.flatnonzero(~done)
-        firsts, again = (at[x] for x in _repeats(anchor[at], around[at], doc[at], tie[at], place[at]))
+        firsts, again = (at[x] for x in _repeats(anchor[at], around[at], doc[at], tie[at], start[at]))
         same = anchor[firsts][1:] == anchor[firsts][:-1]
         shared = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(firsts) else np.zeros(0, bool)
         repeated, open_ = np.concatenate([np.flatnonzero(done), again]), firsts[shared]
         rows = np.concatenate([repeated, open_])
         unsettled = np.arange(len(rows)) >= len(repeated)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[rows]), pa.array(tie[rows]), pa.array(place[rows] >> 16), pa.array((place[rows] >> 8 & 255).astype(np.int32)), pa.array(anchor[rows], mask=~unsettled)],
+            [pa.array(doc[rows]), pa.array(tie[rows]), pa.array(start[rows]), pa.array((shape[rows] >> 7).astype(np.int32)), pa.array(anchor[rows], mask=~unsettled)],
             ["doc", "tie", "start", "n", "anchor"])
 
 
@@ -176,22 +178,18 @@ def _hash_windows(buckets: int) -> Callable:
     """Maps texts with their open runs to the hash of each window, in lists by bucket of the anchor."""
 
     def hash_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             found = []
             for doc, tie, text, runs in zip(*(batch.column(i) for i in range(4)), strict=True):
-                sums, powers = prefix_sums(np.frombuffer((text.as_py() or "").encode(), np.uint8))
+                sums, powers = prefix_sums(np.frombuffer(unpack(text.as_py()), np.uint8))
                 start, n, anchor = (np.asarray(runs.values.field(i)) for i in range(3))
                 windows = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
                 hashes = mix((sums[windows + WINDOW] - sums[windows]) * powers.down[windows])
-                found.append((np.repeat(anchor, n), hashes, np.full(len(windows), doc.as_py()), np.full(len(windows), tie.as_py()), windows))
-            if not found:
-                continue
-            anchor, hashes, doc, tie, start = map(np.concatenate, zip(*found, strict=True))
-            bucket = (anchor.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            bucket = bucket[order]
-            starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *_lists([c[order] for c in (anchor, hashes, doc, tie, start)], starts)], ["bucket", "anchor", "around", "doc", "tie", "place"])
+                found.append((np.repeat(anchor, n), hashes.view(np.int64), np.full(len(windows), doc.as_py()), np.full(len(windows), tie.as_py(), np.int16), windows.astype(np.int32)))
+            if found:
+                columns = list(map(np.concatenate, zip(*found, strict=True)))
+                yield _bucketed(_WINDOWS, (columns[0].view(np.uint64) % np.uint64(buckets)).astype(np.int64), columns)
 
     return hash_
 
@@ -215,6 +213,18 @@ def removed_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return starts[first], ends[np.append(np.flatnonzero(first)[1:] - 1, len(ends) - 1)] if len(starts) else ends
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """(doc, tie, data): the texts compressed, so that a shuffle moves half as much."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            data = pa.array([compress((t.as_py() or "").encode()) for t in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], data], ["doc", "tie", "data"])
+
+    return texts.mapInArrow(pack, "doc bigint, tie smallint, data binary")
+
+
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """(doc, tie, start, n): runs of n windows that each also start earlier in the corpus. ``texts``: doc, tie, text."""
     partitions = shuffle_partitions(texts.sparkSession)
@@ -223,10 +233,9 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     def sorted_buckets(lists: DataFrame) -> DataFrame:
         return lists.repartition(partitions, "bucket").sortWithinPartitions("bucket")
 
-    found = texts.mapInArrow(_find_runs(buckets), f"bucket bigint, {_ARRAYS}")
-    settled = cut(sorted_buckets(found).mapInArrow(_settle_runs, f"{_RUN}, anchor bigint"))
+    settled = cut(sorted_buckets(texts.mapInArrow(_find_runs(buckets), _RUNS)).mapInArrow(_settle_runs, f"{_RUN}, anchor bigint"))
     open_ = settled.where("anchor is not null").groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
-    windows = texts.join(open_, ["doc", "tie"]).select("doc", "tie", "text", "runs").mapInArrow(_hash_windows(buckets), f"bucket bigint, {_ARRAYS}")
+    windows = _packed(texts).join(open_, ["doc", "tie"]).select("doc", "tie", "data", "runs").mapInArrow(_hash_windows(buckets), _WINDOWS)
     return settled.where("anchor is null").drop("anchor").unionByName(sorted_buckets(windows).mapInArrow(_settle_windows, _RUN))
 
 
@@ -237,25 +246,28 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     input, may overlap, and never cross documents. Returns doc_id, n_bytes, n_removed, n_spans (maximal
     removed runs), kept_sha256 and kept (the remaining bytes). Null texts count as empty and a null doc_id
     comes last. Rows that repeat both id and text are one document and get equal results; other
-    rows that share an id are ordered by a hash of their text.
+    rows that share an id are ordered by a 16-bit hash of their text.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("tie"), "text")
+    tie = F.shiftright(F.xxhash64("text"), 48).cast("smallint")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("doc"), tie.alias("tie"), "text")
     runs = repeated_runs(texts).groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for text, runs in zip(batch.column(1), batch.column(2), strict=True):
-                data = (text.as_py() or "").encode()
+            for packed, runs in zip(batch.column(1), batch.column(2), strict=True):
+                data = unpack(packed.as_py())
                 starts, ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
                 if runs.is_valid:
                     start, n = (np.asarray(runs.values.field(i)) for i in (0, 1))
                     starts, ends = removed_spans(start, start + n + WINDOW - 1)
                 kept = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True))
                 rows.append((len(data), len(data) - len(kept), len(starts), hashlib.sha256(kept).hexdigest(), kept))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()), strict=True)] if rows else None
-            if columns:
+            if rows:
+                types = pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    keyed = texts.withColumn("doc_id", F.when(F.col("doc") != _LAST, F.col("doc"))).join(runs, ["doc", "tie"], "left")
-    return keyed.select("doc_id", "text", "runs").mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+    joined = _packed(texts).join(runs, ["doc", "tie"], "left").withColumn("doc_id", F.when(F.col("doc") != _LAST, F.col("doc")))
+    return joined.select("doc_id", "data", "runs").mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
