@@ -9,11 +9,14 @@ pieces of its length.
 
 from __future__ import annotations
 
+import base64
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,55 +25,28 @@ from enrolflow.llm.common import cut, positions_in_groups
 _PIECES = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint"
 _PLACED = _PIECES + ", sequence_id bigint, offset bigint"
 
-#: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 400_000
+#: How byte-level BPE of this family splits a text into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordIds:
-    """Token ids of texts, with the ids of words seen before kept.
-
-    A byte-level tokenizer always starts a new word at a blank that is followed by something else, so
-    a text's ids are those of its blank-separated words in turn. Texts with longer runs of white
-    space go to the tokenizer whole.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as unsigned little-endian 32-bit integers."""
-        first, *rest = text.split(" ")
-        if any(not w or w[0].isspace() for w in set(rest)):
-            return self._encode([text])[0]
-        words = [first, *map(" ".__add__, rest)]
-        if new := list(set(words).difference(self.known)):
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
-
-
-_loaded: dict[str, WordIds] = {}
+@cache
+def load_tokenizer(rank_file: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a rank file (a token in base64 and its id on each line), kept by each worker."""
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(rank_file, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, text: str = "text") -> DataFrame:
+def tokenized_pieces(docs: DataFrame, rank_file: str, capacity: int, end_id: int, text: str = "text") -> DataFrame:
     """One row per piece: each text's ids and ``end_id``, cut into pieces of ``capacity`` from the end."""
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _loaded.get(tokenizer_file) or _loaded.setdefault(tokenizer_file, WordIds(tokenizer_file))
+        encode = load_tokenizer(rank_file).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
+                ids = encode(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
                 stops = range(len(ids) // 4, 0, -capacity)[::-1]
                 for piece, stop in enumerate(stops):
                     start = max(0, stop - capacity)
@@ -148,7 +124,7 @@ def _slots(plan: list[tuple[int, dict[int, int]]]) -> dict[int, np.ndarray]:
     return {k: np.array(v, np.int64) for k, v in slots.items()}
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, text: str = "text") -> DataFrame:
+def pack(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id: int = 2, text: str = "text") -> DataFrame:
     """Every piece of every document with its sequence and its offset there.
 
     A document is its token ids and ``end_id``. Only one longer than ``capacity`` is cut, into full
@@ -156,7 +132,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
     ids as unsigned little-endian 32-bit integers), sequence_id and offset. A null or empty text is a
     document of just ``end_id``; repeated rows are packed each on their own; no rows give no sequences.
     """
-    pieces = cut(tokenized_pieces(docs, tokenizer_file, capacity, end_id, text))
+    pieces = cut(tokenized_pieces(docs, rank_file, capacity, end_id, text))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     slots = _slots(plan_sequences(counts, capacity))
 

@@ -42,8 +42,7 @@ def drop_repeated_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces in training sequences of at most 1024 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+    return packing.pack(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from enrolflow.llm.common import fit_logistic, is_held_out, labelled_sample
 
 #: Labelled documents that the word list is learned from, by label, and the longest one used.
-SAMPLE = {1: 2000, 0: 8000}
-SAMPLE_MAX_CHARS = 50_000
+SAMPLE = {1: 1200, 0: 5000}
+SAMPLE_MAX_CHARS = 20_000
 
 #: Latin letters have code points below this; all others are one class of the letter model.
 LETTERS = 0x250
@@ -156,9 +156,10 @@ def learn_marks(docs: list[tuple[set[str], int]], support: int = 4, most_clean:
     share of toxic ones. Words that merely come along in copies of a toxic document are thus hardly ever
     needed. Of marks that explain the same documents the longest is kept.
     """
-    toxic = [{m for w in words for m in word_marks(w)} for words, label in docs if label == 1]
-    counts = Counter(m for marks in toxic for m in marks)
+    counts = Counter(m for words, label in docs if label == 1 for m in {x for w in words for x in word_marks(w)})
     candidates = {m for m, n in counts.items() if n >= support}
+    counts = Counter({m: counts[m] for m in candidates})
+    toxic = [candidates.intersection(m for w in words for m in word_marks(w)) for words, label in docs if label == 1]
     clean = Counter(m for words, label in docs if label == 0 for m in {x for w in words for x in word_marks(w)} & candidates)
     n_toxic, n_clean = max(1, len(toxic)), max(1, sum(label == 0 for _, label in docs))
     pure = {m for m in candidates if clean[m] / n_clean <= most_clean * counts[m] / n_toxic}
