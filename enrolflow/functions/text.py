@@ -24,7 +24,18 @@ def col_(c: str | Column) -> Column:
 
 def json_string_list(c: str | Column) -> Column:
     """Parse JSON list text into ``array<string>``; NULL for NULL, '' or broken JSON."""
-    return F.from_json(col_(c), "array<string>")
+    return strict_json(c, "array<string>")
+
+
+def strict_json(c: str | Column, schema: str) -> Column:
+    """Parse one JSON value; NULL when the text is not valid JSON from its first to its last character.
+
+    Spark's parser stops after the first complete value.  Inside an envelope that goes on behind the
+    text, anything left over breaks the envelope.
+    """
+    whole = F.concat(F.lit('{"value":'), col_(c), F.lit(',"end":1}'))
+    parsed = F.from_json(whole, f"struct<value: {schema}, end: int>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(parsed["end"] == 1, parsed["value"])
 
 
 def clean_labels(arr: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +73,6 @@ def n_core(
     min_item: int = 5,
     user: str = "user_id",
     item: str = "course_id",
-    max_rounds: int = 100,
 ) -> tuple[DataFrame, int]:
     """Drop pairs of sparse users and items until a round removes nothing.
 
@@ -83,7 +83,7 @@ def n_core(
     """
     current = pairs.checkpoint()
     size = current.count()
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):
         good_users = current.groupBy(user).count().where(F.col("count") >= min_user).select(user)
         good_items = current.groupBy(item).count().where(F.col("count") >= min_item).select(item)
         nxt = current.join(good_users, user, "left_semi").join(good_items, item, "left_semi")
@@ -92,4 +92,3 @@ def n_core(
         if new_size == size:
             return nxt, rounds
         current, size = nxt, new_size
-    raise RuntimeError(f"n-core filtering did not converge in {max_rounds} rounds")

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from enrolflow.operators.joins import broadcast_if_small
 
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
@@ -59,7 +58,7 @@ def row_numbers(
         )
         w = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-        out_df = ranged.join(broadcast_if_small(offsets), ["_pid", *group_by], "inner").withColumn(
+        out_df = ranged.join(offsets, ["_pid", *group_by], "inner").withColumn(
             "_pos", F.col("_mid") - F.col("_first")
         ).drop("_first")
     else:

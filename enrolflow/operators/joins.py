@@ -1,48 +1,24 @@
-"""Join helpers with an explicit size check before broadcasting.
+"""Joins that keep or drop rows by the keys of another table.
 
-A lookup side (a catalog key set, a dictionary, a relation table) is only
-broadcast after counting it and finding it under ``max_rows``; beyond that the
-join stays a shuffle join, where adaptive execution can still split skewed
-partitions of the large side (for example the one very popular course).
+No side is marked for broadcast: adaptive execution sees the measured bytes of both sides, picks the
+join from them, and splits a skewed partition (for example that of one very popular course).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a narrow (key-only or few-column) lookup side that may be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` to a lookup table, broadcasting the lookup when its size allows."""
-    return big.join(broadcast_if_small(small, max_rows), on=on, how=how)
+def _keys(parent: DataFrame, parent_col: str, col: str) -> DataFrame:
+    return parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
 
 
 def keep_known(df: DataFrame, col: str, parent: DataFrame, parent_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``col`` occurs in ``parent`` (a semi-join on distinct parent keys)."""
-    parent_col = parent_col or col
-    keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return lookup_join(df, keys, col, "left_semi").select(*df.columns)
+    """Rows of ``df`` whose ``col`` occurs in ``parent``."""
+    return df.join(_keys(parent, parent_col or col, col), col, "left_semi").select(*df.columns)
 
 
 def drop_known(df: DataFrame, col: str, parent: DataFrame, parent_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``col`` does not occur in ``parent`` (anti-join)."""
-    parent_col = parent_col or col
-    keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return lookup_join(df, keys, col, "left_anti").select(*df.columns)
+    """Rows of ``df`` whose ``col`` does not occur in ``parent``."""
+    return df.join(_keys(parent, parent_col or col, col), col, "left_anti").select(*df.columns)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrolflow.operators.ids import dense_ids, encode
-from enrolflow.operators.joins import broadcast_if_small, keep_known
+from enrolflow.operators.joins import keep_known
 
 # Relation names of the course graph; the head of every triple is a course.
 CONCEPT = "course.concept"
@@ -37,27 +38,26 @@ def build_kg(triples: Sequence[DataFrame], heads_with_interactions: DataFrame, h
     return keep_known(kg, "h", heads_with_interactions, head_col).distinct()
 
 
-def prune_kg(kg: DataFrame, min_entities: int = 5, min_rel: int = 25, max_rounds: int = 100) -> tuple[DataFrame, int]:
+def prune_kg(kg: DataFrame, min_entities: int = 5, min_rel: int = 25) -> tuple[DataFrame, int]:
     """Repeat until stable: drop tails in fewer than ``min_entities`` triples, then rare relations.
 
     Tail counts are a grouped count joined back as a semi-join (adaptive
     execution splits a hub tail's partition); relation counts have one row per
-    relation and are broadcast after a size check.  Each round is checkpointed.
+    relation.  Each round is checkpointed.
     Returns the pruned triples and the number of rounds (the last removed nothing).
     """
     current = kg.select("h", "r", "t").distinct().checkpoint()
     size = current.count()
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):
         good_tails = current.groupBy("t").count().where(F.col("count") >= min_entities).select("t")
         step = current.join(good_tails, "t", "left_semi").select("h", "r", "t")
         good_rels = step.groupBy("r").count().where(F.col("count") >= min_rel).select("r")
-        step = step.join(broadcast_if_small(good_rels), "r", "left_semi").select("h", "r", "t")
+        step = step.join(good_rels, "r", "left_semi").select("h", "r", "t")
         step = step.checkpoint()
         new_size = step.count()
         if new_size == size:
             return step, rounds
         current, size = step, new_size
-    raise RuntimeError(f"graph pruning did not converge in {max_rounds} rounds")
 
 
 def kg_summary(kg: DataFrame) -> DataFrame:
@@ -87,5 +87,5 @@ def encode_kg(kg: DataFrame, entities: DataFrame, relations: DataFrame) -> DataF
     """Integer triples; -1 where a name has no id."""
     out = encode(kg, "h", entities, "h_id")
     out = encode(out, "t", entities, "t_id")
-    out = encode(out, "r", broadcast_if_small(relations), "r_id")
+    out = encode(out, "r", relations, "r_id")
     return out.select("h", "r", "t", "h_id", "r_id", "t_id")

@@ -53,9 +53,12 @@ class Dataset:
         return work_path(self.spark, "enrolflow", self.tag, *parts)
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-        """Write ``df`` as artifact ``name`` (overwriting) and return it read back."""
-        path = self.out_path(name)
-        df.write.mode("overwrite").format(fmt).save(path)
+        """Write ``df`` under ``name`` in a folder of its own and return it read back.
+
+        A later call leaves earlier results readable.
+        """
+        path = self.out_path(name, f"run={uuid.uuid4().hex[:12]}")
+        df.write.format(fmt).save(path)
         return self.spark.read.format(fmt).load(path)
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:

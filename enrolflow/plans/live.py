@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolflow.operators import fm, sequences
-from enrolflow.operators.joins import broadcast_if_small
 from enrolflow.plans.common import Dataset
 from enrolflow.plans.samples import EXAMPLE_SEED
 from enrolflow.sources.tables import table_path
@@ -102,7 +101,7 @@ def recommend_for_events(events: DataFrame, m: fm.ItemMatrix, weights: DataFrame
     """
     users = events.select("user_id").distinct()
     side = fm.side_weights(weights, "user:", "user_id")
-    needed = side.join(broadcast_if_small(users), "user_id", "left_semi")
+    needed = side.join(users, "user_id", "left_semi")
     rows = events.join(needed.select("user_id", F.col("w").alias("uw"), F.col("v").alias("uv")), "user_id", "left")
     out = fm.top_n_unseen(rows, m, n, seen_col, list(keys), seen_shift=1, as_list=True)
     return out.withColumnRenamed("top_courses", f"top{n}_courses")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from enrolflow.functions.text import contains_ci, gender_code
 from enrolflow.operators import clean, fm, metrics
-from enrolflow.operators.joins import broadcast_if_small, keep_known
+from enrolflow.operators.joins import keep_known
 from enrolflow.plans.common import Dataset
 from enrolflow.plans.samples import eval_candidates
 from enrolflow.sources.files import write_delimited
@@ -51,7 +51,7 @@ def full_rank_test_course(spark: SparkSession, data_dir: str) -> DataFrame:
     users = fm.with_user_weights(_split_users(ds), _weights(ds))
     ranked = fm.full_rank(users, m, ["user_id", "user_index", "target"])
     names = ds.course_dictionary.select(F.col("remap_id").alias("target"), F.col("org_id").alias("test_course"))
-    return ranked.join(broadcast_if_small(names), "target").select(
+    return ranked.join(names, "target").select(
         "user_id", "test_course", "score", "rank", "n_candidates"
     )
 
@@ -105,7 +105,7 @@ def recommendations_with_details(spark: SparkSession, data_dir: str, n: int = 10
     """Batch recommendations with course name and description; unknown courses kept."""
     ds = Dataset(spark, data_dir)
     recs = recommend(ds, n)
-    return recs.join(broadcast_if_small(ds.course_names), "course_id", "left").select(
+    return recs.join(ds.course_names, "course_id", "left").select(
         "user_id", "rank", "course_id", "score", "name", "about"
     )
 
@@ -199,7 +199,7 @@ def live_results_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = keep_known(latest_lists(ds).select("user_id", "top5_courses"), "user_id", ds.users)
     rows = latest.select("user_id", F.posexplode("top5_courses").alias("pos", "course_id"))
     names = ds.course_names.select("course_id", "name")
-    return rows.join(broadcast_if_small(names), "course_id", "inner").select(
+    return rows.join(names, "course_id", "inner").select(
         "user_id", (F.col("pos") + 1).cast("int").alias("position"), "course_id", "name"
     )
 
@@ -210,7 +210,7 @@ def user_course_history(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = clean.first_enrolments(ds.user_course)
     pairs = keep_known(keep_known(pairs, "course_id", ds.courses), "user_id", ds.users)
     names = ds.course_names.select("course_id", "name")
-    return pairs.join(broadcast_if_small(names), "course_id").select(
+    return pairs.join(names, "course_id").select(
         "user_id", "course_id", "name", F.col("enroll_time").alias("first_enrolled")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enrolflow.operators.joins import broadcast_if_small
+from enrolflow.functions.text import strict_json
 from enrolflow.sources import schemas
 
 # Envelope of a forwarded view; key order and extra fields are ignored.
@@ -75,7 +75,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     Unparseable, empty and NULL lines, and lines whose ids are missing, NULL
     or blank, are dropped.  Ids are trimmed; their case is kept.
     """
-    env = F.from_json(F.col("line"), ENVELOPE, {"mode": "PERMISSIVE"})
+    env = strict_json("line", ENVELOPE.simpleString())
     parsed = lines.select("line_id", env.alias("_e"))
     user = F.trim(F.col("_e.result.user_id"))
     course = F.trim(F.col("_e.result.course_id"))
@@ -96,7 +96,7 @@ def encode_events(events: DataFrame, user_dictionary: DataFrame, course_dictiona
     courses = course_dictionary.select(
         F.col("org_id").alias("course_id"), (F.col("remap_id") + 1).alias("token")
     )
-    out = events.join(users, "user_id", "left").join(broadcast_if_small(courses), "course_id", "left")
+    out = events.join(users, "user_id", "left").join(courses, "course_id", "left")
     known = F.col("user_index").isNotNull() & F.col("token").isNotNull()
     return out.select("line_id", "user_id", "course_id", "user_index", "token", known.alias("known"))
 
@@ -106,6 +106,6 @@ def with_tokens(events: DataFrame, course_dictionary: DataFrame) -> DataFrame:
     courses = course_dictionary.select(
         F.col("org_id").alias("course_id"), (F.col("remap_id") + 1).alias("token")
     )
-    return events.join(broadcast_if_small(courses), "course_id", "left").select(
+    return events.join(courses, "course_id", "left").select(
         "line_id", "user_id", "course_id", "token"
     )
