@@ -189,92 +189,3 @@ def streaming_recommendation_job(spark: SparkSession, data_dir: str) -> DataFram
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], "user_id string, top5_courses array<string>, n_events bigint")
     return latest_lists_table(spark, log_path)
-
-
-def online_update(spark: SparkSession, data_dir: str, steps: int = 25, lr: float = 1e-4, dim: int = 128,
-                  length: int = ONLINE_LENGTH, shards: int = 0) -> DataFrame:
-    """Fine-tune the causal next-course model on each micro-batch of online examples.
-
-    The starting model is trained on the batch data (one epoch).  Every
-    micro-batch's examples are dealt to shards by learner; each shard runs
-    ``steps`` Adam steps on its examples and the shards are averaged.  The
-    model after batch ``b`` is written as version ``batch_id=b``; a batch
-    starts from the newest version before it, so a replayed batch rewrites
-    the same version.  Returns one row per batch: examples, loss of the
-    first and of the last step.
-    """
-    import numpy as np
-
-    from enrolflow.operators import sequence_net as S
-    from enrolflow.operators import sequence_train as T
-    from enrolflow.plans import sequence_models as M
-    from enrolflow.session import path_exists
-
-    ds = Dataset(spark, data_dir)
-    shards = shards or int(spark.sparkContext.defaultParallelism)
-    net = M.causal_config(ds, dim, length)
-    base_path = ds.out_path("models", "online", f"dim={dim}", "base")
-    if not path_exists(spark, base_path):
-        base = M.fit(ds, net, T.TrainConfig(lr=1e-3, betas=(0.9, 0.98), epochs=1, shards=0), validate=False)
-        rows = [(n, c, v) for n, c, v, _ in T._chunks("", base.params)]
-        spark.createDataFrame(rows, "name string, chunk int, values array<double>").write.mode("overwrite").parquet(base_path)
-    like = S.init_params(net, 0)
-    versions = ds.out_path("models", "online", f"dim={dim}", "versions")
-    log_path = _stream_path(ds, f"online_update_dim{dim}", "log")
-    tcfg = T.TrainConfig(lr=lr, betas=(0.9, 0.98), batch_size=1 << 30, epochs=1, shards=shards)
-    n_items = ds.n_courses
-
-    def latest_before(batch_id: int) -> str:
-        if path_exists(spark, versions):
-            found = spark.read.parquet(versions).select("batch_id").where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            if found is not None:
-                return f"{versions}/batch_id={int(found)}"
-        return base_path
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fine_tune(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def fine_tune(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        ex = sequences.next_item_examples(
-            batch, n_items, length=length, seed=EXAMPLE_SEED + batch_id, user="line_id", col="history",
-            carry=("user_index",),
-        )
-        ex = ex.select(
-            "seq", "pos", "neg", F.pmod(F.col("user_index"), F.lit(shards)).cast("int").alias("shard"),
-            F.lit(0).cast("bigint").alias("batch"), F.col("line_id").cast("int").alias("position"),
-        )
-        params = load_params(like, latest_before(batch_id))
-        state = T.TrainState(params=params, m={k: np.zeros_like(v) for k, v in params.items()},
-                             v={k: np.zeros_like(v) for k, v in params.items()})
-        stats: dict = {}
-        new, first, n = T.train_round(ex, state, net, tcfg, repeat=steps, stats_out=stats)
-        if n == 0:
-            return
-        rows = [(n_, c, v) for n_, c, v, _ in T._chunks("", new.params)]
-        spark.createDataFrame(rows, "name string, chunk int, values array<double>").write.mode("overwrite").parquet(
-            f"{versions}/batch_id={batch_id}"
-        )
-        spark.createDataFrame(
-            [(int(batch_id), int(n), float(first), float(stats["last_loss"]))],
-            "batch_id bigint, n_examples bigint, first_loss double, last_loss double",
-        ).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-
-    def load_params(shape_like, path):
-        return M.load_params(spark, path, shape_like)
-
-    query = (
-        histories(ds).writeStream.foreachBatch(update)
-        .option("checkpointLocation", _stream_path(ds, f"online_update_dim{dim}", "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if not path_exists(spark, log_path):
-        return spark.createDataFrame([], "batch_id bigint, n_examples bigint, first_loss double, last_loss double")
-    return spark.read.parquet(log_path).select("batch_id", "n_examples", "first_loss", "last_loss")
