@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,11 +64,15 @@ def score_pairs(pairs: DataFrame, weights: DataFrame, user: str = "user_id", ite
 
 @dataclass
 class ItemMatrix:
-    """A contiguous slice of the course weights: row ``i`` is course index ``offset + i``."""
+    """A contiguous slice of the course weights: entry ``i`` is course index ``offset + i``.
 
-    ids: np.ndarray  # object array of course ids
-    w: np.ndarray  # (N,)
-    v: np.ndarray  # (N, d)
+    Courses of equal weights share a row, so their scores are equal to the last bit and tie.
+    """
+
+    ids: np.ndarray  # object array of course ids (N,)
+    row: np.ndarray  # each course's row in ``w`` and ``v`` (N,)
+    w: np.ndarray  # (rows,)
+    v: np.ndarray  # (rows, d)
     bias: float
     offset: int = 0
 
@@ -92,6 +97,19 @@ class CourseSide:
     dim: int
     bias: float
     chunk_rows: int
+    _sent: Broadcast | None = None
+
+    def broadcast(self) -> Broadcast:
+        """The whole side of a catalog of one slice, collected and sent once, however often it is used."""
+        if self._sent is None:
+            self._sent = self.weights.sparkSession.sparkContext.broadcast(self.chunk(0))
+        return self._sent
+
+    def release(self) -> None:
+        """Free what :meth:`broadcast` sent, once nothing is scored with it any more."""
+        if self._sent is not None:
+            self._sent.destroy()
+            self._sent = None
 
     @property
     def n_chunks(self) -> int:
@@ -115,7 +133,8 @@ class CourseSide:
         for i, r in enumerate(rows):
             if r["v"] is not None:
                 v[i, :] = np.asarray(r["v"], dtype=np.float64)
-        return ItemMatrix(ids=ids, w=w, v=v, bias=self.bias, offset=lo)
+        distinct, row = np.unique(np.column_stack([w, v]), axis=0, return_inverse=True)
+        return ItemMatrix(ids=ids, row=row.reshape(-1), w=distinct[:, 0], v=distinct[:, 1:], bias=self.bias, offset=lo)
 
 
 def item_matrix(course_dictionary: DataFrame, weights: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> CourseSide:
@@ -154,7 +173,7 @@ def _user_scores(batch: pa.RecordBatch, m: ItemMatrix, lo: int, hi: int) -> np.n
     if valid.any():
         flat = np.asarray(uv_arr.filter(pa.array(valid)).flatten().fill_null(0.0), dtype=np.float64)
         uv[valid] = flat.reshape(-1, d)
-    return m.bias + uw[:, None] + m.w[None, :] + uv @ m.v.T
+    return (m.bias + uw[:, None] + m.w[None, :] + uv @ m.v.T)[:, m.row]
 
 
 def _seen_mask(values: np.ndarray, offsets: np.ndarray, lo: int, hi: int, m: ItemMatrix, shift: int = 0) -> np.ndarray:
@@ -282,7 +301,7 @@ def top_n_unseen(
         return users.mapInArrow(run, out_schema)
 
     if side.n_chunks == 1:
-        out = scorer(users.sparkSession.sparkContext.broadcast(side.chunk(0)))
+        out = scorer(side.broadcast())
         return out if emit_lists else out.drop("course_index")
     best = _in_slices(side, users, scorer)
     order = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("course_index"))
@@ -297,40 +316,29 @@ def top_n_unseen(
     )
 
 
-def full_rank(users: DataFrame, side: CourseSide, keys: list[str], emit_candidates: bool = False) -> DataFrame:
+def full_rank(users: DataFrame, side: CourseSide, keys: list[str]) -> DataFrame:
     """Rank of each row's target course among all courses outside ``seen`` (target included).
 
     ``users`` carries ``keys`` (unique per row), ``uw``, ``uv``, ``seen``
     (course indexes, target included) and ``target`` (a course index).
     rank = 1 + candidates scoring higher + candidates scoring equal with a
-    smaller index.  With ``emit_candidates`` the output is every candidate
-    row with its score and label instead.  Beyond the broadcast bound the
+    smaller index.  Beyond the broadcast bound the
     target scores are taken from the target's slice first, then every slice
     counts its higher and tied candidates and the counts are summed per row.
     """
     key_fields = [users.schema[k] for k in keys]
-    if emit_candidates:
-        out_schema = T.StructType(
-            key_fields
-            + [
-                T.StructField("course_index", T.LongType()),
-                T.StructField("score", T.DoubleType()),
-                T.StructField("label", T.IntegerType()),
-            ]
-        )
-    else:
-        out_schema = T.StructType(
-            key_fields
-            + [
-                T.StructField("score", T.DoubleType()),
-                T.StructField("rank", T.LongType()),
-                T.StructField("n_candidates", T.LongType()),
-            ]
-        )
+    out_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("score", T.DoubleType()),
+            T.StructField("rank", T.LongType()),
+            T.StructField("n_candidates", T.LongType()),
+        ]
+    )
     target_schema = T.StructType(key_fields + [T.StructField("_st", T.DoubleType())])
 
     def ranker(df: DataFrame, bc, mode: str) -> DataFrame:
-        """``mode``: 'rank' (target score from the slice, or ``_st`` when given), 'target' or 'candidates'."""
+        """``mode``: 'rank' (target score from the slice, or ``_st`` when given) or 'target'."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mat: ItemMatrix = bc.value
@@ -351,13 +359,6 @@ def full_rank(users: DataFrame, side: CourseSide, keys: list[str], emit_candidat
                         idx = pa.array(r[here] + lo)
                         cols = {k: v.take(idx) for k, v in key_cols.items()}
                         cols["_st"] = pa.array(scores[r[here], t[here]], type=pa.float64())
-                    elif mode == "candidates":
-                        rows, items = np.nonzero(cand)
-                        idx = pa.array(rows + lo)
-                        cols = {k: v.take(idx) for k, v in key_cols.items()}
-                        cols["course_index"] = pa.array((items + mat.offset).astype(np.int64))
-                        cols["score"] = pa.array(scores[rows, items])
-                        cols["label"] = pa.array((items == t[rows]).astype(np.int32))
                     else:
                         st = given[lo:hi] if given is not None else scores[r, t]
                         other = cols_of[None, :] != t[:, None]
@@ -372,12 +373,8 @@ def full_rank(users: DataFrame, side: CourseSide, keys: list[str], emit_candidat
 
         return df.mapInArrow(run, target_schema if mode == "target" else out_schema)
 
-    spark = users.sparkSession
     if side.n_chunks == 1:
-        bc = spark.sparkContext.broadcast(side.chunk(0))
-        return ranker(users, bc, "candidates" if emit_candidates else "rank")
-    if emit_candidates:
-        return _in_slices(side, users, lambda bc: ranker(users, bc, "candidates"))
+        return ranker(users, side.broadcast(), "rank")
     users = users.checkpoint()
     targets = _in_slices(side, users, lambda bc: ranker(users, bc, "target"))
     with_target = users.join(targets, keys, "inner").checkpoint()
@@ -388,3 +385,53 @@ def full_rank(users: DataFrame, side: CourseSide, keys: list[str], emit_candidat
         F.sum("n_candidates").cast("bigint").alias("n_candidates"),
     )
     return summed_parts.select(*keys, "score", "rank", "n_candidates")
+
+
+def pooled_classification(users: DataFrame, side: CourseSide, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """ROC AUC and mean log loss over all candidates of all rows, the targets being the positive ones.
+
+    ``users`` is as in :func:`full_rank`, keyed by ``user_index``.  A pair of a positive and a negative
+    candidate counts 1 when the positive scores higher and one half when both are equal.  The targets'
+    scores are sorted and sent to the tasks, at most ``max_bytes`` at a time; a task looks its candidates'
+    scores up there and hands on sums only.  Without negatives or positives the AUC is 0.
+    """
+    spark = users.sparkSession
+    users = users.checkpoint()
+    positives = full_rank(users, side, ["user_index"]).select("user_index", "score").checkpoint()
+    n_positive = positives.count()
+    slices = max(1, -(-8 * n_positive // max_bytes))
+
+    def sums(bc, first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mat, positive = bc.value
+            for batch in batches:
+                values, offsets = _list_column(batch, "seen")
+                target = np.asarray(_column(batch, "target"), dtype=np.int64)
+                for lo, hi in _blocks(batch.num_rows, mat.n):
+                    scores = _user_scores(batch, mat, lo, hi)
+                    negative = ~_seen_mask(values, offsets, lo, hi, mat)
+                    t, r = target[lo:hi] - mat.offset, np.arange(hi - lo)
+                    here = (t >= 0) & (t < mat.n)
+                    own = scores[r[here], t[here]]
+                    negative[r[here], t[here]] = False
+                    x = scores[negative]
+                    halves = 2 * len(positive) * len(x) - int(np.searchsorted(positive, x, "left").sum() + np.searchsorted(positive, x, "right").sum())
+                    signed = np.concatenate([own, -x]) if first else np.zeros(0)
+                    p = np.clip(1 / (1 + np.exp(-np.clip(signed, -700, 700))), 1e-15, 1 - 1e-15)
+                    yield pa.RecordBatch.from_pydict({"halves": [halves], "loss": [float(-np.log(p).sum())], "n": [len(signed)]})
+
+        return run
+
+    halves, loss, n = 0, 0.0, 0
+    for c in range(side.n_chunks):
+        courses = side.chunk(c)
+        for s in range(slices):
+            part = positives.where(F.pmod("user_index", F.lit(slices)) == s).select("score").toPandas()["score"]
+            bc = spark.sparkContext.broadcast((courses, np.sort(part.to_numpy(float))))
+            got = users.mapInArrow(sums(bc, s == 0), "halves bigint, loss double, n bigint").agg(
+                F.sum(F.col("halves").cast("decimal(20,0)")), F.sum("loss"), F.sum("n")).first()
+            bc.destroy()
+            halves, loss, n = halves + int(got[0] or 0), loss + (got[1] or 0.0), n + (got[2] or 0)
+    pairs = 2 * n_positive * (n - n_positive)
+    row = (float(halves / pairs) if pairs else 0.0, loss / n if n else 0.0, n, n_positive)
+    return spark.createDataFrame([row], "auc double, log_loss double, n_rows bigint, n_positive bigint")

@@ -10,7 +10,7 @@ from enrolflow.operators import profile
 from enrolflow.plans.common import Dataset
 from enrolflow.sources import schemas
 from enrolflow.sources.keyed import greatest_row, upsert
-from enrolflow.sources.tables import read_named
+from enrolflow.sources.tables import read_csv, read_delimited, read_jsonl, read_named
 
 
 def _earliest_time(cols: list[str]) -> Column:
@@ -22,7 +22,7 @@ def keyed_load(spark: SparkSession, data_dir: str, name: str, winner=greatest_ro
     """Load raw table ``name`` (explicit schema) into its keyed table and return it."""
     ds = Dataset(spark, data_dir)
     rows = read_named(spark, data_dir, name)
-    return upsert(spark, ds.out_path("keyed", name), rows, schemas.KEYS[name], winner)
+    return upsert(spark, ds.store_path("keyed", name), rows, schemas.KEYS[name], winner)
 
 
 def load_courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,40 @@ def load_course_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_load(spark, data_dir, "course_field")
 
 
+# The format that each table is exported in; the files lie in a folder of the table's name.
+EXPORT_FORMATS = {
+    "users": "csv", "courses": "csv", "user_course": "csv", "teachers": "jsonl", "schools": "jsonl",
+    "course_school": "tsv", "course_teacher": "tsv", "course_field": "tsv", "concept_course": "tsv",
+}
+
+
+def load_raw_exports(spark: SparkSession, export_dir: str, target: str) -> DataFrame:
+    """Load all exported files into the keyed tables of folder ``target`` and list their rows.
+
+    Rows with a NULL or empty key part are left out. Broken JSON lines are skipped and kept as text under
+    ``target/rejected``. Each row comes as table_name, id and partner_id (the key), enroll_time, and the
+    other columns as attributes.
+    """
+    rows = None
+    for name, fmt in EXPORT_FORMATS.items():
+        path, schema, key = f"{export_dir.rstrip('/')}/{name}", schemas.TABLES[name], schemas.KEYS[name]
+        if fmt == "jsonl":
+            exported, broken = read_jsonl(spark, path, schema)
+            broken.write.mode("append").text(f"{target.rstrip('/')}/rejected/{name}")
+        else:
+            exported = (read_csv if fmt == "csv" else read_delimited)(spark, path, schema)
+        for part in key:
+            exported = exported.where(F.col(part) != "")
+        table = upsert(spark, f"{target.rstrip('/')}/{name}", exported, key, _earliest_time if name == "user_course" else greatest_row)
+        timed = "enroll_time" in table.columns
+        others = [F.col(c) for c in table.columns if c not in (*key, "enroll_time")]
+        one = table.select(
+            F.lit(name).alias("table_name"), F.col(key[0]).alias("id"), (F.col(key[1]) if len(key) > 1 else F.lit("")).alias("partner_id"),
+            (F.col("enroll_time") if timed else F.lit(None)).cast("timestamp_ntz").alias("enroll_time"), F.array(*others).cast("array<string>").alias("attributes"))
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
+
+
 def trained_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog courses that have a weight row in the trained model (the allow-list)."""
     ds = Dataset(spark, data_dir)

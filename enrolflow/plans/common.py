@@ -19,39 +19,53 @@ from enrolflow.functions.text import field_list, id_number, normalized_gender, p
 from enrolflow.operators import clean, kg, sequences
 from enrolflow.operators.ids import dense_ids, encode
 from enrolflow.operators.joins import keep_known
-from enrolflow.session import work_path
-from enrolflow.sources.tables import read_named
+from enrolflow.session import store_dir, work_path
+from enrolflow.sources.tables import read_named, table_path
 
 
-def dataset_tag(data_dir: str, spark: SparkSession | None = None) -> str:
-    """Short key of an input folder: its path and, when readable, the names, sizes and
-    modification times of its entries, so changed inputs never reuse old artifacts."""
-    text = data_dir.rstrip("/")
-    if spark is not None:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(data_dir)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            entries = sorted(
-                f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path)
-            )
-            text += "|" + ",".join(entries)
+def _short(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
+def content_tag(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """Short key of some tables' files, nested ones included: their paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return _short(",".join(sorted(found)))
+
+
+#: The tables that learners' sequences and dictionaries come from, and those of the course graph.
+BATCH_TABLES = ("user_course", "users", "courses")
+GRAPH_TABLES = (*BATCH_TABLES, "course_field", "course_school", "course_teacher", "concept_course", "schools", "teachers")
+
+
 class Dataset:
     """Lazily derived tables of one input folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.tag = dataset_tag(data_dir, spark)
+        self.tag = _short(data_dir.rstrip("/"))
 
     # -- locations -----------------------------------------------------
     def out_path(self, *parts: str) -> str:
-        """Where this data set's written artifacts live (shared folder)."""
+        """Where this session writes its results for this data set (shared folder)."""
         return work_path(self.spark, "enrolflow", self.tag, *parts)
 
+    def store_path(self, *parts: str) -> str:
+        """Where this data set's keyed tables, models and streams live; later sessions find them there."""
+        return "/".join([store_dir(self.spark), self.tag, *parts])
+
+    def content_tag(self, *tables: str) -> str:
+        return content_tag(self.spark, self.data_dir, tables)
+
     def write(self, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
         """Write ``df`` under ``name`` in a folder of its own and return it read back.
 
@@ -61,10 +75,11 @@ class Dataset:
         df.write.format(fmt).save(path)
         return self.spark.read.format(fmt).load(path)
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """A deterministic artifact, written once: reused when complete, else written to a
-        private folder and renamed into place, so readers never see it half-written or replaced."""
-        path = self.out_path(name)
+    def materialize(self, df: DataFrame, name: str, tables: tuple[str, ...]) -> DataFrame:
+        """A deterministic artifact of ``tables``, written once: reused while their files stay the same,
+        else written to a private folder and renamed into place, so readers never see it half-written
+        or replaced."""
+        path = self.store_path("derived", self.content_tag(*tables), name)
         jvm = self.spark.sparkContext._jvm
         target = jvm.org.apache.hadoop.fs.Path(path)
         fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -8,25 +8,35 @@ reprocessing.  The returned DataFrame is the table the query wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolflow.operators import fm, sequences
-from enrolflow.plans.common import Dataset
+from enrolflow.plans.common import BATCH_TABLES, Dataset
 from enrolflow.plans.samples import EXAMPLE_SEED
+from enrolflow.session import path_exists
 from enrolflow.sources.tables import table_path
 from enrolflow.streaming.events import encode_events, parse_events, read_lines, with_tokens
 from enrolflow.streaming.history import history_seeds, running_history as history_stream
 
 # Bumped whenever a stream job's plan changes, so old checkpoints are not reused.
-STREAM_VERSION = "v1"
+STREAM_VERSION = "v2"
 ONLINE_LENGTH = 15
 ONLINE_TOP = 5
+# Files of lines in a micro-batch unless a job says otherwise, so that a long backlog is worked off in parts.
+MAX_FILES = 256
 
 
 def _stream_path(ds: Dataset, name: str, *parts: str) -> str:
-    return ds.out_path("streams", STREAM_VERSION, name, *parts)
+    return ds.store_path("streams", STREAM_VERSION, name, *parts)
+
+
+def _seeded(ds: Dataset, name: str, *more: str) -> str:
+    """Name of a stream whose state starts from batch tables: when those change, a new stream starts."""
+    return f"{name}-{ds.content_tag(*BATCH_TABLES, *more)}"
 
 
 def run_available(stream: DataFrame, ds: Dataset, name: str) -> DataFrame:
@@ -43,7 +53,7 @@ def run_available(stream: DataFrame, ds: Dataset, name: str) -> DataFrame:
     return ds.spark.read.parquet(out)
 
 
-def _lines(ds: Dataset, max_files_per_trigger: int | None = None) -> DataFrame:
+def _lines(ds: Dataset, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     return read_lines(ds.spark, table_path(ds.data_dir, "interact_lines"), max_files_per_trigger=max_files_per_trigger)
 
 
@@ -57,10 +67,10 @@ def encode_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream events with the batch user index and course token; ``known`` when both exist."""
     ds = Dataset(spark, data_dir)
     encoded = encode_events(parse_events(_lines(ds)), ds.user_dictionary, ds.course_dictionary)
-    return run_available(encoded, ds, "encoded_events")
+    return run_available(encoded, ds, _seeded(ds, "encoded_events"))
 
 
-def histories(ds: Dataset, keep_repeats: bool = True, max_files_per_trigger: int | None = None,
+def histories(ds: Dataset, keep_repeats: bool = True, max_files_per_trigger: int | None = MAX_FILES,
               lines: DataFrame | None = None) -> DataFrame:
     """The running-history stream of a data set (not yet started)."""
     events = with_tokens(parse_events(lines if lines is not None else _lines(ds, max_files_per_trigger)),
@@ -72,19 +82,15 @@ def histories(ds: Dataset, keep_repeats: bool = True, max_files_per_trigger: int
 def running_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known event, the learner's history so far: batch sequence, then every event's token."""
     ds = Dataset(spark, data_dir)
-    table = run_available(histories(ds), ds, "running_history")
+    table = run_available(histories(ds), ds, _seeded(ds, "running_history"))
     return table.select("line_id", "user_index", "history")
 
 
-def _history_table(ds: Dataset) -> DataFrame:
-    return run_available(histories(ds), ds, "running_history")
-
-
 def online_examples(spark: SparkSession, data_dir: str, length: int = ONLINE_LENGTH,
                     seed: int = EXAMPLE_SEED) -> DataFrame:
     """One next-course example per event once the history has two courses."""
     ds = Dataset(spark, data_dir)
-    hist = _history_table(ds)
+    hist = run_available(histories(ds), ds, _seeded(ds, "online_examples"))
     ex = sequences.next_item_examples(
         hist, ds.n_courses, length=length, seed=seed, user="line_id", col="history", carry=("user_index",)
     )
@@ -110,10 +116,49 @@ def recommend_for_events(events: DataFrame, m: fm.ItemMatrix, weights: DataFrame
 def online_recommend(spark: SparkSession, data_dir: str, n: int = ONLINE_TOP) -> DataFrame:
     """After each known event, the learner's top courses not yet taken (newest event included)."""
     ds = Dataset(spark, data_dir)
-    hist = _history_table(ds)
+    return recommend_lines(ds, _lines(ds), _seeded(ds, f"online_recommend/n={n}", "fm_weights"), n)
+
+
+def recommend_lines(ds: Dataset, lines: DataFrame, name: str, n: int = ONLINE_TOP) -> DataFrame:
+    """Recommend after each known event of the stream ``lines``; the table of all runs under ``name`` so far.
+
+    A run goes on from the offsets and histories that the one before it stored. A micro-batch that was
+    written but not committed before a stop is written again, with equal rows, which count once here.
+    """
     weights = ds.raw("fm_weights")
     m = fm.item_matrix(ds.course_dictionary, weights)
-    return recommend_for_events(hist.select("line_id", "user_id", "history"), m, weights, n)
+
+    def rows(batch: DataFrame) -> DataFrame:
+        return recommend_for_events(batch.select("line_id", "user_id", "history"), m, weights, n)
+
+    query, path = _start_batches(histories(ds, keep_repeats=False, lines=lines), ds, name, rows)
+    query.awaitTermination()
+    m.release()
+    if not path_exists(ds.spark, path):
+        return ds.spark.createDataFrame([], f"line_id bigint, user_id string, top{n}_courses array<string>")
+    return ds.spark.read.parquet(path).dropDuplicates(["line_id"])
+
+
+def _start_batches(stream: DataFrame, ds: Dataset, name: str, rows: Callable[[DataFrame], DataFrame]):
+    """Start a query that appends ``rows(micro-batch)`` to a table; returns it and the table's path."""
+    path = _stream_path(ds, name, "table")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Several actions read the micro-batch; keep it so the stateful step runs once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not batch.isEmpty():
+                rows(batch).write.mode("append").parquet(path)
+        finally:
+            batch.unpersist()
+
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", _stream_path(ds, name, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    return query, path
 
 
 def stream_batch_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,54 +183,34 @@ def latest_lists_table(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
-def live_recommendation_stream(ds: Dataset, max_files_per_trigger: int | None = None,
-                               lines: DataFrame | None = None, name: str = "live_job"):
+def live_recommendation_stream(ds: Dataset, max_files_per_trigger: int | None = MAX_FILES,
+                               lines: DataFrame | None = None, name: str | None = None):
     """Start the live job: histories, top 5 after each event, per-batch latest list per learner.
 
-    Each micro-batch writes its learners' newest lists to its own
-    ``batch_id=`` folder with overwrite, so a replayed batch rewrites the same
-    rows; empty batches write nothing.  Returns the started query and the log
-    folder.
+    Each micro-batch appends its learners' newest lists to a log; a replayed one appends the same rows
+    again, which changes no newest list. Returns the started query, the log folder and the course side
+    of the model, which all micro-batches share and the caller releases.
     """
-    spark = ds.spark
     weights = ds.raw("fm_weights")
     m = fm.item_matrix(ds.course_dictionary, weights)
-    log_path = _stream_path(ds, name, "latest_log")
     hist = histories(ds, keep_repeats=False, max_files_per_trigger=max_files_per_trigger, lines=lines)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Several actions read the micro-batch; keep it so the stateful step runs once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if batch.isEmpty():
-                return
-            recs = recommend_for_events(batch.select("line_id", "user_id", "history", "n_events"), m, weights,
-                                        ONLINE_TOP, keys=("line_id", "user_id", "n_events"))
-            best = F.max_by(F.struct("line_id", "top5_courses", "n_events"), "line_id")
-            latest = recs.groupBy("user_id").agg(best.alias("_b")).select(
-                "user_id", F.col("_b.line_id").alias("line_id"), F.col("_b.top5_courses").alias("top5_courses"),
-                F.col("_b.n_events").alias("n_events"),
-            )
-            latest.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+    def newest(batch: DataFrame) -> DataFrame:
+        # Lists are needed only after each learner's last event of the micro-batch.
+        last = batch.groupBy("user_id").agg(F.max_by(F.struct("line_id", "history", "n_events"), "line_id").alias("e"))
+        recs = recommend_for_events(last.select("user_id", "e.*"), m, weights, ONLINE_TOP, keys=("line_id", "user_id", "n_events"))
+        return recs.select("user_id", "line_id", "top5_courses", "n_events")
 
-    query = (
-        hist.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", _stream_path(ds, name, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    return query, log_path
+    query, log_path = _start_batches(hist, ds, name or _seeded(ds, "live_job", "fm_weights"), newest)
+    return query, log_path, m
 
 
 def streaming_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job over everything available; each learner's latest top 5 and event count."""
     ds = Dataset(spark, data_dir)
-    query, log_path = live_recommendation_stream(ds)
+    query, log_path, m = live_recommendation_stream(ds)
     query.awaitTermination()
-    from enrolflow.session import path_exists
-
+    m.release()
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], "user_id string, top5_courses array<string>, n_events bigint")
     return latest_lists_table(spark, log_path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolflow.operators import sampling, sequences
-from enrolflow.plans.common import Dataset
+from enrolflow.plans.common import BATCH_TABLES, Dataset
 
 NEGATIVE_SEED = 98765
 EXAMPLE_SEED = 2024
@@ -52,7 +52,7 @@ def negatives(ds: Dataset, n: int = 100, seed: int = NEGATIVE_SEED) -> DataFrame
         parts = int(ds.spark.conf.get("spark.sql.shuffle.partitions"))
         seen = sampling.seen_items(ds.splits).repartition(parts, "user_index")
         drawn = sampling.sample_negatives(seen, ds.n_courses, n=n, seed=seed)
-        cache[(n, seed)] = ds.materialize(drawn, f"negatives/n={n}/seed={seed}")
+        cache[(n, seed)] = ds.materialize(drawn, f"negatives/n={n}/seed={seed}", BATCH_TABLES)
     return cache[(n, seed)]
 
 

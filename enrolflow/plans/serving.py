@@ -7,7 +7,6 @@ after a size check; user weights stay a DataFrame and are joined by user id.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +66,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     m = fm.item_matrix(ds.course_dictionary, _weights(ds))
     users = fm.with_user_weights(_split_users(ds), _weights(ds))
-    cands = fm.full_rank(users, m, ["user_index"], emit_candidates=True)
-    cands = cands.checkpoint()
-    return metrics.classification_summary(cands, "score", "label", BinaryClassificationEvaluator)
+    return fm.pooled_classification(users, m)
 
 
 def recommend_with(ds: Dataset, weights: DataFrame, n: int = 10) -> DataFrame:
@@ -97,7 +94,7 @@ def export_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> D
     recs = recommend(ds, n).select("user_id", "course_id", "score")
     recs = ds.write(recs, "recommendations_rows")
     write_delimited(recs, ds.out_path("recommendations_csv"), sep=",", header=True)
-    upsert(spark, ds.out_path("keyed", "recommendations"), recs, ["user_id", "course_id"])
+    upsert(spark, ds.store_path("keyed", "recommendations"), recs, ["user_id", "course_id"])
     return recs
 
 
@@ -181,7 +178,7 @@ def latest_lists(ds: Dataset) -> DataFrame:
     """Each learner's newest non-empty live list, kept in an idempotent keyed table."""
     results = ds.raw("live_results").where(F.size("top5_courses") > 0)
     results = results.select("user_id", "received_at", "result_id", "top5_courses")
-    return upsert(ds.spark, ds.out_path("keyed", "latest_live"), results, ["user_id"], latest_by("received_at"))
+    return upsert(ds.spark, ds.store_path("keyed", "latest_live"), results, ["user_id"], latest_by("received_at"))
 
 
 def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, *parts])
 
 
+def store_dir(spark: SparkSession) -> str:
+    """The folder of what outlives a session: keyed tables, models, stream offsets and state.
+
+    Spark gives each session a folder of its own inside the one that ``spark.checkpoint.dir`` names;
+    the store lies beside those, so the next session finds it.
+    """
+    return f"{shared_dir(spark).rstrip('/').rsplit('/', 1)[0]}/enrolflow-store"
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder (one per call)."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")

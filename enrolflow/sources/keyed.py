@@ -10,6 +10,7 @@ a table on top of its own result, yields the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,7 +91,8 @@ def upsert(
     merged = rows if existing is None else existing.unionByName(rows.select(*existing.columns))
     table = dedupe_on_key(merged, key, winner)
     versions = _versions(spark, target)
-    number = 0 if not versions else int(versions[-1].rsplit("=", 1)[1]) + 1
-    out = f"{target.rstrip('/')}/version={number:06d}"
-    table.write.mode("overwrite").parquet(out)
+    number = 0 if not versions else int(versions[-1].rsplit("=", 1)[1].split("-")[0]) + 1
+    # Two loads at once take the same number, but never the same folder.
+    out = f"{target.rstrip('/')}/version={number:06d}-{uuid.uuid4().hex[:12]}"
+    table.write.parquet(out)
     return spark.read.parquet(out)

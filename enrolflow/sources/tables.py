@@ -8,10 +8,13 @@ and filter pushdown reach the files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enrolflow.functions.text import strict_json
 from enrolflow.sources import schemas
 
 
@@ -40,36 +43,41 @@ def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), schemas.TABLES.get(name))
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    rename: dict[str, str] | None = None,
-) -> DataFrame:
-    """Header CSV (quoted fields may span lines); columns renamed after reading."""
-    df = read_table(
-        spark, path, schema, "csv",
-        {"header": "true", "multiLine": "true", "escape": '"', "mode": "PERMISSIVE"},
-    )
-    for old, new in (rename or {}).items():
-        df = df.withColumnRenamed(old, new)
-    return df
+# Quotes are doubled inside quoted values, which may hold line breaks; blanks at the ends belong to the value.
+# A file with line breaks in its values cannot be split, so exports should come as many files.
+QUOTED = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
+
+
+def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _texts(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV with a header; a value that does not fit its type is NULL."""
+    return _typed(read_table(spark, path, _texts(schema), "csv", {"header": "true", **QUOTED}), schema)
+
 
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
+    """Delimited text without a header, columns by position."""
+    return _typed(read_table(spark, path, _texts(schema), "csv", {"sep": sep, "header": "false", **QUOTED}), schema)
 
-def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = "\t") -> DataFrame:
-    """Headerless delimited text, columns named by position (all strings)."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return read_table(spark, path, schema, "csv", {"sep": sep, "header": "false"})
 
+def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """JSON lines: the rows, and the lines (``line``) that are no whole JSON object.
 
-def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON lines; blank and malformed lines are skipped, a missing key is NULL."""
-    return read_table(spark, path, schema, "json", {"mode": "DROPMALFORMED"})
+    A missing key is NULL; blank lines are neither.
+    """
+    lines = spark.read.text(path).where(F.trim("value") != "").withColumn("row", strict_json("value", schema.simpleString()))
+    return lines.where("row is not null").select("row.*"), lines.where("row is null").select(F.col("value").alias("line"))
 
 
 def read_text_fields(spark: SparkSession, path: str, positions: dict[str, int], sep: str = "\t") -> DataFrame:
-    """Split raw lines on ``sep`` and keep chosen 0-based positions as named columns."""
-    parts = F.split(F.col("value"), sep)
+    """Split raw lines on the text ``sep`` and keep chosen 0-based positions as named columns."""
+    parts = F.split(F.col("value"), re.escape(sep))
     return spark.read.text(path).select(
         *[F.try_element_at(parts, F.lit(pos + 1)).alias(name) for name, pos in positions.items()]
     )

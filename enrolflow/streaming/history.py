@@ -27,6 +27,9 @@ STATE_STORE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Tokens of a learner's histories held at once; beyond that they are handed on.
+MAX_CELLS = 1_000_000
+
 STATE_SCHEMA = "user_index bigint, history array<bigint>, n bigint"
 OUTPUT_SCHEMA = "line_id bigint, user_id string, user_index bigint, history array<bigint>, n_events bigint"
 
@@ -61,7 +64,7 @@ class HistoryProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         current = self.state.get()  # None for a learner without state (unknown)
-        events = pd.concat(list(rows), ignore_index=True)
+        events = pd.concat([part[["line_id", "token"]] for part in rows], ignore_index=True)
         if current is None:
             return
         events = events[events["token"].notna()].sort_values("line_id", kind="stable")
@@ -71,7 +74,11 @@ class HistoryProcessor(StatefulProcessor):
         history = list(history)
         seen = None if self.keep_repeats else set(history)
         n = int(n)
-        line_ids, histories, counts = [], [], []
+        line_ids, histories, counts, cells = [], [], [], 0
+
+        def out() -> pd.DataFrame:
+            return pd.DataFrame({"line_id": line_ids, "user_id": key[0], "user_index": int(user_index), "history": histories, "n_events": counts})
+
         for line_id, token in zip(events["line_id"].tolist(), events["token"].tolist()):
             if seen is None:
                 history.append(int(token))
@@ -82,16 +89,13 @@ class HistoryProcessor(StatefulProcessor):
             line_ids.append(int(line_id))
             histories.append(list(history))
             counts.append(n)
+            cells += len(history)
+            if cells > MAX_CELLS:
+                yield out()
+                line_ids, histories, counts, cells = [], [], [], 0
         self.state.update((int(user_index), history, n))
-        yield pd.DataFrame(
-            {
-                "line_id": line_ids,
-                "user_id": [key[0]] * len(line_ids),
-                "user_index": [int(user_index)] * len(line_ids),
-                "history": histories,
-                "n_events": counts,
-            }
-        )
+        if line_ids:
+            yield out()
 
     def close(self) -> None:
         pass

@@ -48,6 +48,15 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _same(a, b) -> bool:
+    """Equal, or for numbers so close that rounding tells them apart."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=3e-6, abs_tol=1e-12)
+    return a == b
+
+
 def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
@@ -59,4 +68,4 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None)
     g = sorted(got, key=_key)
     w = sorted(want, key=_key)
     for a, b in zip(g, w):
-        assert a == b, f"first difference: spark {a} vs sql {b}"
+        assert _same(a, b), f"first difference: spark {a} vs sql {b}"

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from enrolflow.operators import fm
+from enrolflow.operators import fm, metrics
 
 # Made-up model for the test: a bias row, five courses (C_3 has no weight row,
 # C_1 and C_4 share their weights so they tie) and three learners (U_3 has none).
@@ -88,6 +90,31 @@ def test_full_rank_matches_brute_force(spark, model, max_bytes):
     ranked = fm.full_rank(users, side, ["user_id", "target"]).collect()
     got = {r.user_id: (round(r.score, 9), r.rank, r.n_candidates) for r in ranked}
     assert got == brute_ranks()
-    cands = fm.full_rank(users, side, ["user_id"], emit_candidates=True).collect()
-    assert len(cands) == sum(n for _, _, n in brute_ranks().values())
-    assert sum(r.label for r in cands) == len(USERS)
+
+
+@pytest.mark.parametrize("max_bytes", [fm.MAX_BROADCAST_BYTES, 16])
+def test_pooled_classification_matches_brute_force(spark, model, max_bytes):
+    weights, dictionary, users = model
+    users = users.withColumn("user_index", F.substring("user_id", 3, 9).cast("bigint"))
+    got = fm.pooled_classification(users, fm.item_matrix(dictionary, weights, max_bytes=max_bytes), max_bytes).first()
+    s = brute_scores()
+    positive = [s[(u, t)] for u, _, t in USERS]
+    negative = [s[(u, i)] for u, seen, t in USERS for i in range(len(COURSES)) if i != t and i not in (seen or [])]
+    wins = sum(1.0 if a > b + 1e-9 else 0.5 if abs(a - b) < 1e-9 else 0.0 for a in positive for b in negative)
+    loss = sum(math.log(1 + math.exp(-a)) for a in positive) + sum(math.log(1 + math.exp(b)) for b in negative)
+    assert got["auc"] == pytest.approx(wins / len(positive) / len(negative))
+    assert got["log_loss"] == pytest.approx(loss / (len(positive) + len(negative)))
+    assert (got["n_rows"], got["n_positive"]) == (len(positive) + len(negative), len(positive))
+
+
+def test_metrics_of_several_relevant_courses(spark):
+    ranks = spark.createDataFrame([(1, 1), (1, 3), (2, 12)], "user_index bigint, rank bigint")
+    got = {r["k"]: r for r in metrics.relevant_rank_metrics(ranks.where("user_index = 1"), (5,)).collect()}[5]
+    assert (got["precision"], got["recall"], got["n_users"]) == (0.4, 1.0, 1)
+    assert got["ndcg"] == pytest.approx(0.9197, abs=1e-4) and got["ap"] == pytest.approx(0.8333, abs=1e-4)
+    both = metrics.relevant_rank_metrics(ranks, (5,)).first()
+    assert both["recall"] == 0.5 and both["n_users"] == 2
+    assert metrics.relevant_rank_metrics(ranks.limit(0), (5,)).first()["ndcg"] == 0
+    graded = spark.createDataFrame([(1, 1, 1), (1, 2, 3)], "user_index bigint, rank bigint, rel int")
+    want = (1 + 7 / math.log2(3)) / (7 + 1 / math.log2(3))
+    assert metrics.relevant_rank_metrics(graded, (5,), grade="rel").first()["ndcg"] == pytest.approx(want)

@@ -80,10 +80,10 @@ def test_live_job_survives_restart(spark, small_dir):
     folder, files = _split_lines(small_dir, 5)
     name = f"live-restart-{os.path.basename(folder)}"
     _publish(folder, files[:2])
-    query, log = live.live_recommendation_stream(ds, lines=read_lines(spark, folder, max_files_per_trigger=1), name=name)
+    query, log, _ = live.live_recommendation_stream(ds, lines=read_lines(spark, folder, max_files_per_trigger=1), name=name)
     query.awaitTermination()
     _publish(folder, files[2:])
-    query, log = live.live_recommendation_stream(ds, lines=read_lines(spark, folder, max_files_per_trigger=2), name=name)
+    query, log, _ = live.live_recommendation_stream(ds, lines=read_lines(spark, folder, max_files_per_trigger=2), name=name)
     query.awaitTermination()
     got = live.latest_lists_table(spark, log)
     cols = ["user_id", "top5_courses", "n_events"]
