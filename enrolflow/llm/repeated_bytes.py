@@ -34,7 +34,7 @@ _BUCKETS = 8
 
 #: A document's place in the order: its id (null last), then a hash of its text.
 _LAST = 2**63 - 1
-_RUNS = "bucket bigint, anchor array<bigint>, around array<int>, doc array<bigint>, tie array<smallint>, start array<int>, shape array<smallint>"
+_RUNS = "bucket bigint, anchor array<bigint>, around array<bigint>, doc array<bigint>, tie array<smallint>, start array<int>, shape array<smallint>"
 _WINDOWS = "bucket bigint, anchor array<bigint>, bytes array<bigint>, doc array<bigint>, tie array<smallint>, start array<int>"
 _RUN = "doc bigint, tie smallint, start int, n int"
 #: The shape of a run packs its number of windows and its anchor's distance; this distance marks settled runs.
@@ -131,7 +131,7 @@ def _find_runs(buckets: int) -> Callable:
             settled[_repeats(around, anchor, doc[of], tie[of], start)[1]] = True
             shape = (n << 7 | np.where(settled, _SETTLED, lead)).astype(np.int16)
             bucket = (np.where(settled, around + start.astype(np.uint64) * GOLDEN, anchor) % np.uint64(buckets)).astype(np.int64)
-            columns = [anchor.view(np.int64), (around >> np.uint64(32)).astype(np.uint32).view(np.int32), doc[of], tie[of], start.astype(np.int32), shape]
+            columns = [anchor.view(np.int64), around.view(np.int64), doc[of], tie[of], start.astype(np.int32), shape]
             yield _bucketed(_RUNS, bucket, columns)
 
     return find

@@ -135,6 +135,14 @@ def test_repeated_bytes_equal_brute_force(spark, docs, corpus, seed):
     assert all((r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[10**9 if r["doc_id"] is None else r["doc_id"]] for r in got)
 
 
+def test_alike_surroundings_of_a_phrase_are_no_repeats(spark):
+    # Made up so that the hashes of the two texts agree in their upper half.
+    phrase = "de7fed15f020e3a2dd5a21524038f34f"
+    texts = [f"7950bbcf599cc315cbfca890a4fba56818{phrase}6818951bf42f62cbc24d1d57e41fb030dd", f"af16f26f7d27a9303432b1e1549f6c1cca{phrase}1ccadb72a0bc80957f771a9d7231e853db"]
+    got = repeated_bytes.drop_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["kept"].decode() for r in got} == dict(enumerate(texts))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.choice([0, 3, 10, 50, 400]), i * 7919) for i in range(3000)]
