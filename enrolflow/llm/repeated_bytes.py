@@ -32,11 +32,13 @@ ANCHOR = 32
 _CHUNK = 1 << 20
 _BUCKETS = 8
 
-#: A document's place in the order: its id (null last), then a hash of its text.
+#: A document's place in the order: its id (null last), then a hash of its text where ids repeat.
 _LAST = 2**63 - 1
-_RUNS = "bucket bigint, anchor array<bigint>, around array<bigint>, doc array<bigint>, tie array<smallint>, start array<int>, shape array<smallint>"
-_WINDOWS = "bucket bigint, anchor array<bigint>, bytes array<bigint>, doc array<bigint>, tie array<smallint>, start array<int>"
-_RUN = "doc bigint, tie smallint, start int, n int"
+#: While no more ids than this have several texts, the rows of all others go without that hash.
+_FEW = 1000
+_RUNS = "bucket bigint, anchor array<bigint>, around array<bigint>, doc array<bigint>, tie array<bigint>, start array<int>, shape array<smallint>"
+_WINDOWS = "bucket bigint, anchor array<bigint>, bytes array<bigint>, doc array<bigint>, tie array<bigint>, start array<int>"
+_RUN = "doc bigint, tie bigint, start int, n int"
 #: The shape of a run packs its number of windows and its anchor's distance; this distance marks settled runs.
 _SETTLED = 127
 
@@ -186,7 +188,7 @@ def _hash_windows(buckets: int) -> Callable:
                 start, n, anchor = (np.asarray(runs.values.field(i)) for i in range(3))
                 windows = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
                 hashes = mix((sums[windows + WINDOW] - sums[windows]) * powers.down[windows])
-                found.append((np.repeat(anchor, n), hashes.view(np.int64), np.full(len(windows), doc.as_py()), np.full(len(windows), tie.as_py(), np.int16), windows.astype(np.int32)))
+                found.append((np.repeat(anchor, n), hashes.view(np.int64), np.full(len(windows), doc.as_py()), np.full(len(windows), tie.as_py()), windows.astype(np.int32)))
             if found:
                 columns = list(map(np.concatenate, zip(*found, strict=True)))
                 yield _bucketed(_WINDOWS, (columns[0].view(np.uint64) % np.uint64(buckets)).astype(np.int64), columns)
@@ -222,7 +224,17 @@ def _packed(texts: DataFrame) -> DataFrame:
             data = pa.array([compress((t.as_py() or "").encode()) for t in batch.column(2)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], data], ["doc", "tie", "data"])
 
-    return texts.mapInArrow(pack, "doc bigint, tie smallint, data binary")
+    return texts.mapInArrow(pack, "doc bigint, tie bigint, data binary")
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """(doc, tie, text): equal doc and tie mean equal id and text."""
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("tie"), "text")
+    several = texts.groupBy("doc").agg(F.min("tie").alias("least"), F.max("tie").alias("most")).where("least != most")
+    ids = [r["doc"] for r in several.select("doc").limit(_FEW + 1).collect()]
+    if len(ids) > _FEW:
+        return texts
+    return texts.withColumn("tie", F.when(F.col("doc").isin(ids), F.col("tie")).otherwise(F.lit(0).cast("bigint")))
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
@@ -246,10 +258,9 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     input, may overlap, and never cross documents. Returns doc_id, n_bytes, n_removed, n_spans (maximal
     removed runs), kept_sha256 and kept (the remaining bytes). Null texts count as empty and a null doc_id
     comes last. Rows that repeat both id and text are one document and get equal results; other
-    rows that share an id are ordered by a 16-bit hash of their text.
+    rows that share an id are ordered by a 64-bit hash of their text.
     """
-    tie = F.shiftright(F.xxhash64("text"), 48).cast("smallint")
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("doc"), tie.alias("tie"), "text")
+    texts = _placed(docs)
     runs = repeated_runs(texts).groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -143,6 +143,15 @@ def test_alike_surroundings_of_a_phrase_are_no_repeats(spark):
     assert {r["doc_id"]: r["kept"].decode() for r in got} == dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("few", [1000, 0])
+def test_texts_without_id_keep_apart(spark, monkeypatch, few):
+    # Made up so that the hashes of the two texts without an id agree in their upper 16 bits.
+    monkeypatch.setattr(repeated_bytes, "_FEW", few)
+    line = "shared line " * 12
+    got = repeated_bytes.drop_repeated_bytes(spark.createDataFrame([(1, line), (None, line + "8"), (None, "z2771 " * 30)], "doc_id bigint, text string")).collect()
+    assert sorted(r["kept"].decode() for r in got) == ["8", "shared line ", "z2771 "]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.choice([0, 3, 10, 50, 400]), i * 7919) for i in range(3000)]
