@@ -10,6 +10,9 @@ windows have equal anchors at equal places. Suffixes are sorted most significant
 3. where only the anchor agrees, by the 100 bytes of each window.
 
 Groups that are equal through the last digit are exactly the repeated windows.
+
+A phrase found everywhere does not gather in one task: of its different surroundings each batch sends only a
+few to the bucket of the anchor, enough to show that it is shared, and all its windows are dealt by their hash.
 """
 
 from __future__ import annotations
@@ -39,8 +42,15 @@ _FEW = 1000
 _RUNS = "bucket bigint, anchor array<bigint>, around array<bigint>, doc array<bigint>, tie array<bigint>, start array<int>, shape array<smallint>"
 _WINDOWS = "bucket bigint, anchor array<bigint>, bytes array<bigint>, doc array<bigint>, tie array<bigint>, start array<int>"
 _RUN = "doc bigint, tie bigint, start int, n int"
-#: The shape of a run packs its number of windows and its anchor's distance; this distance marks settled runs.
-_SETTLED = 127
+#: The shape of a run packs its number of windows and its anchor's distance. These distances mark settled runs
+#: and those that are known to share only the anchor with others.
+_SETTLED, _OPEN = 127, 126
+#: Different surroundings of an anchor that a batch sends to its bucket (two at least), and open runs of an
+#: anchor from which on its windows are dealt by their own hash.
+_SENT = 8
+_CROWD = 1000
+#: Parts that the runs of one anchor are dealt into while crowded anchors are looked up.
+_PARTS = 64
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -96,6 +106,20 @@ def _repeats(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, order[later]
 
 
+def _nth_of_equals(values: np.ndarray) -> np.ndarray:
+    """The place of each value among its equals, which stand together."""
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+    return np.arange(len(values)) - np.repeat(first, np.diff(np.append(first, len(values))))
+
+
+def _joined(doc: np.ndarray, tie: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Single windows as runs: doc, tie, first start and number of windows."""
+    order = np.lexsort((start, tie, doc))
+    doc, tie, start = doc[order], tie[order], start[order]
+    first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]) | (start[1:] != start[:-1] + 1)])) if len(order) else order
+    return doc[first], tie[first], start[first], np.diff(np.append(first, len(order)))
+
+
 def _bucketed(names: str, bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row per bucket with the values of each column in lists."""
     order = np.argsort(bucket, kind="stable")
@@ -109,8 +133,8 @@ def _bucketed(names: str, bucket: np.ndarray, columns: list[np.ndarray]) -> pa.R
 def _find_runs(buckets: int) -> Callable:
     """Maps (doc, tie, text) to runs in lists by bucket of their anchor.
 
-    Repeats inside a batch are settled here and dealt evenly, so that a string found everywhere does not
-    fill one bucket.
+    Repeats inside a batch are settled here and dealt evenly, as are all but a few of the different
+    surroundings of an anchor, so that a string found everywhere does not fill one bucket.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,10 +153,11 @@ def _find_runs(buckets: int) -> Callable:
             if not found:
                 continue
             anchor, around, of, start, n, lead = map(np.concatenate, zip(*found, strict=True))
-            settled = np.zeros(len(of), bool)
-            settled[_repeats(around, anchor, doc[of], tie[of], start)[1]] = True
-            shape = (n << 7 | np.where(settled, _SETTLED, lead)).astype(np.int16)
-            bucket = (np.where(settled, around + start.astype(np.uint64) * GOLDEN, anchor) % np.uint64(buckets)).astype(np.int64)
+            firsts, again = _repeats(anchor, around, doc[of], tie[of], start)
+            lead[again] = _SETTLED
+            lead[firsts[_nth_of_equals(anchor[firsts]) >= _SENT]] = _OPEN
+            shape = (n << 7 | lead).astype(np.int16)
+            bucket = (np.where(lead >= _OPEN, around + start.astype(np.uint64) * GOLDEN, anchor) % np.uint64(buckets)).astype(np.int64)
             columns = [anchor.view(np.int64), around.view(np.int64), doc[of], tie[of], start.astype(np.int32), shape]
             yield _bucketed(_RUNS, bucket, columns)
 
@@ -163,12 +188,12 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digits 1 and 2: repeated runs, and (with their anchor) those that share only the anchor with others."""
     for anchor, around, doc, tie, start, shape in _by_bucket(batches):
-        done = (shape & _SETTLED) == _SETTLED
-        at = np.flatnonzero(~done)
+        lead = shape & 127
+        at = np.flatnonzero(lead < _OPEN)
         firsts, again = (at[x] for x in _repeats(anchor[at], around[at], doc[at], tie[at], start[at]))
         same = anchor[firsts][1:] == anchor[firsts][:-1]
         shared = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(firsts) else np.zeros(0, bool)
-        repeated, open_ = np.concatenate([np.flatnonzero(done), again]), firsts[shared]
+        repeated, open_ = np.concatenate([np.flatnonzero(lead == _SETTLED), again]), np.concatenate([np.flatnonzero(lead == _OPEN), firsts[shared]])
         rows = np.concatenate([repeated, open_])
         unsettled = np.arange(len(rows)) >= len(repeated)
         yield pa.RecordBatch.from_arrays(
@@ -177,7 +202,12 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hash_windows(buckets: int) -> Callable:
-    """Maps texts with their open runs to the hash of each window, in lists by bucket of the anchor."""
+    """Maps texts with their open runs to the hash of each window, in lists by bucket of the anchor, or of the
+    hash itself if the anchor is crowded.
+
+    Repeats inside a batch are settled here and dealt evenly, as runs: with a start below zero, and their
+    number of windows in place of the hash.
+    """
 
     def hash_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -185,13 +215,23 @@ def _hash_windows(buckets: int) -> Callable:
             found = []
             for doc, tie, text, runs in zip(*(batch.column(i) for i in range(4)), strict=True):
                 sums, powers = prefix_sums(np.frombuffer(unpack(text.as_py()), np.uint8))
-                start, n, anchor = (np.asarray(runs.values.field(i)) for i in range(3))
+                start, n, anchor, crowded = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
                 windows = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
                 hashes = mix((sums[windows + WINDOW] - sums[windows]) * powers.down[windows])
-                found.append((np.repeat(anchor, n), hashes.view(np.int64), np.full(len(windows), doc.as_py()), np.full(len(windows), tie.as_py()), windows.astype(np.int32)))
+                found.append((np.repeat(anchor, n), hashes.view(np.int64), np.full(len(windows), doc.as_py()), np.full(len(windows), tie.as_py()), windows.astype(np.int32), np.repeat(crowded, n)))
             if found:
-                columns = list(map(np.concatenate, zip(*found, strict=True)))
-                yield _bucketed(_WINDOWS, (columns[0].view(np.uint64) % np.uint64(buckets)).astype(np.int64), columns)
+                anchor, hashes, doc, tie, start, crowded = map(np.concatenate, zip(*found, strict=True))
+                firsts, again = _repeats(hashes, anchor, doc, tie, start)
+                firsts.sort()  # back to the order of the texts, which compresses better
+                *place, begin, n = _joined(doc[again], tie[again], start[again])
+                by_hash = np.concatenate([hashes[firsts], mix((place[0] + begin).view(np.uint64)).view(np.int64)]).view(np.uint64)
+                by_anchor = np.concatenate([anchor[firsts], np.zeros(len(n), np.int64)]).view(np.uint64)
+                spread = np.concatenate([crowded[firsts], np.ones(len(n), bool)])
+                # One bucket in _BUCKETS takes what is dealt by hash, or each batch would send a row to every bucket.
+                bucket = np.where(spread, by_hash % np.uint64(buckets // _BUCKETS) * np.uint64(_BUCKETS), by_anchor % np.uint64(buckets)).astype(np.int64)
+                settled = np.zeros(len(n), np.int64), n, *place, ~begin
+                columns = [np.concatenate([c[firsts], x]) for c, x in zip((anchor, hashes, doc, tie, start), settled, strict=True)]
+                yield _bucketed(_WINDOWS, bucket, columns)
 
     return hash_
 
@@ -199,12 +239,11 @@ def _hash_windows(buckets: int) -> Callable:
 def _settle_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digit 3: all windows but the first of those that are equal, joined to runs."""
     for anchor, hashes, doc, tie, start in _by_bucket(batches):
-        rows = _repeats(hashes, anchor, doc, tie, start)[1]
-        rows = rows[np.lexsort((start[rows], tie[rows], doc[rows]))]
-        doc, tie, start = doc[rows], tie[rows], start[rows]
-        first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]) | (start[1:] != start[:-1] + 1)])) if len(rows) else rows
-        n = np.diff(np.append(first, len(rows))).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(doc[first]), pa.array(tie[first]), pa.array(start[first]), pa.array(n)], ["doc", "tie", "start", "n"])
+        done, at = np.flatnonzero(start < 0), np.flatnonzero(start >= 0)
+        rows = at[_repeats(*(c[at] for c in (hashes, anchor, doc, tie, start)))[1]]
+        runs = zip((doc[done], tie[done], ~start[done], hashes[done]), _joined(doc[rows], tie[rows], start[rows]), strict=True)
+        doc, tie, start, n = map(np.concatenate, runs)
+        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(tie), pa.array(start), pa.array(n.astype(np.int32))], ["doc", "tie", "start", "n"])
 
 
 def removed_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -246,8 +285,11 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
         return lists.repartition(partitions, "bucket").sortWithinPartitions("bucket")
 
     settled = cut(sorted_buckets(texts.mapInArrow(_find_runs(buckets), _RUNS)).mapInArrow(_settle_runs, f"{_RUN}, anchor bigint"))
-    open_ = settled.where("anchor is not null").groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
-    windows = _packed(texts).join(open_, ["doc", "tie"]).select("doc", "tie", "data", "runs").mapInArrow(_hash_windows(buckets), _WINDOWS)
+    open_ = settled.where("anchor is not null")
+    crowds = open_.groupBy("anchor").count().where(F.col("count") > _CROWD).select("anchor", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"), F.lit(True).alias("crowd"))
+    marked = open_.withColumn("part", F.pmod(F.xxhash64("doc", "tie"), F.lit(_PARTS)).cast("int")).join(crowds, ["anchor", "part"], "left").withColumn("crowded", F.col("crowd").isNotNull())
+    runs = marked.groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "n", "anchor", "crowded")).alias("runs"))
+    windows = _packed(texts).join(runs, ["doc", "tie"]).select("doc", "tie", "data", "runs").mapInArrow(_hash_windows(buckets), _WINDOWS)
     return settled.where("anchor is null").drop("anchor").unionByName(sorted_buckets(windows).mapInArrow(_settle_windows, _RUN))
 
 

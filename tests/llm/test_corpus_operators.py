@@ -11,7 +11,9 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from enrolflow.llm import bag_minhash, fingerprints, line_dedup, near_dedup, packing, prefix_hashes, quality, repeated_bytes, source_mix, top_k, toxicity, url_filters
@@ -135,6 +137,27 @@ def test_repeated_bytes_equal_brute_force(spark, docs, corpus, seed):
     assert all((r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[10**9 if r["doc_id"] is None else r["doc_id"]] for r in got)
 
 
+def test_a_phrase_found_everywhere_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "_CROWD", 50)
+    rng = random.Random(6)
+    phrase = "de7fed15f020e3a2dd5a21524038f34f"  # made up, with so low a hash that it is the anchor of all windows around it
+    texts = [f"{rng.randbytes(40).hex()}{phrase}{rng.randbytes(40).hex()}" for _ in range(400)]
+    texts += [texts[0][20:-20] + "!", "?" + texts[399][5:-30]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    by_bucket = repeated_bytes._by_bucket
+    find, hash_ = repeated_bytes._find_runs(64), repeated_bytes._hash_windows(64)
+    batch = pa.RecordBatch.from_pydict({"doc": range(402), "tie": [0] * 402, "text": texts})
+    anchor = np.concatenate([b[0] for b in by_bucket(find([batch]))])
+    common = np.bincount(np.unique(anchor, return_inverse=True)[1]).argmax()
+    assert max((b[0] == np.unique(anchor)[common]).sum() for b in by_bucket(find([batch]))) < 40
+    runs = [[{"start": 12, "n": 69, "anchor": 7, "crowded": True}]] * 400
+    data = [zstandard.compress(t.encode()) for t in texts[:400]]
+    batch = pa.RecordBatch.from_pydict({"doc": range(400), "tie": [0] * 400, "data": data, "runs": runs})
+    assert max(len(b[0]) for b in by_bucket(hash_([batch]))) < 2 * 400 * 69 / 8
+    got = {r["doc_id"]: r["kept"].decode() for r in repeated_bytes.drop_repeated_bytes(docs).collect()}
+    assert got == dict(enumerate(texts[:400])) | {400: "!", 401: "?"}
+
+
 def test_alike_surroundings_of_a_phrase_are_no_repeats(spark):
     # Made up so that the hashes of the two texts agree in their upper half.
     phrase = "de7fed15f020e3a2dd5a21524038f34f"
