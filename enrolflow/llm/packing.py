@@ -28,13 +28,16 @@ _PLACED = _PIECES + ", sequence_id bigint, offset bigint"
 #: How byte-level BPE of this family splits a text into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Written out in a text, this mark is one token; its id follows those of the rank file.
+_END_OF_TEXT = "<|endoftext|>"
+
 
 @cache
 def load_tokenizer(rank_file: str) -> tiktoken.Encoding:
     """The byte-level BPE of a rank file (a token in base64 and its id on each line), kept by each worker."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(rank_file, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(rank_file, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
 
 
 def tokenized_pieces(docs: DataFrame, rank_file: str, capacity: int, end_id: int, text: str = "text") -> DataFrame:
@@ -46,7 +49,7 @@ def tokenized_pieces(docs: DataFrame, rank_file: str, capacity: int, end_id: int
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
+                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                 stops = range(len(ids) // 4, 0, -capacity)[::-1]
                 for piece, stop in enumerate(stops):
                     start = max(0, stop - capacity)

@@ -242,6 +242,20 @@ def test_packing_keeps_every_token_once(docs, corpus):
     assert placed.sequence_id.nunique() <= 1.05 * placed.length.sum() / 128 + 1
 
 
+def test_end_of_text_marks_are_one_token(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n\ny", "<|endoftext |> <|ENDOFTEXT|>", "one  <|endoftext|>  two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["length"], r["ids_crc32"]) for r in packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()}
+    ids = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 2], "<u4") for t in texts]
+    assert 50256 in ids[0] and got == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
+
+
 def test_best_filling_wastes_least():
     rng = random.Random(1)
     for _ in range(200):
