@@ -2,9 +2,11 @@
 
 Packing depends on lengths alone, and there are at most ``capacity`` different ones. So the packing is
 solved once over the number of pieces of each length, by bin completion: take the longest piece left,
-search the fillings of the room beside it, and use the best one as often as the pieces last. The list of
-fillings is short whatever the corpus size; each piece then finds its sequence from its place among the
-pieces of its length.
+branch over the undominated fillings of the room beside it, and go back where the waste exceeds what a
+better plan may have. A greedy plan is the first incumbent. Packing is NP-hard, so the search for better ones
+ends after a number of steps; it is not needed where the greedy plan fills all sequences but the last. The
+list of fillings is short whatever the corpus size; each piece then finds its sequence from its place among
+the pieces of its length.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from enrolflow.llm.common import cut, positions_in_groups
 
 _PIECES = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint"
+#: Fillings tried in each search for a plan with fewer sequences.
+_STEPS = 1000
 _PLACED = _PIECES + ", sequence_id bigint, offset bigint"
 
 #: How byte-level BPE of this family splits a text into words.
@@ -96,8 +100,101 @@ def best_filling(counts: dict[int, int], room: int) -> dict[int, int]:
     return filling
 
 
+def _exact_fillings(levels: list[tuple[int, int]], counts: dict[int, int], total: int) -> Iterator[dict[int, int]]:
+    """All choices of pieces that add up to ``total``, those with the longest pieces first."""
+    if not total:
+        yield {}
+    for i in range(len(levels) - 1, -1, -1):
+        length, sums = levels[i]
+        if not total or not sums >> total & 1:
+            return
+        shorter = levels[i - 1][1] if i else 1
+        for n in range(min(counts[length], total // length), 0, -1):
+            if shorter >> (total - n * length) & 1:
+                for rest in _exact_fillings(levels[:i], counts, total - n * length):
+                    yield {length: n, **rest}
+
+
+def _is_dominated(filling: dict[int, int], counts: dict[int, int], room: int) -> bool:
+    """Whether a piece left out could take the place of shorter ones, which then fit wherever it went."""
+    slack = room - sum(k * n for k, n in filling.items())
+    sums = 1
+    for length, n in filling.items():
+        for _ in range(n):
+            sums |= sums << length
+    for x, n in counts.items():
+        if x <= room and n > filling.get(x, 0):
+            least = max(0, x - slack)
+            if sums >> least & ((1 << (x - least)) - 1):
+                return True
+            if x not in filling and sums >> x & 1:
+                return True
+    return False
+
+
+def _completions(left: dict[int, int], capacity: int, spare: int, split: bool) -> Iterator[tuple[int, dict[int, int], int] | None]:
+    """(times, filling, waste) for sequences with the longest piece left, least waste first; None for a dominated one."""
+    longest = max(left)
+    others = {k: rest for k, n in left.items() if (rest := n - (k == longest))}
+    room = capacity - longest
+    levels = _reachable(others, room)
+    for waste in range(min(room, spare) + 1):
+        for filling in _exact_fillings(levels, others, room - waste):
+            if _is_dominated(filling, others, room):
+                yield None
+                continue
+            filling[longest] = filling.get(longest, 0) + 1
+            times = min(left[k] // n for k, n in filling.items())
+            times = min(times, spare // waste) if waste else times
+            while times:
+                yield times, filling, times * waste
+                times = times // 2 if split else 0
+
+
+def _search(counts: dict[int, int], capacity: int, spare: int, split: bool) -> list[tuple[int, dict[int, int]]] | None:
+    """A plan that wastes at most ``spare``, or None if none is found in ``_STEPS`` steps.
+
+    A filling is used as often as the pieces last, with ``split`` also less often.
+    """
+    plan: list[tuple[int, dict[int, int]]] = []
+    path = [(counts, spare, _completions(counts, capacity, spare, split))]
+    for _ in range(_STEPS + len(counts)):
+        left, spare, completions = path[-1]
+        step = next(completions, False)
+        if step is None:
+            continue
+        if not step:
+            path.pop()
+            if not path:
+                return None
+            plan.pop()
+            continue
+        times, filling, waste = step
+        plan.append((times, filling))
+        left = {k: rest for k, n in left.items() if (rest := n - times * filling.get(k, 0))}
+        if not left:
+            return plan
+        path.append((left, spare - waste, _completions(left, capacity, spare - waste, split)))
+    return None
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
     """(number of sequences, pieces of each length in one of them), until all pieces are used."""
+    best = _greedy_plan(counts, capacity)
+    total = sum(k * n for k, n in counts.items())
+    fewest, most = -(-total // capacity), sum(times for times, _ in best)
+    while fewest < most:  # halve the gap between what may be possible and the incumbent
+        aim = fewest if fewest == -(-total // capacity) else (fewest + most) // 2
+        found = next((p for split in (False, True) if (p := _search(counts, capacity, aim * capacity - total, split))), None)
+        if found:
+            best, most = found, sum(times for times, _ in found)
+        else:
+            fewest = aim + 1
+    return best
+
+
+def _greedy_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """A plan that always takes the least wasteful filling."""
     left, plan = dict(counts), []
     while left:
         longest = max(left)

@@ -268,6 +268,24 @@ def test_best_filling_wastes_least():
         assert sum(k * n for k, n in filling.items()) == max(sums) and all(n <= items.count(k) for k, n in filling.items())
 
 
+def test_plans_go_back_on_wasteful_fillings():
+    counts = {9: 1000, 7: 1000, 2: 1000, 8: 2000, 3: 2000}
+    rng = random.Random(8)
+    tables = [(counts, 20, 2000), ({}, 20, 0)]
+    for _ in range(20):  # cut from full sequences, so that no waste is needed
+        table: dict[int, int] = {}
+        for _ in range(3):
+            a, b = sorted(rng.sample(range(1, 30), 2))
+            for x in (a, b - a, 30 - b):
+                table[x] = table.get(x, 0) + 50
+        tables.append((table, 30, 150))
+    for counts, capacity, fewest in tables:
+        plan = packing.plan_sequences(counts, capacity)
+        assert sum(times for times, _ in plan) == fewest
+        assert all(sum(k * n for k, n in filling.items()) <= capacity for _, filling in plan)
+        assert {k: sum(t * f.get(k, 0) for t, f in plan) for k in counts} == counts
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(1)
     a = np.sort(rng.integers(0, 2**63, 300).astype(np.uint64).repeat(rng.integers(1, 6, 300)))
