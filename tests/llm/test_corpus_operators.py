@@ -222,6 +222,16 @@ def test_only_lines_of_the_site_frame_go(spark):
     assert all(got[i]["text"] == t and got[i]["n_dropped"] == 0 for i, t, _ in rows[20:])
 
 
+def test_short_pages_lose_a_long_menu_and_near_copies_stay(spark):
+    menu = "home | courses | teachers | schools | help\nall rights reserved by the owners of this site"
+    rows = [(i, f"{menu}\n" + f"own text of page {i} " * 12) for i in range(20)] + [(100 + i, f"{menu}\nshort {i}") for i in range(8)]
+    story = [f"line {n} of a story that was copied with small edits" for n in range(12)]
+    rows += [(200 + i, "\n".join([*story[:i], f"edit {i}", *story[i + 1 :]])) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id int, text string, source string")
+    got = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_dedup.drop_site_lines(docs).collect()}
+    assert got == {i: (t.removeprefix(menu + "\n"), 2 * (i < 200)) for i, t in rows}
+
+
 def test_packing_keeps_every_token_once(docs, corpus):
     from tokenizers import Tokenizer
 
