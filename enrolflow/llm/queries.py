@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolflow.llm import fingerprints, line_dedup, near_dedup, packing, quality, repeated_bytes, source_mix, top_k, toxicity, url_filters
+from enrolflow.llm import fingerprints, line_dedup, near_dedup, ngram_join, packing, quality, repeated_bytes, source_mix, top_k, toxicity, url_filters
 from enrolflow.llm.common import cut, read_table
 
 #: Host, start of the path, verdict.
@@ -75,3 +75,8 @@ def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is left without 100-byte strings that the corpus has shown before."""
     docs = read_table(spark, data_dir, "documents")
     return repeated_bytes.drop_repeated_bytes(docs).drop("kept")
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by sharing at least 85% of their runs of four words."""
+    return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
