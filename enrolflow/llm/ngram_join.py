@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrolflow.llm.common import cut, shuffle_partitions
@@ -35,9 +35,11 @@ _FREQUENT_FROM = 32
 #: Runs counted together before the repeated ones among them are handed on.
 _COUNTED_RUNS = 4_000_000
 #: A tree of more sets is cut into blocks of half the size, and every two blocks make a tree.
-TREE_SETS = 4096
-#: Partners that are compared with a set in one go; further ones may be elsewhere.
+TREE_SETS = 1024
+#: Partners that are compared with the first set of a tree in one go; further ones may be elsewhere.
 _PARTNERS = 256
+#: Trees that a set is known to be in while pairs are searched for; a pair that shares none of these may come twice.
+_LISTED_TREES = 12
 #: Keys of sets are broadcast up to this number (16 bytes each).
 _BROADCAST_KEYS = 1_000_000
 
@@ -120,42 +122,37 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(sketch, f"doc_id {kind}, text_key binary, node binary, size bigint, early array<bigint>, point binary")
 
 
-def _trees(nodes: DataFrame) -> DataFrame:
-    """(tree, node, first): the sets that share an early run, and one of them to compare with the others.
-
-    ``first`` comes from one of four orders of the sets, so the copies of a text have few different ones.
-    """
-    members = nodes.select(F.explode("early").alias("tree"), "node").repartition(shuffle_partitions(nodes.sparkSession), "tree")
-    several = members.groupBy("tree").agg(F.count("node").alias("n")).where("n > 1")  # shares the shuffle of `members`
-    shared = cut(members.join(several.select("tree"), "tree"))
-    firsts = shared.groupBy("tree").agg(F.min_by("node", F.xxhash64(F.pmod("tree", F.lit(4)), "node")).alias("first"))
-    return shared.join(firsts, "tree")
+def _trees(nodes: DataFrame, percent: int) -> DataFrame:
+    """(tree, node): the sets that share an early run, but for those without a partner of similar size."""
+    members = nodes.select(F.explode("early").alias("tree"), "node", "size").repartition(shuffle_partitions(nodes.sparkSession), "tree")
+    by_size = Window.partitionBy("tree").orderBy("size")
+    near_size = (100 * F.lag("size").over(by_size) >= percent * F.col("size")) | (100 * F.col("size") >= percent * F.lead("size").over(by_size))
+    return members.withColumn("kept", near_size).where("kept").select("tree", "node")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share ``percent`` of their union. Partners of one ``a`` are compared together."""
-    many = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / _PARTNERS).alias("parts"))
-    dealt = pairs.join(many, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), "b")
-    asked = dealt.unionByName(dealt.select("a", "part", F.col("a").alias("b")).distinct())
+    """The pairs (a, b) whose sets share ``percent`` of their union. Pairs of a ``place`` meet in a task, with each set there once."""
+    asked = pairs.select("place", F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = asked.join(sets, "node").select("place", F.col("node").alias("a"), F.lit(None).cast("binary").alias("b"), "runs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, own = None, np.zeros(0, np.uint64)
+        current, here = None, {}
         for batch in batches:
             found = []
-            for a, part, b, packed in zip(*(c.to_pylist() for c in batch.columns[:4]), strict=True):
-                runs = np.frombuffer(packed, np.uint64)
-                if a == b:
-                    current, own = (a, part), runs
+            for place, a, b, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if place != current:
+                    current, here = place, {}
+                if b is None:
+                    here[a] = np.frombuffer(packed, np.uint64)
                     continue
-                assert current == (a, part)
-                common = len(np.intersect1d(own, runs, assume_unique=True))
-                if 100 * common >= percent * (len(own) + len(runs) - common):
+                common = len(np.intersect1d(here[a], here[b], assume_unique=True))
+                if 100 * common >= percent * (len(here[a]) + len(here[b]) - common):
                     found.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], pa.binary()) for i in (0, 1)], ["a", "b"])
 
-    rows = asked.join(sets.withColumnRenamed("node", "b"), "b").withColumn("later", F.col("a") != F.col("b"))
-    grouped = rows.repartition(shuffle_partitions(pairs.sparkSession), "a", "part").sortWithinPartitions("a", "part", "later")
-    return grouped.select("a", "part", "b", "runs").mapInArrow(compare, "a binary, b binary")
+    rows = needed.unionByName(pairs.select("place", "a", "b"), allowMissingColumns=True)
+    grouped = rows.repartition(shuffle_partitions(pairs.sparkSession), "place").sortWithinPartitions("place", F.asc_nulls_first("b"))
+    return grouped.mapInArrow(compare, "a binary, b binary")
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
@@ -174,45 +171,61 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int)
 
 
 def _possible_pairs(trees: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets in one tree, but not yet of one component, that their points do not rule out."""
-    placed = trees.join(roots, "node", "left").select("tree", "node", F.coalesce("root", "node").alias("root"))
+    """(place, a, b): sets in one tree, but not yet of one component, that their points do not rule out."""
+    placed = cut(trees.join(roots, "node", "left").select("tree", "node", F.coalesce("root", "node").alias("root")))
     # Trees of one component have nothing left to find, and trees of the same sets find the same.
     held = placed.groupBy("tree").agg(
         F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
         F.bit_xor(F.xxhash64("node")).alias("mixed"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("mixed_too"),
     ).where("low <> high").groupBy("n", "mixed", "mixed_too").agg(F.min("tree").alias("tree"))
     blocks = F.when(F.col("n") > TREE_SETS, F.ceil(F.col("n") / (TREE_SETS // 2))).otherwise(1).cast("int")
+    open_trees = cut(placed.join(held.select("tree", blocks.alias("blocks")), "tree"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("own")))
-    met = placed.join(held.select("tree", blocks.alias("blocks")), "tree").withColumn("own", own).withColumn("other", F.explode(others))
-    planted = met.select(F.xxhash64("tree", F.least("own", "other"), F.greatest("own", "other")).alias("tree"), "node", "root")
+    met = open_trees.withColumn("own", own).withColumn("other", F.explode(others))
+    planted = met.select(F.xxhash64("tree", F.least("own", "other"), F.greatest("own", "other")).alias("place"), "tree", "node", "root")
+    listed = open_trees.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("tree")), 1, _LISTED_TREES).alias("trees"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            trees = table.column("tree").to_numpy()
-            whole = int(np.searchsorted(trees == trees[-1], True)) if len(trees) else 0  # the last tree may go on
+            places = table.column("place").to_numpy()
+            whole = int(np.searchsorted(places == places[-1], True)) if len(places) else 0  # the last tree may go on
             yield _pairs(table.slice(0, whole), percent)
-            rest = table.slice(whole).combine_chunks().to_batches()[0] if whole < len(trees) else None
+            rest = table.slice(whole).combine_chunks().to_batches()[0] if whole < len(places) else None
         if rest is not None:
             yield _pairs(pa.Table.from_batches([rest]), percent)
 
-    rows = planted.join(nodes.select("node", "size", "point"), "node").repartition(shuffle_partitions(trees.sparkSession), "tree")
-    return rows.sortWithinPartitions("tree").select("tree", "node", "root", "size", "point").mapInArrow(search, "a binary, b binary").distinct()
+    described = nodes.select("node", "size", "point").join(listed, "node")
+    rows = planted.join(described, "node").repartition(shuffle_partitions(trees.sparkSession), "place")
+    return rows.sortWithinPartitions("place").select("place", "tree", "node", "root", "size", "point", "trees").mapInArrow(search, "place bigint, a binary, b binary")
+
+
+def _met_before(trees: np.ndarray, first: np.ndarray, second: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    """Whether the rows ``first`` and ``second`` also share a tree of a lower number than ``tree``."""
+    out = np.zeros(len(first), bool)
+    for at in range(0, len(first), 10_000):
+        here = slice(at, at + 10_000)
+        a, b = trees[first[here]], trees[second[here]]
+        out[here] = ((a[:, :, None] == b[:, None, :]) & (a < tree[here, None])[:, :, None]).any((1, 2))
+    return out
 
 
 def _pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
-    """The pairs that the trees of ``rows`` leave, the smaller name first."""
-    names = np.array(rows.column("node").to_pylist(), object)
+    """The pairs that the trees of ``rows`` leave. Sets that meet in several trees are a pair in the first one."""
+    names, places = np.array(rows.column("node").to_pylist(), object), rows.column("place").to_numpy()
+    first = second = np.zeros(0, np.int64)
     if len(names):
         roots = np.unique(np.array(rows.column("root").to_pylist(), object), return_inverse=True)[1]
         points = unpack_points(rows.column("point").to_pylist(), GROUPS)
-        first, second = similar_points(rows.column("tree").to_numpy(), roots, rows.column("size").to_numpy(), points, percent)
-        found = {(min(a, b), max(a, b)) for a, b in zip(names[first], names[second], strict=True)}
-    else:
-        found = set()
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], pa.binary()) for i in (0, 1)], ["a", "b"])
+        first, second = similar_points(places, roots, rows.column("size").to_numpy(), points, percent)
+        trees = np.full((len(names), _LISTED_TREES), np.iinfo(np.int64).max)
+        for own, listed in zip(trees, rows.column("trees").to_pylist(), strict=True):
+            own[: len(listed)] = listed
+        new = ~_met_before(trees, first, second, rows.column("tree").to_numpy()[first])
+        first, second = first[new], second[new]
+    return pa.RecordBatch.from_arrays([pa.array(places[first]), *(pa.array(names[x], pa.binary()) for x in (first, second))], ["place", "a", "b"])
 
 
 def _may_link(percent: int):
@@ -238,12 +251,16 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     """
     sketches = cut(_sketches(docs, words, percent))
     nodes = cut(sketches.where("size > 0").drop("doc_id").dropDuplicates(["node"]))
-    trees = cut(_trees(nodes))
+    trees = cut(_trees(nodes, percent))
 
-    firsts = trees.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    # The first set of a tree comes from one of four orders, so the copies of a text have few different ones.
+    firsts = trees.groupBy("tree").agg(F.min_by("node", F.xxhash64(F.pmod("tree", F.lit(4)), "node")).alias("a"))
+    firsts = trees.join(firsts, "tree").where("node <> a").select("a", F.col("node").alias("b")).distinct()
     for side in ("a", "b"):
         firsts = firsts.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("point").alias(f"point_{side}")), side)
     near = cut(firsts.mapInArrow(_may_link(percent), "a binary, b binary"))
+    parts = near.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / _PARTNERS).alias("parts"))
+    near = near.join(parts, "a").select(F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("parts"))).alias("place"), "a", "b")
     links = cut(_linked(near, _whole_sets(docs, nodes, near, words), percent))
 
     apart = cut(_possible_pairs(trees, nodes, components(links), percent))
