@@ -8,7 +8,7 @@ pairs without looking at a set. Those left are compared run by run.
 One tree over a whole corpus would lie in one task. Spark therefore grows many small trees. Sets that are
 similar enough must have one of their first few runs in common, whatever the order of runs, and all sets
 with the same early run form a tree. The most frequent runs come last in that order, so a phrase found
-everywhere doesn't fill a tree. First one set of each tree is compared with the others, which already joins
+everywhere doesn't fill a tree. First one set of each tree is compared with the others, twice, which joins
 large groups of copies. Only sets that are still apart are then searched for in the trees.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -170,9 +171,8 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int)
     return cut(texts.select("node", "text").mapInArrow(pack, "node binary, runs binary").dropDuplicates(["node"]))
 
 
-def _possible_pairs(trees: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """(place, a, b): sets in one tree, but not yet of one component, that their points do not rule out."""
-    placed = cut(trees.join(roots, "node", "left").select("tree", "node", F.coalesce("root", "node").alias("root")))
+def _possible_pairs(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(place, a, b): all sets in one tree, but not yet of one component, that their points do not rule out."""
     # Trees of one component have nothing left to find, and trees of the same sets find the same.
     held = placed.groupBy("tree").agg(
         F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
@@ -198,7 +198,7 @@ def _possible_pairs(trees: DataFrame, nodes: DataFrame, roots: DataFrame, percen
             yield _pairs(pa.Table.from_batches([rest]), percent)
 
     described = nodes.select("node", "size", "point").join(listed, "node")
-    rows = planted.join(described, "node").repartition(shuffle_partitions(trees.sparkSession), "place")
+    rows = planted.join(described, "node").repartition(shuffle_partitions(nodes.sparkSession), "place")
     return rows.sortWithinPartitions("place").select("place", "tree", "node", "root", "size", "point", "trees").mapInArrow(search, "place bigint, a binary, b binary")
 
 
@@ -228,8 +228,12 @@ def _pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(places[first]), *(pa.array(names[x], pa.binary()) for x in (first, second))], ["place", "a", "b"])
 
 
-def _may_link(percent: int):
-    """Whether two points leave room for a link, as a filter on rows (a, b, size_a, point_a, size_b, point_b)."""
+def _first_pairs(trees: DataFrame, nodes: DataFrame, orders: int, percent: int) -> DataFrame:
+    """(place, a, b): the first set ``a`` of each tree with every ``b`` of another component that its point leaves.
+
+    ``trees`` holds (tree, node, root). Trees pick their first set by one of ``orders`` orders, so that the
+    copies of a text have few different ones.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,7 +242,13 @@ def _may_link(percent: int):
             sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * common >= percent * sizes))
 
-    return keep
+    first = F.min_by(F.struct("node", "root"), F.xxhash64(F.pmod("tree", F.lit(orders)), "node", F.lit(orders))).alias("first")
+    pairs = trees.join(trees.groupBy("tree").agg(first), "tree").where("root <> first.root").select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("point").alias(f"point_{side}")), side)
+    near = cut(pairs.mapInArrow(keep, "a binary, b binary"))
+    parts = near.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / _PARTNERS).alias("parts"))
+    return near.join(parts, "a").select(F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("parts"))).alias("place"), "a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -253,19 +263,16 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     nodes = cut(sketches.where("size > 0").drop("doc_id").dropDuplicates(["node"]))
     trees = cut(_trees(nodes, percent))
 
-    # The first set of a tree comes from one of four orders, so the copies of a text have few different ones.
-    firsts = trees.groupBy("tree").agg(F.min_by("node", F.xxhash64(F.pmod("tree", F.lit(4)), "node")).alias("a"))
-    firsts = trees.join(firsts, "tree").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    for side in ("a", "b"):
-        firsts = firsts.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("point").alias(f"point_{side}")), side)
-    near = cut(firsts.mapInArrow(_may_link(percent), "a binary, b binary"))
-    parts = near.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / _PARTNERS).alias("parts"))
-    near = near.join(parts, "a").select(F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("parts"))).alias("place"), "a", "b")
-    links = cut(_linked(near, _whole_sets(docs, nodes, near, words), percent))
-
-    apart = cut(_possible_pairs(trees, nodes, components(links), percent))
-    more = _linked(apart, _whole_sets(docs, nodes, apart, words), percent)
-    roots = components(links.unionByName(more))
+    links = roots = None
+    for find in (partial(_first_pairs, orders=4), partial(_first_pairs, orders=16), _possible_pairs):
+        if roots is None:
+            placed = trees.withColumn("root", F.col("node"))
+        else:
+            placed = cut(trees.join(roots, "node", "left").select("tree", "node", F.coalesce("root", "node").alias("root")))
+        pairs = cut(find(placed, nodes, percent=percent))
+        found = cut(_linked(pairs, _whole_sets(docs, nodes, pairs, words), percent))
+        links = found if links is None else links.unionByName(found)
+        roots = components(links)
 
     # Texts without runs are alone: each is named by its own row.
     member = sketches.where("size > 0").select("doc_id", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
