@@ -18,6 +18,9 @@ MIN_BIRTH_YEAR = 1900
 MAX_BIRTH_YEAR = 2025
 
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -30,12 +33,13 @@ def json_string_list(c: str | Column) -> Column:
 def strict_json(c: str | Column, schema: str) -> Column:
     """Parse one JSON value; NULL when the text is not valid JSON from its first to its last character.
 
-    Spark's parser stops after the first complete value.  Inside an envelope that goes on behind the
-    text, anything left over breaks the envelope.
+    Spark's parser stops after the first complete value. In an array that goes on behind the text, anything
+    left over either breaks the array or becomes a second element. In an object it may not be a key.
     """
+    listed = F.from_json(F.concat(F.lit("["), col_(c), F.lit("]")), "array<string>", _STRICT)
     whole = F.concat(F.lit('{"value":'), col_(c), F.lit(',"end":1}'))
-    parsed = F.from_json(whole, f"struct<value: {schema}, end: int>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(parsed["end"] == 1, parsed["value"])
+    parsed = F.from_json(whole, f"struct<value: {schema}, end: int>", _STRICT)
+    return F.when((parsed["end"] == 1) & (F.size(listed) == 1), parsed["value"])
 
 
 def clean_labels(arr: Column) -> Column:

@@ -19,11 +19,11 @@ from enrolflow.plans.common import BATCH_TABLES, Dataset
 from enrolflow.plans.samples import EXAMPLE_SEED
 from enrolflow.session import path_exists
 from enrolflow.sources.tables import table_path
-from enrolflow.streaming.events import encode_events, parse_events, read_lines, with_tokens
-from enrolflow.streaming.history import history_seeds, running_history as history_stream
+from enrolflow.streaming.events import encode_events, file_edition, parse_events, read_lines, with_tokens
+from enrolflow.streaming.history import history_seeds, newest_rows, running_history as history_stream
 
 # Bumped whenever a stream job's plan changes, so old checkpoints are not reused.
-STREAM_VERSION = "v2"
+STREAM_VERSION = "v3"
 ONLINE_LENGTH = 15
 ONLINE_TOP = 5
 # Files of lines in a micro-batch unless a job says otherwise, so that a long backlog is worked off in parts.
@@ -36,7 +36,13 @@ def _stream_path(ds: Dataset, name: str, *parts: str) -> str:
 
 def _seeded(ds: Dataset, name: str, *more: str) -> str:
     """Name of a stream whose state starts from batch tables: when those change, a new stream starts."""
-    return f"{name}-{ds.content_tag(*BATCH_TABLES, *more)}"
+    return f"{name}-{ds.content_tag(*BATCH_TABLES, *more)}/{_edition(ds)}"
+
+
+def _edition(ds: Dataset) -> str:
+    """Name of the present edition of the line files. When a file that was there before has changed, a new
+    edition begins and its streams read everything anew; files that are merely added belong to the old one."""
+    return f"edition={file_edition(ds.spark, table_path(ds.data_dir, 'interact_lines'), ds.store_path('streams', 'files'))}"
 
 
 def run_available(stream: DataFrame, ds: Dataset, name: str) -> DataFrame:
@@ -60,7 +66,7 @@ def _lines(ds: Dataset, max_files_per_trigger: int | None = MAX_FILES) -> DataFr
 def read_interaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable view events ``(line_id, user_id, course_id)``: envelope unwrapped, bad lines dropped."""
     ds = Dataset(spark, data_dir)
-    return run_available(parse_events(_lines(ds)), ds, "events")
+    return run_available(parse_events(_lines(ds)), ds, f"events/{_edition(ds)}")
 
 
 def encode_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def histories(ds: Dataset, keep_repeats: bool = True, max_files_per_trigger: int
 def running_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known event, the learner's history so far: batch sequence, then every event's token."""
     ds = Dataset(spark, data_dir)
-    table = run_available(histories(ds), ds, _seeded(ds, "running_history"))
+    table = newest_rows(run_available(histories(ds), ds, _seeded(ds, "running_history")))
     return table.select("line_id", "user_index", "history")
 
 
@@ -90,7 +96,7 @@ def online_examples(spark: SparkSession, data_dir: str, length: int = ONLINE_LEN
                     seed: int = EXAMPLE_SEED) -> DataFrame:
     """One next-course example per event once the history has two courses."""
     ds = Dataset(spark, data_dir)
-    hist = run_available(histories(ds), ds, _seeded(ds, "online_examples"))
+    hist = newest_rows(run_available(histories(ds), ds, _seeded(ds, "online_examples")))
     ex = sequences.next_item_examples(
         hist, ds.n_courses, length=length, seed=seed, user="line_id", col="history", carry=("user_index",)
     )
@@ -123,20 +129,21 @@ def recommend_lines(ds: Dataset, lines: DataFrame, name: str, n: int = ONLINE_TO
     """Recommend after each known event of the stream ``lines``; the table of all runs under ``name`` so far.
 
     A run goes on from the offsets and histories that the one before it stored. A micro-batch that was
-    written but not committed before a stop is written again, with equal rows, which count once here.
+    written but not committed before a stop is written again, with equal rows, which count once here. So
+    does an event whose list was made again because an earlier event came late; its newest list counts.
     """
     weights = ds.raw("fm_weights")
     m = fm.item_matrix(ds.course_dictionary, weights)
 
     def rows(batch: DataFrame) -> DataFrame:
-        return recommend_for_events(batch.select("line_id", "user_id", "history"), m, weights, n)
+        return recommend_for_events(batch.select("line_id", "user_id", "history", "version"), m, weights, n, keys=("line_id", "user_id", "version"))
 
     query, path = _start_batches(histories(ds, keep_repeats=False, lines=lines), ds, name, rows)
     query.awaitTermination()
     m.release()
     if not path_exists(ds.spark, path):
         return ds.spark.createDataFrame([], f"line_id bigint, user_id string, top{n}_courses array<string>")
-    return ds.spark.read.parquet(path).dropDuplicates(["line_id"])
+    return newest_rows(ds.spark.read.parquet(path))
 
 
 def _start_batches(stream: DataFrame, ds: Dataset, name: str, rows: Callable[[DataFrame], DataFrame]):
@@ -175,9 +182,9 @@ def stream_batch_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_lists_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """Each learner's newest list from the per-batch log: the row with the greatest line id."""
+    """Each learner's newest list from the per-batch log: the one made after most events."""
     log = spark.read.parquet(log_path)
-    best = F.max_by(F.struct("top5_courses", "n_events"), "line_id")
+    best = F.max_by(F.struct("top5_courses", "n_events"), "n_events")
     return log.groupBy("user_id").agg(best.alias("_b")).select(
         "user_id", F.col("_b.top5_courses").alias("top5_courses"), F.col("_b.n_events").alias("n_events")
     )

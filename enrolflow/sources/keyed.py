@@ -1,25 +1,30 @@
-"""Keyed, idempotent table loads (upserts).
-
-A keyed table holds one row per key.  Loading rows into it unions them with
-the current version, keeps one winner per key and writes the result as a new
-version folder; readers always take the newest complete version.  Because the
-winner is a deterministic function of the rows (by default the greatest row
-as a struct of the non-key columns), loading the same input again, or loading
-a table on top of its own result, yields the same table.
+"""Keyed tables: one row per key, where the newest load that has a key decides its row.
+
+A table lies in hash buckets. A load rewrites only the buckets that its keys fall into, and then writes a
+manifest that names the folder of every bucket. Readers take the newest complete manifest, so a stopped load
+leaves the table as it was. Within one load, a deterministic rule picks the row of a repeated key; loading the
+same rows again therefore changes nothing. Folders that no newer manifest names stay until somebody removes
+them (see :func:`superseded`), as a reader may still be using them.
+
+One load at a time may change a table.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolflow.session import path_exists
-
 Winner = Callable[[list[str]], Column]
 
+#: The column of the stored files that holds the number of the load a row comes from.
+LOAD = "__load"
+BUCKET = "__bucket"
+#: Rows in a bucket at a table's first load, about.
+BUCKET_ROWS = 500_000
 
 def greatest_row(cols: list[str]) -> Column:
     """Pick the greatest row of a key (struct order, NULL fields sort first)."""
@@ -48,31 +53,62 @@ def dedupe_on_key(rows: DataFrame, key: Sequence[str], winner: Winner = greatest
     return out.select(*rows.columns)
 
 
-def _versions(spark: SparkSession, target: str) -> list[str]:
-    """Complete version folders of a keyed table, oldest first."""
-    if not path_exists(spark, target):
-        return []
+@dataclass(frozen=True)
+class Manifest:
+    """The state of a keyed table after load ``number``: the folder of each bucket that has rows."""
+
+    number: int
+    buckets: int
+    folders: dict[int, str]
+
+
+def _folders(spark: SparkSession, target: str, prefix: str) -> list[str]:
+    """Names of the complete folders of ``target`` that begin with ``prefix``, oldest first."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(target)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            names.append(name)
-    return [f"{target.rstrip('/')}/{n}" for n in sorted(names)]
+    if not fs.exists(root):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target}/{n}/_SUCCESS")))
+
+
+def read_manifest(spark: SparkSession, target: str) -> Manifest | None:
+    target = target.rstrip("/")
+    names = _folders(spark, target, "manifest=")
+    if not names:
+        return None
+    rows = spark.read.parquet(f"{target}/{names[-1]}").collect()  # one row a bucket
+    return Manifest(int(names[-1].split("=")[1].split("-")[0]), rows[0]["buckets"], {r["bucket"]: r["folder"] for r in rows if r["folder"]})
+
+
+def superseded(spark: SparkSession, target: str) -> list[str]:
+    """Folders of buckets that the newest manifest no longer names, for whoever tidies the storage."""
+    target, manifest = target.rstrip("/"), read_manifest(spark, target)
+    used = set(manifest.folders.values()) if manifest else set()
+    loads = _folders(spark, target, "load=")
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in loads:
+        path = jvm.org.apache.hadoop.fs.Path(f"{target}/{name}")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [f"{name}/{s.getPath().getName()}" for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(set(found) - used)
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    versions = _versions(spark, target)
-    return versions[-1] if versions else None
+def _read(spark: SparkSession, target: str, folders: list[str], schema) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{target}/{f}" for f in folders])
 
 
-def read_keyed(spark: SparkSession, target: str) -> DataFrame | None:
-    latest = current_version(spark, target)
-    return spark.read.parquet(latest) if latest else None
+def read_keyed(spark: SparkSession, target: str, with_load: bool = False) -> DataFrame | None:
+    """All rows of a keyed table, or None if nothing was ever loaded. ``with_load`` adds the load of each row."""
+    target, manifest = target.rstrip("/"), read_manifest(spark, target)
+    if manifest is None or not manifest.folders:
+        return None
+    table = spark.read.parquet(*[f"{target}/{f}" for f in manifest.folders.values()])
+    return table if with_load else table.drop(LOAD)
 
 
 def upsert(
@@ -81,18 +117,32 @@ def upsert(
     rows: DataFrame,
     key: Sequence[str],
     winner: Winner = greatest_row,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """Load ``rows`` into the keyed table at ``target`` and return the new version.
+    """Load ``rows`` into the keyed table at ``target`` and return the table's rows of the loaded keys.
 
-    The new version is written next to the old ones (never over the folder
-    being read), so a stopped load leaves the previous version intact.
+    A loaded key's whole row comes from this load, also where its values are smaller or NULL; all other
+    keys stay as they are.
     """
-    existing = read_keyed(spark, target)
-    merged = rows if existing is None else existing.unionByName(rows.select(*existing.columns))
-    table = dedupe_on_key(merged, key, winner)
-    versions = _versions(spark, target)
-    number = 0 if not versions else int(versions[-1].rsplit("=", 1)[1].split("-")[0]) + 1
-    # Two loads at once take the same number, but never the same folder.
-    out = f"{target.rstrip('/')}/version={number:06d}-{uuid.uuid4().hex[:12]}"
-    table.write.parquet(out)
-    return spark.read.parquet(out)
+    target, before = target.rstrip("/"), read_manifest(spark, target)
+    number = before.number + 1 if before else 0
+    buckets = before.buckets if before else max(1, -(-rows.count() // bucket_rows))
+    new = dedupe_on_key(rows, key, winner).withColumn(LOAD, F.lit(number))
+    schema = new.schema
+    folder = f"load={number:06d}-{uuid.uuid4().hex[:12]}"
+    old = dict(before.folders) if before else {}
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    touched = [r[0] for r in new.select(bucket).distinct().collect()] if old else []  # at most one row a bucket
+    kept = _read(spark, target, [old[b] for b in touched if b in old], schema)
+    merged = new.unionByName(kept.join(new.select(*key), list(key), "left_anti")) if old else new
+    written = merged.withColumn(BUCKET, bucket)
+    if buckets > 1:
+        written = written.repartition(min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions"))), BUCKET)
+    written.write.partitionBy(BUCKET).parquet(f"{target}/{folder}")
+
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/{folder}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fresh = {int(s.getPath().getName().split("=")[1]): f"{folder}/{s.getPath().getName()}" for s in fs.listStatus(path) if s.isDirectory()}
+    state = [(b, f, buckets) for b, f in (old | fresh).items()] or [(0, None, buckets)]
+    spark.createDataFrame(state, "bucket int, folder string, buckets int").coalesce(1).write.parquet(f"{target}/manifest={number:06d}-{uuid.uuid4().hex[:12]}")
+    return _read(spark, target, list(fresh.values()), schema).where(F.col(LOAD) == number).drop(LOAD)

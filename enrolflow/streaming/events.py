@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrolflow.functions.text import strict_json
+from enrolflow.session import path_exists
 from enrolflow.sources import schemas
 
 # Envelope of a forwarded view; key order and extra fields are ignored.
@@ -45,6 +46,32 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def file_edition(spark: SparkSession, path: str, record: str) -> int:
+    """The number of times that files of ``path`` were replaced since they were first recorded.
+
+    The file source takes a file name for read once it has seen it. So the size and time of each file are
+    kept at ``record``, and when one of them differs, the next edition begins.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, now = fs.listFiles(root, True) if fs.exists(root) else None, {}
+    while files is not None and files.hasNext():
+        st = files.next()
+        if not st.getPath().getName().startswith(("_", ".")):
+            now[st.getPath().toString()] = f"{st.getLen()}:{st.getModificationTime()}"
+    schema = "edition int, file string, stamp string"
+    seen = spark.read.schema(schema).parquet(record).collect() if path_exists(spark, record) else []  # a row a file
+    edition = max((r["edition"] for r in seen), default=0)
+    known = {r["file"]: r["stamp"] for r in seen if r["edition"] == edition}
+    if any(known.get(f, stamp) != stamp for f, stamp in now.items()):
+        edition, known = edition + 1, {}
+    new = [(edition, f, stamp) for f, stamp in now.items() if f not in known]
+    if new:
+        spark.createDataFrame(new, schema).coalesce(1).write.mode("append").parquet(record)
+    return edition
+
+
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
                options: dict[str, str] | None = None) -> DataFrame:
     """Stream the raw lines (``line_id``, ``received_at``, ``line``) with an explicit schema.

@@ -7,15 +7,17 @@ dictionary starts with their batch sequence as tokens.  An event whose user
 has no state is an unknown learner and changes nothing; so does an event
 whose course has no token.
 
-Within a micro-batch a learner's events are applied in ``line_id`` order;
-across micro-batches in arrival order, so the result does not depend on where
-the batch boundaries fall.
+A learner's events count in ``line_id`` order, in whatever files and micro-batches
+they arrive.  The state keeps them in that order.  When an event arrives after
+later ones, the rows from it on are emitted again with a higher ``version``, and
+readers take the newest row of each line (:func:`newest_rows`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ STATE_STORE_CONF = {
 # Tokens of a learner's histories held at once; beyond that they are handed on.
 MAX_CELLS = 1_000_000
 
-STATE_SCHEMA = "user_index bigint, history array<bigint>, n bigint"
-OUTPUT_SCHEMA = "line_id bigint, user_id string, user_index bigint, history array<bigint>, n_events bigint"
+STATE_SCHEMA = "user_index bigint, seed array<bigint>, line_ids array<bigint>, tokens array<bigint>"
+OUTPUT_SCHEMA = "line_id bigint, user_id string, user_index bigint, history array<bigint>, n_events bigint, version bigint"
 
 
 def history_seeds(user_dictionary: DataFrame, sequences: DataFrame) -> DataFrame:
@@ -44,11 +46,10 @@ def history_seeds(user_dictionary: DataFrame, sequences: DataFrame) -> DataFrame
 
 
 class HistoryProcessor(StatefulProcessor):
-    """Appends each known event's token to its learner's history and emits the history.
+    """Puts each known event in its place and emits the histories from there on.
 
-    With ``keep_repeats=False`` the state is the sorted set of courses seen
-    (bounded by the catalog size however active the learner is) plus the
-    event count; that is all the live recommender needs.
+    With ``keep_repeats=False`` a history is the sorted set of courses seen, which is all that the live
+    recommender needs.  ``version`` is the number of the learner's events known so far.
     """
 
     def __init__(self, keep_repeats: bool = True):
@@ -59,48 +60,58 @@ class HistoryProcessor(StatefulProcessor):
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         row = initialState.iloc[0]
-        seed = [int(t) for t in row["seed"]]
-        self.state.update((int(row["user_index"]), seed if self.keep_repeats else sorted(set(seed)), 0))
+        self.state.update((int(row["user_index"]), [int(t) for t in row["seed"]], [], []))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         current = self.state.get()  # None for a learner without state (unknown)
         events = pd.concat([part[["line_id", "token"]] for part in rows], ignore_index=True)
         if current is None:
             return
-        events = events[events["token"].notna()].sort_values("line_id", kind="stable")
+        events = events[events["token"].notna()]
         if events.empty:
             return
-        user_index, history, n = current
-        history = list(history)
-        seen = None if self.keep_repeats else set(history)
-        n = int(n)
-        line_ids, histories, counts, cells = [], [], [], 0
+        user_index, seed, line_ids, tokens = current
+        new_ids = events["line_id"].to_numpy(np.int64)
+        line_ids = np.concatenate([np.array(line_ids, np.int64), new_ids])
+        order = np.argsort(line_ids, kind="stable")
+        line_ids = line_ids[order].tolist()
+        tokens = np.concatenate([np.array(tokens, np.int64), events["token"].to_numpy(np.int64)])[order].tolist()
+        self.state.update((int(user_index), [int(t) for t in seed], line_ids, tokens))
+        first = line_ids.index(int(new_ids.min()))
+        so_far = [int(t) for t in seed] + tokens[:first]
+        seen = None if self.keep_repeats else set(so_far)
+        ids, histories, counts, cells = [], [], [], 0
 
         def out() -> pd.DataFrame:
-            return pd.DataFrame({"line_id": line_ids, "user_id": key[0], "user_index": int(user_index), "history": histories, "n_events": counts})
+            return pd.DataFrame({"line_id": ids, "user_id": key[0], "user_index": int(user_index), "history": histories, "n_events": counts, "version": len(line_ids)})
 
-        for line_id, token in zip(events["line_id"].tolist(), events["token"].tolist()):
+        for at in range(first, len(line_ids)):
             if seen is None:
-                history.append(int(token))
-            elif int(token) not in seen:
-                seen.add(int(token))
-                history = sorted(seen)
-            n += 1
-            line_ids.append(int(line_id))
-            histories.append(list(history))
-            counts.append(n)
-            cells += len(history)
+                so_far.append(tokens[at])
+            elif tokens[at] not in seen or at == first:
+                seen.add(tokens[at])
+                so_far = sorted(seen)
+            ids.append(line_ids[at])
+            histories.append(list(so_far))
+            counts.append(at + 1)
+            cells += len(so_far)
             if cells > MAX_CELLS:
                 yield out()
-                line_ids, histories, counts, cells = [], [], [], 0
-        self.state.update((int(user_index), history, n))
-        if line_ids:
+                ids, histories, counts, cells = [], [], [], 0
+        if ids:
             yield out()
 
     def close(self) -> None:
         pass
 
 
+def newest_rows(table: DataFrame) -> DataFrame:
+    """The row of the highest ``version`` for each ``line_id``, without the version. Replayed equal rows count once."""
+    others = [c for c in table.columns if c not in ("line_id", "version")]
+    newest = table.groupBy("line_id").agg(F.max_by(F.struct(*others), "version").alias("row"))
+    return newest.select("line_id", "row.*").select(*[c for c in table.columns if c != "version"])
+
+
 def ensure_state_store(spark) -> None:
     """Select the state store the stateful operator needs (a session setting)."""
     for key, value in STATE_STORE_CONF.items():
@@ -108,11 +119,11 @@ def ensure_state_store(spark) -> None:
 
 
 def running_history(events: DataFrame, seeds: DataFrame, keep_repeats: bool = True) -> DataFrame:
-    """One row per known event: ``(line_id, user_id, user_index, history, n_events)``.
+    """Rows per known event: ``(line_id, user_id, user_index, history, n_events, version)``.
 
     ``events`` carries ``line_id``, ``user_id`` and ``token`` (NULL when the
     course is unknown); ``seeds`` is :func:`history_seeds`.  ``n_events``
-    counts the learner's known events so far.  With ``keep_repeats=False``
+    counts the learner's known events up to this one.  With ``keep_repeats=False``
     ``history`` is the sorted set of tokens seen instead of the full list.
     """
     ensure_state_store(events.sparkSession)
