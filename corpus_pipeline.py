@@ -7,40 +7,56 @@ documents with the same columns; the last returns the packed pieces. A stage can
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolflow.llm import line_dedup, near_dedup, packing, source_mix, toxicity
-from enrolflow.llm.common import read_table
+from enrolflow.llm.common import cut, read_table
 from enrolflow.session import fresh_path
 
 
+#: Columns that stages read. All others pass through under names that no operator uses.
+READ = ("doc_id", "text", "source")
+
+
+def _shielded(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage(docs)`` with the columns of ``docs``, whatever columns the stage adds or replaces on its way."""
+    shields = {c: f"__passed_{i}" for i, c in enumerate(docs.columns) if c not in READ}
+    kept = stage(docs.withColumnsRenamed(shields))
+    return kept.select([F.col(shields.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject. Null and empty texts are never rejected."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return _shielded(docs, lambda d: toxicity.score_toxicity(d, model).where("predicted = 0"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats."""
-    return line_dedup.drop_site_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Documents without the lines that their source repeats, ``n_chars`` counted anew. Null texts stay null."""
+    cleaned = _shielded(docs, line_dedup.drop_site_lines)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
-    return near_dedup.drop_near_duplicates(docs).select(docs.columns)
+    """One document of each class of near duplicates. All texts without words are one class, null ones included."""
+    return _shielded(docs, near_dedup.drop_near_duplicates)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the source mix takes them."""
-    sized = docs.withColumns({"size": source_mix.word_count(F.col("text")), "row_hash": F.xxhash64("doc_id", "text")})
-    mixed = source_mix.mix_sources(sized)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Documents as often as the source mix takes them. Documents without words are taken once."""
+
+    def taken(plain: DataFrame) -> DataFrame:
+        sized = cut(plain.withColumns({"size": source_mix.word_count(F.col("text")), "row_hash": F.xxhash64("doc_id", "text")}))
+        return source_mix.mix_sources(sized).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+
+    return _shielded(docs, taken)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 1024 tokens."""
+    """The pieces of all documents in sequences of 1024 tokens. A null or empty text is one end token."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
