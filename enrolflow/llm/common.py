@@ -29,14 +29,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def positions_in_groups(df: DataFrame, group_by: Sequence[str], row_hash: Column, out: str) -> DataFrame:
     """Number the rows of each group 0, 1, ... without gathering a group in one task.
 
-    A group's rows are dealt by ``row_hash`` into as many slices as there are shuffle partitions.
-    Each slice is numbered on its own and shifted by the sizes of the slices before it. ``df`` is
-    read twice, so it should be cheap to read (see :func:`cut`) and ``row_hash`` repeatable; rows
-    that agree in ``row_hash`` are numbered in any order.
+    A group's rows are dealt by ranges of ``row_hash`` into as many slices as there are shuffle
+    partitions. Each slice is numbered on its own and shifted by the sizes of the slices before it, so
+    rows are numbered in the order of their hash, however many slices there are. ``df`` is read twice,
+    so it should be cheap to read (see :func:`cut`) and ``row_hash`` repeatable; rows that agree in
+    ``row_hash`` are numbered in any order.
     """
     keys = list(group_by)
     slices = shuffle_partitions(df.sparkSession)
-    dealt = df.withColumn("__hash", row_hash).withColumn("__slice", F.pmod("__hash", F.lit(slices)))
+    share = F.shiftright("__hash", 32) + 2**31  # 0 to 2**32 - 1, in the order of the hash
+    dealt = df.withColumn("__hash", row_hash).withColumn("__slice", F.floor(share * slices / 2**32))
     before = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         dealt.groupBy(*keys, "__slice").agg(F.count(F.lit(1)).alias("__n"))

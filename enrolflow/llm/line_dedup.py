@@ -19,25 +19,35 @@ def _frequent_lines(found: DataFrame, totals: DataFrame, ratio: float, min_pages
     return frequent.groupBy(counts["site"].alias("site")).agg(F.collect_list("line").alias("boilerplate"))
 
 
+#: A line on more than this share of a site's pages belongs to the site's frame, whatever else is on them.
+EVERYWHERE = 0.5
+
+
 def boilerplate_lines(docs: DataFrame, site: str, text: str, ratio: float, min_pages: int, max_share: float) -> DataFrame:
     """Per site, the keys of lines on more than ``ratio`` of its pages and on at least ``min_pages``.
 
-    Copies count once, as they say nothing about the site's frame: pages of equal text, and pages that
-    consist of frequent lines by more than ``max_share`` and have the longest of these in common. A site's
-    list holds at most (mean lines a page) / ``ratio`` keys, however large the site.
+    Copies count once, as they say nothing about the site's frame. These are pages of equal text, and near
+    copies, known by lines that only they share: without the lines found on most pages, they consist of
+    frequent lines by more than ``max_share`` and have the longest of these in common. A site's list holds
+    at most (mean lines a page) / ``ratio`` keys, however large the site.
     """
     lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
     sized = F.array_distinct(F.transform(lines, lambda x: F.struct(F.length(F.trim(x)).alias("size"), _line_key(x).alias("key"))))
     pages = cut(docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), sized.alias("lines")).dropDuplicates(["site", "page"]))
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    rules = _frequent_lines(pages.select("site", F.explode("lines.key").alias("line")), totals, ratio, min_pages).withColumnRenamed("site", "__site")
+    lines_on = pages.select("site", F.explode("lines.key").alias("line"))
+    rules = _frequent_lines(lines_on, totals, ratio, min_pages).withColumnRenamed("site", "__site")
+    frame = _frequent_lines(lines_on, totals, EVERYWHERE, min_pages).select(F.col("site").alias("__framed"), F.col("boilerplate").alias("frame"))
 
     def size(of: str) -> Column:
         return F.aggregate(of, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])
 
     common = pages.join(rules, F.col("site").eqNullSafe(F.col("__site"))).withColumn("common", F.filter("lines", lambda x: F.array_contains("boilerplate", x["key"])))
-    is_copy = size("common") > max_share * size("lines")
-    grouped = cut(common.select("site", is_copy.alias("copy"), F.when(is_copy, F.array_max("common")["key"]).otherwise(F.col("page")).alias("page"), F.col("common.key").alias("lines")))
+    framed = common.join(frame, F.col("site").eqNullSafe(F.col("__framed")), "left")
+    for lines in ("lines", "common"):
+        framed = framed.withColumn(f"own_{lines}", F.filter(lines, lambda x: ~F.coalesce(F.array_contains("frame", x["key"]), F.lit(False))))
+    is_copy = size("own_common") > max_share * size("own_lines")
+    grouped = cut(framed.select("site", is_copy.alias("copy"), F.when(is_copy, F.array_max("own_common")["key"]).otherwise(F.col("page")).alias("page"), F.col("common.key").alias("lines")))
     totals = grouped.select("site", "copy", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     return _frequent_lines(grouped.select("site", "copy", "page", F.explode("lines").alias("line")).distinct(), totals, ratio, min_pages)
 

@@ -3,7 +3,7 @@
 Packing depends on lengths alone, and there are at most ``capacity`` different ones. So the packing is
 solved once over the number of pieces of each length, by bin completion: take the longest piece left,
 branch over the undominated fillings of the room beside it, and go back where the waste exceeds what a
-better plan may have. A greedy plan is the first incumbent. Packing is NP-hard, so the search for better ones
+better plan may have. The first incumbent is the better of a greedy and a best-fit plan. Packing is NP-hard, so the search for better ones
 ends after a number of steps; it is not needed where the greedy plan fills all sequences but the last. The
 list of fillings is short whatever the corpus size; each piece then finds its sequence from its place among
 the pieces of its length.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from enrolflow.llm.common import cut, positions_in_groups
 
-_PIECES = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 #: Fillings tried in each search for a plan with fewer sequences.
 _STEPS = 1000
 _PLACED = _PIECES + ", sequence_id bigint, offset bigint"
@@ -59,7 +59,7 @@ def tokenized_pieces(docs: DataFrame, rank_file: str, capacity: int, end_id: int
                     start = max(0, stop - capacity)
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col(text).alias("text")).mapInArrow(cut_up, _PIECES)
@@ -180,7 +180,7 @@ def _search(counts: dict[int, int], capacity: int, spare: int, split: bool) -> l
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
     """(number of sequences, pieces of each length in one of them), until all pieces are used."""
-    best = _greedy_plan(counts, capacity)
+    best = min((_greedy_plan(counts, capacity), _best_fit_plan(counts, capacity)), key=lambda plan: sum(times for times, _ in plan))
     total = sum(k * n for k, n in counts.items())
     fewest, most = -(-total // capacity), sum(times for times, _ in best)
     while fewest < most:  # halve the gap between what may be possible and the incumbent
@@ -208,6 +208,32 @@ def _greedy_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[
     return plan
 
 
+def _best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """The plan of best-fit decreasing: each piece, longest first, goes where it leaves the least room.
+
+    Sequences of equal filling are handled together, as a piece fits all of them alike.
+    """
+    plan: dict[tuple[tuple[int, int], ...], int] = {}
+    rooms: dict[int, list[tuple[tuple[int, int], ...]]] = {}
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            room = min((r for r, fillings in rooms.items() if r >= length and fillings), default=None)
+            filling = () if room is None else rooms[room].pop()
+            room = capacity if room is None else room
+            there = plan.pop(filling, left)  # new sequences are opened as needed
+            each = min(room // length, left)
+            times = min(there, left // each)
+            if filling and there > times:
+                plan[filling] = there - times
+                rooms[room].append(filling)
+            longer = (*filling, (length, each))
+            plan[longer] = plan.get(longer, 0) + times
+            rooms.setdefault(room - each * length, []).append(longer)
+            left -= times * each
+    return [(times, dict(filling)) for filling, times in plan.items()]
+
+
 def _slots(plan: list[tuple[int, dict[int, int]]]) -> dict[int, np.ndarray]:
     """Per length, rows of (first place, pieces in a sequence, first sequence, offset), by first place."""
     used: dict[int, int] = {}

@@ -10,7 +10,10 @@ LEAF = 32
 
 def _padded(x: np.ndarray) -> np.ndarray:
     """``x`` with a row and a column of zeros where its sides are odd."""
-    return np.pad(x, [(0, n % 2) for n in x.shape]) if any(n % 2 for n in x.shape) else x
+    rows, columns = x.shape
+    out = np.zeros((rows + rows % 2, columns + columns % 2), x.dtype)
+    out[:rows, :columns] = x
+    return out
 
 
 def multiply(a: np.ndarray, b: np.ndarray) -> np.ndarray:

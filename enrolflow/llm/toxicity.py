@@ -38,8 +38,12 @@ STANDS_FOR = {
 _SIGNS = re.escape("".join(STANDS_FOR))
 _BREAKS = " .*_-"
 #: Single letters with a break after each; a word with a sign between its letters; a letter three times on end.
-_SPACED = re.compile(rf"(?<![^\W_])(?:[^\W_][{re.escape(_BREAKS)}]){{3,}}[^\W_](?![^\W_])")
-_SIGNED = re.compile(rf"(?=[^\W\d_]*[{_SIGNS}])[^\W_{_SIGNS}]?[\w{_SIGNS}*.-]*[^\W_]")
+_SPACED = re.compile(rf"(?<![^\W_])(?:(?:[^\W_]|[{_SIGNS}])[{re.escape(_BREAKS)}]{{1,3}}){{3,}}(?:[^\W_]|[{_SIGNS}])(?![^\W_])")
+_SIGNED = re.compile(rf"(?=[^\W\d_]*[{_SIGNS}])[^\W_{_SIGNS}]?[\w{_SIGNS}*.-]*(?:[^\W_]|[{_SIGNS}])")
+#: Punctuation around words. A sign may also stand for a letter at a word's start, and fewer of them at its end.
+_AROUND = "#$%&*.,;:!?()[]{}\"'|-_=+/<>"
+_BEFORE = "".join(c for c in _AROUND if c not in STANDS_FOR)
+_AFTER = "".join(c for c in _AROUND if c not in "$+")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Restored words are kept in a worker up to this many, then gathered anew.
@@ -109,13 +113,15 @@ def plain_words(text: str, model: np.ndarray, known: dict[str, str]) -> set[str]
             if len(known) > _REMEMBERED:
                 known.clear()
             found = _WORD.findall(token)
-            core = token.strip("#$%&*.,;:!?()[]{}\"'|-_=+/<>")
-            if core and (_SIGNED.fullmatch(core) or _TRIPLE.search(core)):
-                found.append(restore(core, model))
+            for core in {token.strip(_AROUND), *(token.lstrip(before).rstrip(_AFTER) for before in (_BEFORE, _BEFORE + "("))}:
+                if core and (_SIGNED.fullmatch(core) or _TRIPLE.search(core)):
+                    found.append(restore(core, model))
             known[token] = " ".join(found)
         words.update(known[token].split(" "))
     for spaced in _SPACED.findall(text):
-        words.add(restore(spaced, model))
+        joined = restore(spaced, model)  # a word may begin at any letter, as breaks are everywhere
+        words.add(joined)
+        words.update(joined[i:] for i in range(1, len(joined) - 2))
     words.discard("")
     return words
 
