@@ -97,18 +97,21 @@ def unit_histogram(values: DataFrame, col: str, bin_col: str = "k", count_col: s
 
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
-    """Equal-width bins between the column's min and max; the max goes in the last bin."""
+    """``(bin, lower, upper, n)``: all ``bins`` equally wide bins from the column's least to its greatest value.
+
+    A value on a limit belongs to the higher bin, the greatest value to the last one. If all values are
+    equal, the range is theirs plus and minus one half. NULLs don't count; without values there are no bins.
+    """
     lo, hi = values.agg(F.min(col), F.max(col)).first()
     if lo is None:
-        return values.sparkSession.createDataFrame([], "bin int, n bigint, bin_start double")
-    lo, hi = float(lo), float(hi)
-    b = F.lit(1) if hi == lo else F.least(F.width_bucket(F.col(col), F.lit(lo), F.lit(hi), F.lit(bins)), F.lit(bins))
-    return (
-        values.where(F.col(col).isNotNull())
-        .groupBy(b.cast("int").alias("bin"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        .withColumn("bin_start", F.lit(lo) + (F.col("bin") - 1) * F.lit((hi - lo) / bins))
-    )
+        return values.sparkSession.createDataFrame([], "bin int, lower double, upper double, n bigint")
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    place = F.least(F.floor(bins * (F.col(col) - lo) / (hi - lo)) + 1, F.lit(bins)).cast("int")
+    counts = values.where(F.col(col).isNotNull()).groupBy(place.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    step = (hi - lo) / bins
+    limits = [(i + 1, float(lo + i * step), float(hi if i == bins - 1 else lo + (i + 1) * step)) for i in range(bins)]
+    return values.sparkSession.createDataFrame(limits, "bin int, lower double, upper double").join(counts, "bin", "left").fillna(0, subset=["n"])
 
 
 def array_lengths(df: DataFrame, key: str, col: str, out: str = "n") -> DataFrame:

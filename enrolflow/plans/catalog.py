@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from enrolflow.functions.text import birth_year
 from enrolflow.operators import profile
 from enrolflow.plans.common import Dataset
 from enrolflow.sources import schemas
-from enrolflow.sources.keyed import greatest_row, upsert
+from enrolflow.sources.keyed import LOAD, greatest_row, read_keyed, upsert
 from enrolflow.sources.tables import read_csv, read_delimited, read_jsonl, read_named
 
 
@@ -95,15 +98,44 @@ def load_raw_exports(spark: SparkSession, export_dir: str, target: str) -> DataF
         for part in key:
             exported = exported.where(F.col(part) != "")
         table = upsert(spark, f"{target.rstrip('/')}/{name}", exported, key, _earliest_time if name == "user_course" else greatest_row)
-        timed = "enroll_time" in table.columns
-        others = [F.col(c) for c in table.columns if c not in (*key, "enroll_time")]
-        one = table.select(
-            F.lit(name).alias("table_name"), F.col(key[0]).alias("id"), (F.col(key[1]) if len(key) > 1 else F.lit("")).alias("partner_id"),
-            (F.col("enroll_time") if timed else F.lit(None)).cast("timestamp_ntz").alias("enroll_time"), F.array(*others).cast("array<string>").alias("attributes"))
+        one = _as_listed(table, name)
         rows = one if rows is None else rows.unionByName(one)
     return rows
 
 
+def _as_listed(table: DataFrame, name: str, *more: Column) -> DataFrame:
+    """Rows of any keyed table in one form: table_name, id, partner_id, ``more``, enroll_time, attributes."""
+    key = schemas.KEYS[name]
+    others = [F.col(f.name) for f in schemas.TABLES[name] if f.name not in (*key, "enroll_time")]
+    time = F.col("enroll_time") if "enroll_time" in table.columns else F.lit(None)
+    return table.select(
+        F.lit(name).alias("table_name"), F.col(key[0]).alias("id"), (F.col(key[1]) if len(key) > 1 else F.lit("")).alias("partner_id"), *more,
+        time.cast("timestamp_ntz").alias("enroll_time"), F.array(*others).cast("array<string>").alias("attributes"))
+
+
+def apply_export(spark: SparkSession, export_dir: str, target: str, tables: Sequence[str]) -> None:
+    """Load the Parquet ``tables`` of an export into the keyed tables of folder ``target``.
+
+    A key that the export has takes its whole row from there, the greatest if there are several. Keys that it
+    lacks stay as they are.
+    """
+    for name in tables:
+        upsert(spark, f"{target.rstrip('/')}/{name}", read_named(spark, export_dir, name), schemas.KEYS[name])
+
+
+def stored_rows(spark: SparkSession, target: str, tables: Sequence[str]) -> DataFrame:
+    """All rows of the keyed tables of ``target`` in one form, with the number of the ``export`` each came from."""
+    stored = {name: read_keyed(spark, f"{target.rstrip('/')}/{name}", with_load=True) for name in tables}
+    listed = [_as_listed(table, name, (F.col(LOAD) + 1).alias("export")) for name, table in stored.items() if table is not None]
+    return reduce(DataFrame.unionByName, listed)
+
+
+def course_popularity_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """How many courses have how many learners, in equally wide bins."""
+    learners = profile.degree(Dataset(spark, data_dir).user_course, "course_id", "user_id", "n")
+    return profile.equal_width_histogram(learners, "n", bins).withColumnRenamed("n", "n_courses")
+
+
 def trained_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog courses that have a weight row in the trained model (the allow-list)."""
     ds = Dataset(spark, data_dir)

@@ -59,6 +59,10 @@ class Dataset:
         """Where this session writes its results for this data set (shared folder)."""
         return work_path(self.spark, "enrolflow", self.tag, *parts)
 
+    def new_path(self, *parts: str) -> str:
+        """A folder for one result of this run; a later call leaves it alone."""
+        return self.out_path(*parts, f"run={uuid.uuid4().hex[:12]}")
+
     def store_path(self, *parts: str) -> str:
         """Where this data set's keyed tables, models and streams live; later sessions find them there."""
         return "/".join([store_dir(self.spark), self.tag, *parts])
@@ -71,7 +75,7 @@ class Dataset:
 
         A later call leaves earlier results readable.
         """
-        path = self.out_path(name, f"run={uuid.uuid4().hex[:12]}")
+        path = self.new_path(name)
         df.write.format(fmt).save(path)
         return self.spark.read.format(fmt).load(path)
 

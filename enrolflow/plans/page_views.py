@@ -131,5 +131,5 @@ def refresh_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("user_id", "user_index", F.concat("taken", F.array_except("viewed", "taken")).alias("courses"))
     )
     splits = ds.write(sequences.leave_last_two(lists.withColumn("user", F.struct("user_id", "user_index")), user="user").select("user.*", "train", "val_label", "test_label"), "refreshed/splits")
-    write_splits(splits, ds.out_path("refreshed", "split_files"))
+    write_splits(splits, ds.new_path("refreshed", "split_files"))
     return splits

@@ -20,8 +20,9 @@ from enrolflow.operators.ids import dense_ids, encode
 from enrolflow.operators.joins import keep_known
 from enrolflow.operators.kg import kg_summary as summarize_kg
 from enrolflow.plans.common import Dataset
-from enrolflow.session import shared_dir
-from enrolflow.sources.files import write_delimited, write_splits
+from enrolflow.session import fresh_path, shared_dir
+from enrolflow.sources.files import read_splits, write_delimited, write_splits
+from enrolflow.sources.tables import read_text_fields
 
 
 def clean_course_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free learner ids in order of the number in the id."""
     ds = Dataset(spark, data_dir)
     out = ds.user_dictionary
-    write_delimited(out, ds.out_path("user_map"), sep=",", header=False)
+    write_delimited(out, ds.new_path("user_map"), sep=",", header=False)
     return out
 
 
@@ -104,7 +105,7 @@ def course_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free course ids in course-id order."""
     ds = Dataset(spark, data_dir)
     out = ds.course_dictionary
-    write_delimited(out, ds.out_path("course_map"), sep=",", header=False)
+    write_delimited(out, ds.new_path("course_map"), sep=",", header=False)
     return out
 
 
@@ -112,7 +113,7 @@ def relation_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relation ids of the pruned graph in name order."""
     ds = Dataset(spark, data_dir)
     out = ds.relation_dictionary
-    write_delimited(out, ds.out_path("relation_map"), sep=",", header=False)
+    write_delimited(out, ds.new_path("relation_map"), sep=",", header=False)
     return out
 
 
@@ -120,7 +121,7 @@ def entity_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courses keep their ids; other graph tails are numbered after them."""
     ds = Dataset(spark, data_dir)
     out = ds.entity_dictionary
-    write_delimited(out, ds.out_path("entity_map"), sep=",", header=False)
+    write_delimited(out, ds.new_path("entity_map"), sep=",", header=False)
     return out
 
 
@@ -128,7 +129,7 @@ def encode_kg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer pruned triples, -1 where a name has no id; also written as a TSV."""
     ds = Dataset(spark, data_dir)
     out = ds.encoded_kg
-    write_delimited(out.select("h_id", "r_id", "t_id"), ds.out_path("kg_final"), sep="\t", header=False)
+    write_delimited(out.select("h_id", "r_id", "t_id"), ds.new_path("kg_final"), sep="\t", header=False)
     return out
 
 
@@ -154,10 +155,31 @@ def split_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-last-two split; also written as train, validation and test files."""
     ds = Dataset(spark, data_dir)
     splits = ds.splits
-    write_splits(splits, ds.out_path("splits"))
+    write_splits(splits, ds.new_path("splits"))
     return splits
 
 
+def write_prepared_files(ds: Dataset, folder: str) -> None:
+    """Write the three split files and ``learners``: lines of user id, user index and gender, parted by tabs."""
+    write_splits(ds.splits, folder)
+    learners = ds.user_dictionary.select(F.col("org_id").alias("user_id"), F.col("remap_id").cast("string").alias("user_index")).join(ds.user_gender, "user_id", "left")
+    learners.select(F.concat_ws("\t", "user_id", "user_index", F.coalesce("gender", F.lit("")))).write.text(f"{folder.rstrip('/')}/learners")
+
+
+def read_prepared_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per learner with splits: user_id, user_index, gender, train, val_label, test_label."""
+    learners = read_text_fields(spark, f"{folder.rstrip('/')}/learners", {"user_id": 0, "user_index": 1, "gender": 2})
+    typed = learners.select("user_id", F.col("user_index").cast("bigint").alias("user_index"), F.nullif("gender", F.lit("")).alias("gender"))
+    return typed.join(read_splits(spark, folder), "user_index").select("user_id", "user_index", "gender", "train", "val_label", "test_label")
+
+
+def load_prepared_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prepared files of a training session, then start from them alone."""
+    folder = fresh_path(spark, "prepared", "files")
+    write_prepared_files(Dataset(spark, data_dir), folder)
+    return read_prepared_files(spark, folder)
+
+
 def _concurrently(steps: dict[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
     """Run independent Spark actions from a small thread pool and return their results by name.
 
@@ -174,8 +196,8 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation: keyed loads, clean links, pruned graph, dictionaries,
     integer triples, mapped enrolments and the split files; returns row counts per artifact.
 
-    Every artifact is written with overwrite from deterministic inputs, so a
-    rerun after a stop rewrites the same files.  Independent steps are
+    Every artifact is written from deterministic inputs to a folder of its run, so
+    a rerun after a stop writes the same files again.  Independent steps are
     submitted together: the keyed loads and clean links first, then the
     learner and course dictionaries with the pruned graph, then the entity and
     relation dictionaries, mapped enrolments and splits, last the integer graph.
@@ -210,7 +232,7 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "entity_dictionary": lambda: ds.write(ds.entity_dictionary, "entity_dictionary").count(),
         "relation_dictionary": lambda: ds.write(ds.relation_dictionary, "relation_dictionary").count(),
         "enrolments": lambda: _encoded_enrolments(ds).count(),
-        "splits": lambda: write_splits(ds.splits, ds.out_path("splits")),
+        "splits": lambda: write_splits(ds.splits, ds.new_path("splits")),
     }
     done = _concurrently(third)
     for name in ("entity_dictionary", "relation_dictionary", "enrolments"):

@@ -93,7 +93,7 @@ def export_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> D
     ds = Dataset(spark, data_dir)
     recs = recommend(ds, n).select("user_id", "course_id", "score")
     recs = ds.write(recs, "recommendations_rows")
-    write_delimited(recs, ds.out_path("recommendations_csv"), sep=",", header=True)
+    write_delimited(recs, ds.new_path("recommendations_csv"), sep=",", header=True)
     upsert(spark, ds.store_path("keyed", "recommendations"), recs, ["user_id", "course_id"])
     return recs
 
