@@ -15,11 +15,14 @@ SESSION = """
 import json, sys
 from pyspark.sql import SparkSession
 from enrolflow.plans import catalog, live
+from enrolflow.plans.common import Dataset
+from enrolflow.sources.keyed import read_keyed
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
          .config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
 histories = sorted((r["line_id"], r["history"]) for r in live.running_history(spark, sys.argv[2]).collect())
-teachers = sorted(r["teacher_id"] for r in catalog.load_teachers(spark, sys.argv[2]).collect())
-print("RESULT" + json.dumps([histories, teachers]))
+loaded = sorted(r["teacher_id"] for r in catalog.load_teachers(spark, sys.argv[2]).collect())
+stored = read_keyed(spark, Dataset(spark, sys.argv[2]).store_path("keyed", "teachers"))
+print("RESULT" + json.dumps([histories, loaded, sorted(r["teacher_id"] for r in stored.collect())]))
 """
 
 
@@ -53,9 +56,9 @@ def test_second_session_reads_only_what_is_new(tmp_path):
     _texts(data / "teachers.parquet", teacher, [("T_1", *[None] * 5)])
     _lines(lines, 1, ["C_2", "C_1"])
     store = str(tmp_path / "store")
-    assert _session(store, str(data)) == [[[1, [1, 2, 2]], [2, [1, 2, 2, 1]]], ["T_1"]]
+    assert _session(store, str(data)) == [[[1, [1, 2, 2]], [2, [1, 2, 2, 1]]], ["T_1"], ["T_1"]]
 
     _lines(lines, 3, ["C_2"])
     _texts(data / "teachers.parquet", teacher, [("T_2", *[None] * 5)])
     # Lines read twice would show up twice here, and a lost history would start from the enrolments again.
-    assert _session(store, str(data)) == [[[1, [1, 2, 2]], [2, [1, 2, 2, 1]], [3, [1, 2, 2, 1, 2]]], ["T_1", "T_2"]]
+    assert _session(store, str(data)) == [[[1, [1, 2, 2]], [2, [1, 2, 2, 1]], [3, [1, 2, 2, 1, 2]]], ["T_2"], ["T_1", "T_2"]]
