@@ -13,11 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+from enrolflow.llm.common import shuffle_partitions
 
-#: A host's addresses are swept in this many slices, each with a copy of the host's rules, so that
-#: one popular host does not end in one task.
-SLICES = 32
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def url_host(url: Column) -> Column:
@@ -64,6 +62,9 @@ def _nested_rules(rules: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
+    A domain's addresses are swept in as many slices as there are shuffle partitions, each with a copy of the
+    domain's rules, so a popular domain uses the whole cluster.
+
     The longest covering rule (host and path together) decides; between equally long ones the longer
     host does. Rules that repeat with different verdicts count as the later verdict in the alphabet,
     so ``block`` beats ``allow``; rules with a null are ignored. An address without a rule gets
@@ -72,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     replaced.
     """
     asked = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))}).drop("rule", "verdict")
-    stacks = _nested_rules(rules)
+    stacks, slices = _nested_rules(rules), shuffle_partitions(pages.sparkSession)
     labels = F.split("host", r"\.")
     levels = (
         asked.select("host", "path").distinct()
@@ -82,9 +83,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     )
     no_stack = F.lit(None).cast(stacks.schema["stack"].dataType)
     swept = (
-        levels.select("domain", F.pmod(F.xxhash64("host", "path"), F.lit(SLICES)).alias("slice"), "path", F.lit(1).alias("is_url"), "host", no_stack.alias("stack"))
+        levels.select("domain", F.pmod(F.xxhash64("host", "path"), F.lit(slices)).alias("slice"), "path", F.lit(1).alias("is_url"), "host", no_stack.alias("stack"))
         .unionByName(stacks.select(
-            "domain", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SLICES - 1).cast("bigint"))).alias("slice"), "path",
+            "domain", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint"))).alias("slice"), "path",
             F.lit(0).alias("is_url"), F.lit(None).cast("string").alias("host"), "stack"))
     )
     so_far = Window.partitionBy("domain", "slice").orderBy("path", "is_url").rowsBetween(Window.unboundedPreceding, 0)
