@@ -98,6 +98,29 @@ def test_top_k_equals_brute_force(spark):
     assert top_k.top_k(spark.createDataFrame(odd, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_k_skips_segments_and_blocks_of_grouped_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(20, 16))
+    vectors = centres[rng.integers(0, 20, 4000)] + rng.normal(size=(4000, 16)) * 0.02
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    asks = F.col("vec_id") % 50 == 0
+    whole = np.floor(vectors * 256).astype(np.int64)
+    want = {(q, rank + 1, int(v), int(whole[q] @ whole[v])) for q in range(0, 4000, 50)
+            for rank, v in enumerate([v for v in np.lexsort((np.arange(4000), -(whole @ whole[q]))) if v != q][:5])}
+    assert {tuple(r) for r in top_k.top_k(rows, asks, block_rows=20, segment_blocks=5).collect()} == want
+
+    segments = top_k.pack_segments(top_k.integer_vectors(rows), asks, 100)
+    sent = top_k.send_queries(top_k.search_home(segments, 5, 20), segments).select(F.sum(F.length("query_ids") / 8)).first()[0]
+    assert sent < 80 * (segments.count() - 1) / 2  # fewer than half of all queries and other segments meet
+
+    scored = []
+    products = top_k._products
+    monkeypatch.setattr(top_k, "_products", lambda queries, block: scored.append(len(queries)) or products(queries, block))
+    order = np.argsort(np.argmin(((whole[:, None] - centres * 256) ** 2).sum(2), axis=1), kind="stable")
+    top_k.best_in_segment(order[:40], whole[order[:40]].astype(float), order, whole[order].astype(float), 5, block_rows=50)
+    assert sum(scored) < 40 * 80 / 4  # of 80 blocks a query
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     rng = random.Random(5)
     insults = ["idiot", "trash", "moron"]
