@@ -207,6 +207,10 @@ class Dataset:
     # -- knowledge graph ----------------------------------------------
     @cached_property
     def kg(self) -> DataFrame:
+        return self.course_graph()
+
+    def course_graph(self, *more: DataFrame) -> DataFrame:
+        """The triples of all link tables, and those of ``more`` relations."""
         # Heads with at least one enrolment row of a known learner.
         enrolled = keep_known(self.user_course.select("user_id", "course_id"), "user_id", self.users)
         keep_users = enrolled.select("course_id").distinct()
@@ -215,6 +219,7 @@ class Dataset:
             kg.to_triples(self.clean_course_school, "course_id", "school_id", kg.SCHOOL),
             kg.to_triples(self.clean_course_teacher, "course_id", "teacher_id", kg.TEACHER),
             kg.to_triples(self.clean_course_fields, "course_id", "field", kg.FIELD),
+            *more,
         ]
         return kg.build_kg(triples, keep_users)
 

@@ -19,15 +19,17 @@ from enrolflow.plans.common import BATCH_TABLES, Dataset
 from enrolflow.plans.samples import EXAMPLE_SEED
 from enrolflow.session import path_exists
 from enrolflow.sources.tables import table_path
+from enrolflow.streaming import run_log
 from enrolflow.streaming.events import encode_events, file_edition, parse_events, read_lines, with_tokens
 from enrolflow.streaming.history import history_seeds, newest_rows, running_history as history_stream
 
 # Bumped whenever a stream job's plan changes, so old checkpoints are not reused.
-STREAM_VERSION = "v3"
+STREAM_VERSION = "v4"
 ONLINE_LENGTH = 15
 ONLINE_TOP = 5
 # Files of lines in a micro-batch unless a job says otherwise, so that a long backlog is worked off in parts.
 MAX_FILES = 256
+LISTS = "user_id string, line_id bigint, top5_courses array<string>, n_events bigint"
 
 
 def _stream_path(ds: Dataset, name: str, *parts: str) -> str:
@@ -138,7 +140,11 @@ def recommend_lines(ds: Dataset, lines: DataFrame, name: str, n: int = ONLINE_TO
     def rows(batch: DataFrame) -> DataFrame:
         return recommend_for_events(batch.select("line_id", "user_id", "history", "version"), m, weights, n, keys=("line_id", "user_id", "version"))
 
-    query, path = _start_batches(histories(ds, keep_repeats=False, lines=lines), ds, name, rows)
+    def append(batch: DataFrame, path: str, _: int) -> None:
+        if not batch.isEmpty():
+            rows(batch).write.mode("append").parquet(path)
+
+    query, path = _start_batches(histories(ds, keep_repeats=False, lines=lines), ds, name, append)
     query.awaitTermination()
     m.release()
     if not path_exists(ds.spark, path):
@@ -146,16 +152,15 @@ def recommend_lines(ds: Dataset, lines: DataFrame, name: str, n: int = ONLINE_TO
     return newest_rows(ds.spark.read.parquet(path))
 
 
-def _start_batches(stream: DataFrame, ds: Dataset, name: str, rows: Callable[[DataFrame], DataFrame]):
-    """Start a query that appends ``rows(micro-batch)`` to a table; returns it and the table's path."""
+def _start_batches(stream: DataFrame, ds: Dataset, name: str, write: Callable[[DataFrame, str, int], None]):
+    """Start a query that calls ``write(micro-batch, path, batch id)``; returns it and the path of its table."""
     path = _stream_path(ds, name, "table")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Several actions read the micro-batch; keep it so the stateful step runs once.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not batch.isEmpty():
-                rows(batch).write.mode("append").parquet(path)
+            write(batch, path, batch_id)
         finally:
             batch.unpersist()
 
@@ -181,34 +186,37 @@ def stream_batch_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("final_len", F.col("seed_len") + F.col("n_events"))
 
 
+def newest_lists(lists: DataFrame) -> DataFrame:
+    """Each learner's newest list: the one made after most events."""
+    best = F.max_by(F.struct("line_id", "top5_courses", "n_events"), "n_events")
+    return lists.groupBy("user_id").agg(best.alias("newest")).select("user_id", "newest.*")
+
+
 def latest_lists_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """Each learner's newest list from the per-batch log: the one made after most events."""
-    log = spark.read.parquet(log_path)
-    best = F.max_by(F.struct("top5_courses", "n_events"), "n_events")
-    return log.groupBy("user_id").agg(best.alias("_b")).select(
-        "user_id", F.col("_b.top5_courses").alias("top5_courses"), F.col("_b.n_events").alias("n_events")
-    )
+    """Each learner's newest list from the log of the live job."""
+    runs = run_log.current_runs(spark, log_path)
+    lists = spark.read.schema(LISTS).parquet(*runs) if runs else spark.createDataFrame([], LISTS)
+    return newest_lists(lists).select("user_id", "top5_courses", "n_events")
 
 
 def live_recommendation_stream(ds: Dataset, max_files_per_trigger: int | None = MAX_FILES,
                                lines: DataFrame | None = None, name: str | None = None):
     """Start the live job: histories, top 5 after each event, per-batch latest list per learner.
 
-    Each micro-batch appends its learners' newest lists to a log; a replayed one appends the same rows
-    again, which changes no newest list. Returns the started query, the log folder and the course side
+    Each micro-batch appends its learners' newest lists to a log, which merges them as it grows. Returns the started query, the log folder and the course side
     of the model, which all micro-batches share and the caller releases.
     """
     weights = ds.raw("fm_weights")
     m = fm.item_matrix(ds.course_dictionary, weights)
     hist = histories(ds, keep_repeats=False, max_files_per_trigger=max_files_per_trigger, lines=lines)
 
-    def newest(batch: DataFrame) -> DataFrame:
+    def append(batch: DataFrame, path: str, batch_id: int) -> None:
         # Lists are needed only after each learner's last event of the micro-batch.
         last = batch.groupBy("user_id").agg(F.max_by(F.struct("line_id", "history", "n_events"), "line_id").alias("e"))
         recs = recommend_for_events(last.select("user_id", "e.*"), m, weights, ONLINE_TOP, keys=("line_id", "user_id", "n_events"))
-        return recs.select("user_id", "line_id", "top5_courses", "n_events")
+        run_log.append(recs.select("user_id", "line_id", "top5_courses", "n_events"), path, batch_id, newest_lists)
 
-    query, log_path = _start_batches(hist, ds, name or _seeded(ds, "live_job", "fm_weights"), newest)
+    query, log_path = _start_batches(hist, ds, name or _seeded(ds, "live_job", "fm_weights"), append)
     return query, log_path, m
 
 
@@ -218,6 +226,4 @@ def streaming_recommendation_job(spark: SparkSession, data_dir: str) -> DataFram
     query, log_path, m = live_recommendation_stream(ds)
     query.awaitTermination()
     m.release()
-    if not path_exists(spark, log_path):
-        return spark.createDataFrame([], "user_id string, top5_courses array<string>, n_events bigint")
     return latest_lists_table(spark, log_path)
