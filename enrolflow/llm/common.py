@@ -58,9 +58,11 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[int, int], longest: int) -> list[tuple[str, int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[int, int], longest: int, most_bytes: int | None = None) -> list[tuple[str, int]]:
     """(text, label) of at most ``most[label]`` documents per label, none held out or over ``longest`` characters.
 
+    With ``most_bytes``, the texts of a label add up to so many bytes at most.
+
     Ids are picked in the order of their hash, so the choice is the same at every run. A document with
     contradicting labels counts with the greater one.
     """
@@ -74,6 +76,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[i
         return []
     chosen = F.broadcast(picked.sparkSession.createDataFrame(list(ids.items()), "doc_id bigint, label int"))
     rows = docs.select("doc_id", "text").where(F.length("text") <= longest).join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    if most_bytes is not None:  # a label has at most ``most[label]`` rows here
+        so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+        rows = rows.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes)
     return [(r["text"], r["label"]) for r in rows.orderBy("doc_id").collect()]
 
 

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from enrolflow.llm.common import fit_logistic, is_held_out, labelled_sample
 
-#: Texts per label that the model is fitted on, and the longest one used; half build the dictionaries,
-#: half the calibration.
+#: Texts per label that the model is fitted on, the longest one used, and their bytes per label that the driver
+#: reads at most; half build the dictionaries, half the calibration.
 SAMPLE_PER_LABEL = 4000
 SAMPLE_MAX_CHARS = 100_000
+SAMPLE_BYTES = 32 << 20
 DICTIONARY_BYTES = 112_640
 
 
@@ -48,7 +49,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     """Fit on a bounded sample of labelled rows; without rows of both labels, every score is one half."""
     import zstandard
 
-    rows = [(t.encode(), y) for t, y in labelled_sample(docs, labels, "quality", {0: SAMPLE_PER_LABEL, 1: SAMPLE_PER_LABEL}, SAMPLE_MAX_CHARS) if t]
+    rows = [(t.encode(), y) for t, y in labelled_sample(docs, labels, "quality", {0: SAMPLE_PER_LABEL, 1: SAMPLE_PER_LABEL}, SAMPLE_MAX_CHARS, SAMPLE_BYTES) if t]
 
     def dictionary(texts: list[bytes]) -> bytes:
         try:

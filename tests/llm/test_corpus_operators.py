@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from enrolflow.llm import bag_minhash, fingerprints, line_dedup, near_dedup, packing, prefix_hashes, quality, repeated_bytes, source_mix, top_k, toxicity, url_filters
+from enrolflow.llm.common import labelled_sample
 from enrolflow.llm.components import components
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -237,6 +238,15 @@ def test_quality_separates_held_out_texts(spark):
     assert np.mean([r["predicted"] == int(r["doc_id"] % 3 > 0) for r in got if r["held_out"] and r["doc_id"] < 9000]) > 0.97
 
 
+def test_labelled_sample_keeps_to_its_bytes(spark):
+    docs = spark.createDataFrame([(i, "é" * 50) for i in range(90)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(90)], "doc_id bigint, quality int")
+    whole = labelled_sample(docs, labels, "quality", {0: 20, 1: 20}, 100)
+    assert labelled_sample(docs, labels, "quality", {0: 20, 1: 20}, 100, 2000) == whole and len(whole) == 40
+    few = labelled_sample(docs, labels, "quality", {0: 20, 1: 20}, 100, 750)
+    assert sorted(y for _, y in few) == [0] * 7 + [1] * 7
+
+
 def test_only_lines_of_the_site_frame_go(spark):
     rows = [(i, "menu \nsame\nown text of page %d that goes on for a while" % i, "a") for i in range(20)]
     rows += [(100 + i, "menu\nother %d" % i, "b") for i in range(3)] + [(200 + i, "copy\nof it", None) for i in range(9)] + [(300, None, "a"), (301, "", "a")]
