@@ -1,7 +1,8 @@
 """Hard negatives: for an anchor and a row like it, the rows of other labels that score almost as high.
 
 The vectors are cut into tiles, the anchors into bundles, and every bundle meets every tile. A meeting is one
-exact integer product (see :mod:`strassen`). A first pass keeps each anchor's best rows of its own label, its
+exact integer product (see :mod:`strassen`). A task takes one bundle through a shelf of tiles, one tile after the
+other, so it holds one tile at a time, and there are as many tasks as the session shuffles to. A first pass keeps each anchor's best rows of its own label, its
 positives. A second one keeps, for each positive, the best rows of other labels in a window below its score.
 Both keep heaps of a few rows that merge in any order, in a task as well as between tasks.
 """
@@ -16,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrolflow.llm.common import cut, shuffle_partitions
-from enrolflow.llm.strassen import multiply
+from enrolflow.llm.strassen import LEAF, multiply
 
 TILE_ROWS = 4096
-BUNDLE_ROWS = 1024
+BUNDLE_ROWS = 8192
+#: Anchors of a bundle whose scores with a tile are held at once.
+BLOCK_ROWS = 1024
 
 _LEAST = np.iinfo(np.int64).min
 
@@ -38,22 +41,26 @@ def scored_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return best.select("vec_id", "best.label", "best.vector")
 
 
-def _matrix(vectors: list[list[float]], width: int) -> np.ndarray:
-    """Rows of integers, shorter vectors ended by zeros; Python integers where int64 could overflow."""
-    out = np.zeros((len(vectors), width))
-    for row, vector in zip(out, vectors, strict=True):
-        row[: len(vector)] = vector
-    if np.abs(out).max(initial=0) < 2**26 and width < 2**10:
-        return out.astype(np.int64)
-    return np.array([[int(v) for v in row] for row in out], object).reshape(out.shape)
-
-
-def _scores(anchors: list[list[float]], vectors: list[list[float]]) -> np.ndarray:
-    """All inner products, held to the range of a long."""
-    width = max(map(len, [*anchors, *vectors]))
-    a, b = _matrix(anchors, width), _matrix(vectors, width)
-    if a.dtype != b.dtype:
-        a, b = a.astype(object), b.astype(object)
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Rows of components, shorter vectors ended by zeros."""
+    lengths, values = np.diff(np.asarray(vectors.offsets)), np.asarray(vectors.flatten())
+    out = np.zeros((len(vectors), lengths.max(initial=0)))
+    out[np.arange(out.shape[1]) < lengths[:, None]] = values
+    return out
+
+
+def _scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All inner products of whole numbers, held to the range of a long."""
+    width = max(a.shape[1], b.shape[1])
+    a, b = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
+    most = [float(np.abs(x).max(initial=0)) for x in (a, b)]
+    halvings = max(0, int(np.ceil(np.log2(max(1, width) / LEAF))))
+    if most[0] * most[1] * max(1, width) * 64.0**halvings < 2**53:
+        return multiply(a, np.ascontiguousarray(b.T)).astype(np.int64)  # all sums on the way are exact in doubles
+    if max(most) < 2**26 and width < 2**10:
+        a, b = a.astype(np.int64), b.astype(np.int64)
+    else:  # Python integers where int64 could overflow
+        a, b = (np.array([[int(v) for v in row] for row in x], object).reshape(x.shape) for x in (a, b))
     return np.clip(multiply(a, np.ascontiguousarray(b.T)), _LEAST + 1, np.iinfo(np.int64).max).astype(np.int64)
 
 
@@ -75,56 +82,77 @@ def merged(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarr
     return np.take_along_axis(scores, order, -1), np.take_along_axis(ids, order, -1)
 
 
-def _positives(anchors: list[dict], tile: dict, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _positives(anchors: dict, tile: dict, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Heaps (anchor, k) of the best other rows with the anchor's label."""
-    labels, own = (np.array([a[c] for a in anchors]) for c in ("label", "vec_id"))
-    return best_of(scores, (labels[:, None] == tile["label"]) & (own[:, None] != tile["vec_id"]), tile["vec_id"], k)
+    return best_of(scores, (anchors["label"][:, None] == tile["label"]) & (anchors["vec_id"][:, None] != tile["vec_id"]), tile["vec_id"], k)
 
 
-def _negatives(anchors: list[dict], tile: dict, scores: np.ndarray, k: int, window: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+def _negatives(anchors: dict, tile: dict, scores: np.ndarray, k: int, window: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Heaps (anchor, positive, k) of the best rows of other labels inside each positive's window."""
-    other = np.array([a["label"] for a in anchors])[:, None] != tile["label"]
-    most = max(len(a["positives"]) for a in anchors)
+    other = anchors["label"][:, None] != tile["label"]
+    most = max(map(len, anchors["positives"]))
     heaps = []
     for i in range(most):
-        positive = [a["positives"][i]["score"] if i < len(a["positives"]) else None for a in anchors]
+        positive = [p[i]["score"] if i < len(p) else None for p in anchors["positives"]]
         low = np.array([0 if p is None else -(-window[0] * p // 100) for p in positive])[:, None]
         high = np.array([-1 if p is None else window[1] * p // 100 for p in positive])[:, None]
         heaps.append(best_of(scores, other & (scores >= low) & (scores <= high), tile["vec_id"], k))
     return tuple(np.stack(x, axis=1) for x in zip(*heaps, strict=True))
 
 
+def _columns(rows: pa.StructArray) -> dict:
+    """A bundle's or a tile's rows as columns, the vectors as a matrix."""
+    out = {c: np.asarray(rows.field(c)) for c in ("vec_id", "label")} | {"vector": _matrix(rows.field("vector"))}
+    if rows.type.get_field_index("positives") >= 0:
+        # Every anchor gets as many places as the one with most positives, so that the heaps of blocks fit together.
+        listed = rows.field("positives").to_pylist()
+        most = max(map(len, listed))
+        out["positives"] = np.empty(len(listed), object)
+        out["positives"][:] = [[*p, *[{"score": None}] * (most - len(p))] for p in listed]
+    return out
+
+
 def _search(anchors: DataFrame, tiles: DataFrame, n_tiles: int, find) -> DataFrame:
     """(anchor_id, positive, row_id, score): what ``find`` keeps of every meeting, merged within each task."""
-    bundles = -(-anchors.count() // BUNDLE_ROWS)
-    bundled = anchors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(max(1, bundles))).alias("bundle")).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
-    meetings = bundled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))).join(tiles, "tile")
+    tasks = shuffle_partitions(anchors.sparkSession)
+    bundles = max(1, -(-anchors.count() // BUNDLE_ROWS))
+    shelves = min(n_tiles, -(-tasks // bundles))
+    bundle = F.pmod(F.xxhash64("vec_id"), F.lit(bundles)).cast("int").alias("bundle")
+    asked = anchors.groupBy(bundle).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
+    asked = asked.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))))
+    met = tiles.select((F.col("tile") % shelves).alias("shelf"), "rows").withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, anchors, heaps = None, [], None
+        current, anchors, heaps = None, None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                bundle, asked, rows = (batch.column(c)[row].as_py() for c in ("bundle", "anchors", "rows"))
-                tile = {c: np.array([r[c] for r in rows]) for c in ("vec_id", "label")}
-                found = find(asked, tile, _scores([a["vector"] for a in asked], [r["vector"] for r in rows]))
-                if bundle == current:
-                    heaps = merged(heaps, found)
-                    continue
-                if anchors:
-                    yield _rows(anchors, *heaps)
-                current, anchors, heaps = bundle, asked, found
-        if anchors:
-            yield _rows(anchors, *heaps)
-
-    dealt = meetings.repartition(shuffle_partitions(anchors.sparkSession), "tile").sortWithinPartitions("bundle")
-    return dealt.select("bundle", "anchors", "rows").mapInArrow(search, "anchor_id bigint, positive int, row_id bigint, score bigint")
-
-
-def _rows(anchors: list[dict], scores: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+                cell = batch.column("bundle")[row].as_py(), batch.column("shelf")[row].as_py()
+                if cell != current:
+                    if heaps is not None:
+                        yield _rows(anchors["vec_id"], *heaps)
+                    current, anchors, heaps = cell, None, None
+                if batch.column("anchors")[row].is_valid:  # sorted before the tiles that they meet
+                    anchors = _columns(batch.column("anchors")[row].values)
+                elif anchors is not None:
+                    tile = _columns(batch.column("rows")[row].values)
+                    found = []
+                    for at in range(0, len(anchors["vec_id"]), BLOCK_ROWS):
+                        block = {c: x[at : at + BLOCK_ROWS] for c, x in anchors.items()}
+                        found.append(find(block, tile, _scores(block["vector"], tile["vector"])))
+                    new = tuple(np.concatenate(x) for x in zip(*found, strict=True))
+                    heaps = new if heaps is None else merged(heaps, new)
+        if heaps is not None:
+            yield _rows(anchors["vec_id"], *heaps)
+
+    cells = asked.unionByName(met, allowMissingColumns=True).repartitionById(tasks, F.col("bundle") * shelves + F.col("shelf"))
+    dealt = cells.sortWithinPartitions("bundle", "shelf", F.col("anchors").isNull())
+    return dealt.select("bundle", "shelf", "anchors", "rows").mapInArrow(search, "anchor_id bigint, positive int, row_id bigint, score bigint")
+
+
+def _rows(own: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     if scores.ndim == 2:
         scores, ids = scores[:, None], ids[:, None]
     anchor, positive, place = np.nonzero(scores > _LEAST)
-    own = np.array([a["vec_id"] for a in anchors], np.int64)
     columns = [own[anchor], positive.astype(np.int32), ids[anchor, positive, place], scores[anchor, positive, place]]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor_id", "positive", "row_id", "score"])
 

@@ -17,7 +17,7 @@ def _padded(x: np.ndarray) -> np.ndarray:
 
 
 def multiply(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` for matrices of int64, or of Python integers where 64 bits are too few.
+    """``a @ b`` for matrices of int64, of Python integers where 64 bits are too few, or of small integers in doubles.
 
     Sums and differences on the way may wrap around in int64. They do so modulo 2**64, so every entry that
     itself fits in 64 bits comes out exact.

@@ -139,3 +139,14 @@ def test_scores_beyond_64_bits_are_held(spark):
     rows = [(0, [1e30], 1), (1, [1e30], 1), (2, [0.9e30], 2)]
     got = hard_negatives(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), F.col("vec_id") == 0)
     assert got.collect() == []  # both scores are the greatest long, so none lies in the window
+
+
+def test_bundles_meet_tiles_in_as_many_tasks_as_the_session_shuffles_to(spark, monkeypatch):
+    from enrolflow.llm import hard_negatives as module
+
+    monkeypatch.setattr(module, "TILE_ROWS", 10)
+    searches, search = [], module._search
+    monkeypatch.setattr(module, "_search", lambda *a: searches.append(search(*a)) or searches[-1])
+    rows = [(i, [float(i % 7), 1.0], i % 2) for i in range(400)]
+    hard_negatives(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int"), F.col("vec_id") % 10 == 0)
+    assert [s.rdd.getNumPartitions() for s in searches] == [int(spark.conf.get("spark.sql.shuffle.partitions"))] * 2
