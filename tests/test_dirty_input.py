@@ -41,3 +41,10 @@ def test_a_second_result_leaves_the_first_readable(spark, tiny_dir):
     ds = Dataset(spark, tiny_dir)
     first, second = ds.write(spark.range(3), "twice"), ds.write(spark.range(5), "twice")
     assert (first.count(), second.count()) == (3, 5)
+
+
+def test_enrolments_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(clean, "TASK_ROWS", 10)
+    rows = [(f"U_{i % 90}", f"C_{i % 7}", str(i)) for i in range(900)]
+    pairs = clean.first_enrolments(spark.createDataFrame(rows, "user_id string, course_id string, enroll_time string"))
+    assert pairs.count() == 630 and pairs.rdd.getNumPartitions() == 90
