@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from enrolflow.operators import fm, sequences
 from enrolflow.plans.common import BATCH_TABLES, Dataset
 from enrolflow.plans.samples import EXAMPLE_SEED
-from enrolflow.session import path_exists
 from enrolflow.sources.tables import table_path
 from enrolflow.streaming import run_log
 from enrolflow.streaming.events import encode_events, file_edition, parse_events, read_lines, with_tokens
 from enrolflow.streaming.history import history_seeds, newest_rows, running_history as history_stream
 
 # Bumped whenever a stream job's plan changes, so old checkpoints are not reused.
-STREAM_VERSION = "v4"
+STREAM_VERSION = "v5"
 ONLINE_LENGTH = 15
 ONLINE_TOP = 5
 # Files of lines in a micro-batch unless a job says otherwise, so that a long backlog is worked off in parts.
@@ -48,17 +47,10 @@ def _edition(ds: Dataset) -> str:
 
 
 def run_available(stream: DataFrame, ds: Dataset, name: str) -> DataFrame:
-    """Process everything available into a Parquet table (exactly once) and read it back."""
-    out = _stream_path(ds, name, "table")
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", _stream_path(ds, name, "checkpoint"))
-        .trigger(availableNow=True)
-        .start(out)
-    )
+    """Process everything available into a table (each micro-batch exactly once) and read it back."""
+    query, path = _start_batches(stream, ds, name, run_log.write_batch)
     query.awaitTermination()
-    return ds.spark.read.parquet(out)
+    return run_log.read_batches(ds.spark, path, stream.schema)
 
 
 def _lines(ds: Dataset, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
@@ -140,32 +132,34 @@ def recommend_lines(ds: Dataset, lines: DataFrame, name: str, n: int = ONLINE_TO
     def rows(batch: DataFrame) -> DataFrame:
         return recommend_for_events(batch.select("line_id", "user_id", "history", "version"), m, weights, n, keys=("line_id", "user_id", "version"))
 
-    def append(batch: DataFrame, path: str, _: int) -> None:
-        if not batch.isEmpty():
-            rows(batch).write.mode("append").parquet(path)
+    def append(batch: DataFrame, path: str, batch_id: int) -> None:
+        run_log.write_batch(rows(batch), path, batch_id)
 
-    query, path = _start_batches(histories(ds, keep_repeats=False, lines=lines), ds, name, append)
+    query, path = _start_batches(histories(ds, keep_repeats=False, lines=lines), ds, name, _kept(append))
     query.awaitTermination()
     m.release()
-    if not path_exists(ds.spark, path):
-        return ds.spark.createDataFrame([], f"line_id bigint, user_id string, top{n}_courses array<string>")
-    return newest_rows(ds.spark.read.parquet(path))
+    return newest_rows(run_log.read_batches(ds.spark, path, f"line_id bigint, user_id string, version bigint, top{n}_courses array<string>"))
 
 
-def _start_batches(stream: DataFrame, ds: Dataset, name: str, write: Callable[[DataFrame, str, int], None]):
-    """Start a query that calls ``write(micro-batch, path, batch id)``; returns it and the path of its table."""
-    path = _stream_path(ds, name, "table")
+def _kept(write: Callable[[DataFrame, str, int], None]) -> Callable[[DataFrame, str, int], None]:
+    """``write`` for micro-batches that it reads more than once: they are kept meanwhile, so the stateful step runs once."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Several actions read the micro-batch; keep it so the stateful step runs once.
+    def write_kept(batch: DataFrame, path: str, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write(batch, path, batch_id)
         finally:
             batch.unpersist()
 
+    return write_kept
+
+
+def _start_batches(stream: DataFrame, ds: Dataset, name: str, write: Callable[[DataFrame, str, int], None]):
+    """Start a query that calls ``write(micro-batch, path, batch id)``; returns it and the path of its table."""
+    path = _stream_path(ds, name, "table")
     query = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: write(batch, path, batch_id))
+        .outputMode("update")
         .option("checkpointLocation", _stream_path(ds, name, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -216,7 +210,7 @@ def live_recommendation_stream(ds: Dataset, max_files_per_trigger: int | None =
         recs = recommend_for_events(last.select("user_id", "e.*"), m, weights, ONLINE_TOP, keys=("line_id", "user_id", "n_events"))
         run_log.append(recs.select("user_id", "line_id", "top5_courses", "n_events"), path, batch_id, newest_lists)
 
-    query, log_path = _start_batches(hist, ds, name or _seeded(ds, "live_job", "fm_weights"), append)
+    query, log_path = _start_batches(hist, ds, name or _seeded(ds, "live_job", "fm_weights"), _kept(append))
     return query, log_path, m
 
 

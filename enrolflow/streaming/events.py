@@ -103,7 +103,8 @@ def parse_events(lines: DataFrame) -> DataFrame:
     or blank, are dropped.  Ids are trimmed; their case is kept.
     """
     env = strict_json("line", ENVELOPE.simpleString())
-    parsed = lines.select("line_id", env.alias("_e"))
+    # Taken from a list of one, a parsed line is made once, not again for each condition on its fields.
+    parsed = lines.select("line_id", F.explode(F.array(env)).alias("_e"))
     user = F.trim(F.col("_e.result.user_id"))
     course = F.trim(F.col("_e.result.course_id"))
     out = parsed.select("line_id", user.alias("user_id"), course.alias("course_id"))

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Runs that are merged into one.
 FAN_IN = 8
@@ -70,3 +71,15 @@ def current_runs(spark: SparkSession, log: str, fan_in: int = FAN_IN) -> list[st
                 runs.append(path)
                 covered += size
     return runs
+
+
+def write_batch(rows: DataFrame, log: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch to a log that merges nothing. One may be written again after a stop."""
+    rows.write.parquet(f"{log}/run={batch_id}/try={uuid.uuid4().hex[:12]}")
+
+
+def read_batches(spark: SparkSession, log: str, schema: StructType | str) -> DataFrame:
+    """The rows of all micro-batches that :func:`write_batch` wrote, one complete attempt at each."""
+    runs = [_complete(spark, f"{log}/run={n}") for n in _numbers(spark, log, "run")]
+    runs = [run for run in runs if run]
+    return spark.read.schema(schema).parquet(*runs) if runs else spark.createDataFrame([], schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -63,6 +65,23 @@ def test_envelope_parsing(spark):
     assert ENVELOPE["result"].dataType.names == ["user_id", "course_id"]
 
 
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_histories_take_no_python_call_a_learner(spark, tiny_dir):
+    plan = _plan(live.histories(Dataset(spark, tiny_dir)))
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([(1, "{}")], "line_id bigint, line string").repartition(2)
+    assert _plan(parse_events(lines)).count("from_json") <= 3
+
+
 def test_history_independent_of_micro_batches(spark, small_dir):
     ds = Dataset(spark, small_dir)
     whole = live.running_history(spark, small_dir)
