@@ -221,6 +221,51 @@ def _best_in_block(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray,
     return rows[first].astype(np.int64), cols[first].astype(np.int64), ranks[first].astype(np.int64)
 
 
+def _best_of_runs(batch: pa.RecordBatch, m: ItemMatrix, values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, n: int, shift: int):
+    """The best ``n`` unseen courses of rows that come in runs of one learner; run ``i`` is ``starts[i]:starts[i + 1]``.
+
+    A run's scores are computed once. A row's best courses lie among the best that no row of the run has seen,
+    and those that others of the run have seen. Returns what :func:`_best_in_block` does, for all rows of the runs.
+    """
+    lo, hi = starts[0], starts[-1]
+    lengths = np.diff(starts)
+    first = batch.take(pa.array(starts[:-1]))
+    scores = _user_scores(first, m, 0, len(lengths))
+    seen = _seen_mask(values, offsets[starts], 0, len(lengths), m, shift)
+    of_run, by_some = np.nonzero(seen)
+    open_scores = np.where(seen, -np.inf, scores)
+    best_run, best, _ = _best_in_block(open_scores, n)
+    of_run, courses = np.concatenate([of_run, best_run]), np.concatenate([by_some, best])
+    order = np.argsort(of_run, kind="stable")
+    of_run, courses = of_run[order], courses[order]
+    # Every row gets its run's candidates, without those it has seen itself.
+    sizes = np.bincount(of_run, minlength=len(lengths))
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    n_of_row, begins = sizes[run], (np.cumsum(sizes) - sizes)[run]
+    rows = np.repeat(np.arange(hi - lo), n_of_row)
+    at = np.arange(len(rows)) + np.repeat(begins - (np.cumsum(n_of_row) - n_of_row), n_of_row)
+    cols, of_run = courses[at], of_run[at]
+    own_rows = np.repeat(np.arange(hi - lo), np.diff(offsets[lo:hi + 1]))
+    own_cols = values[offsets[lo]:offsets[hi]] - shift - m.offset
+    inside = (own_cols >= 0) & (own_cols < m.n)
+    found = scores[of_run, cols]
+    keep = np.isfinite(found) & ~np.isin(rows * m.n + cols, own_rows[inside] * m.n + own_cols[inside])
+    rows, cols, found = rows[keep], cols[keep], found[keep]
+    order = np.lexsort((cols, -found, rows))
+    rows, cols, found = rows[order], cols[order], found[order]
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, np.arange(hi - lo))[rows] + 1
+    top = ranks <= n
+    return rows[top], cols[top], ranks[top], found[top]
+
+
+def _runs(batch: pa.RecordBatch, name: str | None) -> np.ndarray:
+    """Where runs of rows with one value of ``name`` start, and the number of rows; without a name each row is a run."""
+    if name is None or batch.num_rows == 0:
+        return np.arange(batch.num_rows + 1)
+    codes = _column(batch, name).dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.flatnonzero(codes[1:] != codes[:-1]) + 1, [batch.num_rows]])
+
+
 def _column(batch: pa.RecordBatch, name: str):
     return batch.column(batch.schema.get_field_index(name))
 
@@ -251,6 +296,7 @@ def top_n_unseen(
     keys: list[str],
     seen_shift: int = 0,
     as_list: bool = False,
+    learner: str | None = None,
 ) -> DataFrame:
     """Best ``n`` courses per row not in ``seen_col`` (score desc, ties by course index).
 
@@ -260,6 +306,9 @@ def top_n_unseen(
     A catalog beyond the broadcast bound is ranked slice by slice; the best
     ``n`` of each slice are merged per row (at most ``n`` per slice), which is
     exact because every course lies in exactly one slice.
+
+    Where a learner has many rows, ``learner`` names the column that tells learners apart: the learner's courses
+    are then scored once for all neighbouring rows.
     """
     key_fields = [users.schema[k] for k in keys]
     row_fields = [
@@ -280,10 +329,16 @@ def top_n_unseen(
             for batch in batches:
                 values, offsets = _list_column(batch, seen_col)
                 key_cols = {k: _column(batch, k) for k in keys}
-                for lo, hi in _blocks(batch.num_rows, mat.n):
-                    scores = _user_scores(batch, mat, lo, hi)
-                    scores[_seen_mask(values, offsets, lo, hi, mat, seen_shift)] = -np.inf
-                    take_rows, take_items, ranks = _best_in_block(scores, n)
+                runs = _runs(batch, learner)
+                for a, b in _blocks(len(runs) - 1, mat.n):
+                    lo, hi = int(runs[a]), int(runs[b])
+                    if learner is None:
+                        scores = _user_scores(batch, mat, lo, hi)
+                        scores[_seen_mask(values, offsets, lo, hi, mat, seen_shift)] = -np.inf
+                        take_rows, take_items, ranks = _best_in_block(scores, n)
+                        best = scores[take_rows, take_items]
+                    else:
+                        take_rows, take_items, ranks, best = _best_of_runs(batch, mat, values, offsets, runs[a:b + 1], n, seen_shift)
                     if emit_lists:
                         counts = np.bincount(take_rows, minlength=hi - lo)
                         list_offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
@@ -295,7 +350,7 @@ def top_n_unseen(
                         cols["rank"] = pa.array(ranks, type=pa.int32())
                         cols["course_index"] = pa.array(take_items + mat.offset, type=pa.int64())
                         cols["course_id"] = pa.array(mat.ids[take_items].tolist(), type=pa.string())
-                        cols["score"] = pa.array(scores[take_rows, take_items], type=pa.float64())
+                        cols["score"] = pa.array(best, type=pa.float64())
                     yield pa.RecordBatch.from_pydict(cols)
 
         return users.mapInArrow(run, out_schema)

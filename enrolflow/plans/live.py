@@ -103,13 +103,14 @@ def recommend_for_events(events: DataFrame, m: fm.ItemMatrix, weights: DataFrame
 
     Only the user weight rows of the learners in ``events`` are fetched (a
     semi-join against their distinct ids, broadcast after a size check), so
-    scoring a small micro-batch never shuffles the whole user side.
+    scoring a small micro-batch never shuffles the whole user side.  A learner's
+    rows are brought together, so that courses are scored once for all of them.
     """
     users = events.select("user_id").distinct()
     side = fm.side_weights(weights, "user:", "user_id")
     needed = side.join(users, "user_id", "left_semi")
-    rows = events.join(needed.select("user_id", F.col("w").alias("uw"), F.col("v").alias("uv")), "user_id", "left")
-    out = fm.top_n_unseen(rows, m, n, seen_col, list(keys), seen_shift=1, as_list=True)
+    rows = events.join(needed.select("user_id", F.col("w").alias("uw"), F.col("v").alias("uv")), "user_id", "left").sortWithinPartitions("user_id")
+    out = fm.top_n_unseen(rows, m, n, seen_col, list(keys), seen_shift=1, as_list=True, learner="user_id")
     return out.withColumnRenamed("top_courses", f"top{n}_courses")
 
 

@@ -72,6 +72,29 @@ def test_top_n_matches_brute_force(spark, model, max_bytes):
     assert set(lists) == {u for u, _, _ in USERS} and lists["U_4"] == []
 
 
+@pytest.mark.parametrize("max_bytes", [fm.MAX_BROADCAST_BYTES, 1])
+def test_top_n_of_a_learners_rows_scores_courses_once(spark, model, max_bytes, monkeypatch):
+    weights, dictionary, _ = model
+    side = fm.item_matrix(dictionary, weights, max_bytes=max_bytes)
+    # Made-up histories, not all of them growing: rows of one learner may have seen different courses.
+    seen = {("U_1", 1): [], ("U_1", 2): [2], ("U_1", 3): [0, 2], ("U_1", 4): [1], ("U_2", 5): list(range(len(COURSES))), ("U_2", 6): [0, 99], ("U_3", 7): None}
+    events = spark.createDataFrame([(u, e, s) for (u, e), s in seen.items()], "user_id string, event int, seen array<bigint>")
+    rows = fm.with_user_weights(events, weights).coalesce(1).sortWithinPartitions("user_id")
+    scored, score = [], fm._user_scores
+    with monkeypatch.context() as patch:
+        patch.setattr(fm, "_user_scores", lambda batch, m, lo, hi: scored.append(hi - lo) or score(batch, m, lo, hi))
+        batch = rows.toArrow().combine_chunks().to_batches()[0]
+        values, offsets = fm._list_column(batch, "seen")
+        fm._best_of_runs(batch, side.chunk(0), values, offsets, fm._runs(batch, "user_id"), 3, 0)
+    assert sum(scored) == 3
+    got = {(r.user_id, r.event): r.top_courses for r in fm.top_n_unseen(rows, side, 3, "seen", ["user_id", "event"], as_list=True, learner="user_id").collect()}
+    scores = {(u, i): 0.0 for u in ("U_1", "U_2", "U_3") for i in range(len(COURSES))} | brute_scores()
+    assert got == {
+        (u, e): [COURSES[i] for i in sorted(set(range(len(COURSES))) - set(s or []), key=lambda i: (-scores[(u, i)], i))[:3]]
+        for (u, e), s in seen.items()
+    }
+
+
 def brute_ranks() -> dict[str, tuple]:
     s = brute_scores()
     out = {}
