@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from enrolflow.operators import sampling
 from enrolflow.plans import catalog, samples, serving
 from enrolflow.plans.common import Dataset
 
@@ -151,3 +152,14 @@ def test_approximate_link_cardinality(spark, small_dir):
         for side in ("left_distinct", "right_distinct"):
             want, got = e[side], a[side]
             assert abs(got - want) <= (2 if want < 40 else 0.05 * want)
+
+
+def test_unseen_items_come_from_ranges_between_seen_ones(spark, capsys):
+    # Made-up histories: unordered, repeated, outside the catalog, empty, full and missing.
+    seen = {1: [4, 0, 4], 2: [5], 3: [], 4: [0, 1, 2, 3, 4, 5], 5: None, 6: [9, -1, 2, None]}
+    out = sampling.unseen_items(spark.createDataFrame(list(seen.items()), "user_index bigint, courses array<bigint>"), 6)
+    rows = sorted(map(tuple, out.collect()))
+    assert rows == [(u, c) for u, s in seen.items() if s is not None for c in range(6) if c not in s]
+    capsys.readouterr()
+    out.explain()
+    assert "array_except" not in capsys.readouterr().out
