@@ -173,7 +173,7 @@ def _user_scores(batch: pa.RecordBatch, m: ItemMatrix, lo: int, hi: int) -> np.n
     if valid.any():
         flat = np.asarray(uv_arr.filter(pa.array(valid)).flatten().fill_null(0.0), dtype=np.float64)
         uv[valid] = flat.reshape(-1, d)
-    return (m.bias + uw[:, None] + m.w[None, :] + uv @ m.v.T)[:, m.row]
+    return np.take(m.bias + uw[:, None] + m.w[None, :] + uv @ m.v.T, m.row, axis=1)
 
 
 def _seen_mask(values: np.ndarray, offsets: np.ndarray, lo: int, hi: int, m: ItemMatrix, shift: int = 0) -> np.ndarray:
@@ -212,7 +212,7 @@ def _best_in_block(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray,
     else:
         keep = np.ones_like(scores, dtype=bool)
     keep &= np.isfinite(scores)
-    rows, cols = np.nonzero(keep)
+    rows, cols = np.divmod(np.flatnonzero(keep), n_cols)
     order = np.lexsort((cols, -scores[rows, cols], rows))
     rows, cols = rows[order], cols[order]
     starts = np.searchsorted(rows, np.arange(n_rows))
@@ -224,32 +224,36 @@ def _best_in_block(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray,
 def _best_of_runs(batch: pa.RecordBatch, m: ItemMatrix, values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, n: int, shift: int):
     """The best ``n`` unseen courses of rows that come in runs of one learner; run ``i`` is ``starts[i]:starts[i + 1]``.
 
-    A run's scores are computed once. A row's best courses lie among the best that no row of the run has seen,
-    and those that others of the run have seen. Returns what :func:`_best_in_block` does, for all rows of the runs.
+    A run's scores are computed once. The best ``n`` courses that no row of the run has seen are open to all its
+    rows, so a row's list holds only these and courses that others of the run have seen and that score no less than
+    the last of these. Returns what :func:`_best_in_block` does, for all rows of the runs.
     """
     lo, hi = starts[0], starts[-1]
     lengths = np.diff(starts)
-    first = batch.take(pa.array(starts[:-1]))
-    scores = _user_scores(first, m, 0, len(lengths))
-    seen = _seen_mask(values, offsets[starts], 0, len(lengths), m, shift)
-    of_run, by_some = np.nonzero(seen)
-    open_scores = np.where(seen, -np.inf, scores)
-    best_run, best, _ = _best_in_block(open_scores, n)
-    of_run, courses = np.concatenate([of_run, best_run]), np.concatenate([by_some, best])
-    order = np.argsort(of_run, kind="stable")
-    of_run, courses = of_run[order], courses[order]
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    scores = _user_scores(batch.take(pa.array(starts[:-1])), m, 0, len(lengths))
+    seen_rows = np.repeat(np.arange(hi - lo), np.diff(offsets[lo:hi + 1]))
+    seen_cols = values[offsets[lo]:offsets[hi]] - shift - m.offset
+    inside = (seen_cols >= 0) & (seen_cols < m.n)
+    seen_rows, seen_cols = seen_rows[inside], seen_cols[inside]
+    seen_scores = scores[run[seen_rows], seen_cols]
+    open_scores = scores.copy()
+    open_scores[run[seen_rows], seen_cols] = -np.inf
+    best_run, best, ranks = _best_in_block(open_scores, n)
+    # Runs with fewer than n open courses may need any course that one of their rows has not seen.
+    least, last = np.full(len(lengths), -np.inf), ranks == n
+    least[best_run[last]] = scores[best_run[last], best[last]]
+    near = seen_scores >= least[run[seen_rows]]
+    seen_rows, seen_cols = seen_rows[near], seen_cols[near]
+    of_run, courses = np.divmod(np.unique(np.concatenate([run[seen_rows] * m.n + seen_cols, best_run * m.n + best])), m.n)
     # Every row gets its run's candidates, without those it has seen itself.
     sizes = np.bincount(of_run, minlength=len(lengths))
-    run = np.repeat(np.arange(len(lengths)), lengths)
     n_of_row, begins = sizes[run], (np.cumsum(sizes) - sizes)[run]
     rows = np.repeat(np.arange(hi - lo), n_of_row)
     at = np.arange(len(rows)) + np.repeat(begins - (np.cumsum(n_of_row) - n_of_row), n_of_row)
-    cols, of_run = courses[at], of_run[at]
-    own_rows = np.repeat(np.arange(hi - lo), np.diff(offsets[lo:hi + 1]))
-    own_cols = values[offsets[lo]:offsets[hi]] - shift - m.offset
-    inside = (own_cols >= 0) & (own_cols < m.n)
-    found = scores[of_run, cols]
-    keep = np.isfinite(found) & ~np.isin(rows * m.n + cols, own_rows[inside] * m.n + own_cols[inside])
+    cols = courses[at]
+    found = scores[run[rows], cols]
+    keep = np.isfinite(found) & ~np.isin(rows * m.n + cols, seen_rows * m.n + seen_cols)
     rows, cols, found = rows[keep], cols[keep], found[keep]
     order = np.lexsort((cols, -found, rows))
     rows, cols, found = rows[order], cols[order], found[order]

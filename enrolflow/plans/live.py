@@ -101,15 +101,10 @@ def recommend_for_events(events: DataFrame, m: fm.ItemMatrix, weights: DataFrame
                          seen_col: str = "history", keys: tuple[str, ...] = ("line_id", "user_id")) -> DataFrame:
     """Top ``n`` course ids per row outside its token list ``seen_col``, under the weights.
 
-    Only the user weight rows of the learners in ``events`` are fetched (a
-    semi-join against their distinct ids, broadcast after a size check), so
-    scoring a small micro-batch never shuffles the whole user side.  A learner's
-    rows are brought together, so that courses are scored once for all of them.
+    ``events`` is read once, as making it may be costly.  A learner's rows are
+    brought together, so that courses are scored once for all of them.
     """
-    users = events.select("user_id").distinct()
-    side = fm.side_weights(weights, "user:", "user_id")
-    needed = side.join(users, "user_id", "left_semi")
-    rows = events.join(needed.select("user_id", F.col("w").alias("uw"), F.col("v").alias("uv")), "user_id", "left").sortWithinPartitions("user_id")
+    rows = fm.with_user_weights(events, weights).sortWithinPartitions("user_id")
     out = fm.top_n_unseen(rows, m, n, seen_col, list(keys), seen_shift=1, as_list=True, learner="user_id")
     return out.withColumnRenamed("top_courses", f"top{n}_courses")
 
@@ -136,14 +131,17 @@ def recommend_lines(ds: Dataset, lines: DataFrame, name: str, n: int = ONLINE_TO
     def append(batch: DataFrame, path: str, batch_id: int) -> None:
         run_log.write_batch(rows(batch), path, batch_id)
 
-    query, path = _start_batches(histories(ds, keep_repeats=False, lines=lines), ds, name, _kept(append))
+    query, path = _start_batches(histories(ds, keep_repeats=False, lines=lines), ds, name, _kept(append, m))
     query.awaitTermination()
     m.release()
     return newest_rows(run_log.read_batches(ds.spark, path, f"line_id bigint, user_id string, version bigint, top{n}_courses array<string>"))
 
 
-def _kept(write: Callable[[DataFrame, str, int], None]) -> Callable[[DataFrame, str, int], None]:
-    """``write`` for micro-batches that it reads more than once: they are kept meanwhile, so the stateful step runs once."""
+def _kept(write: Callable[[DataFrame, str, int], None], side: fm.CourseSide) -> Callable[[DataFrame, str, int], None]:
+    """``write`` for micro-batches that it scores against ``side``. A catalog of several slices reads them once for
+    each; they are kept meanwhile, so the stateful step runs once."""
+    if side.n_chunks == 1:
+        return write
 
     def write_kept(batch: DataFrame, path: str, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -211,7 +209,7 @@ def live_recommendation_stream(ds: Dataset, max_files_per_trigger: int | None =
         recs = recommend_for_events(last.select("user_id", "e.*"), m, weights, ONLINE_TOP, keys=("line_id", "user_id", "n_events"))
         run_log.append(recs.select("user_id", "line_id", "top5_courses", "n_events"), path, batch_id, newest_lists)
 
-    query, log_path = _start_batches(hist, ds, name or _seeded(ds, "live_job", "fm_weights"), _kept(append))
+    query, log_path = _start_batches(hist, ds, name or _seeded(ds, "live_job", "fm_weights"), _kept(append, m))
     return query, log_path, m
 
 

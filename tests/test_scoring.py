@@ -5,10 +5,13 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from enrolflow.operators import fm, metrics
+from enrolflow.plans import live
 
 # Made-up model for the test: a bias row, five courses (C_3 has no weight row,
 # C_1 and C_4 share their weights so they tie) and three learners (U_3 has none).
@@ -95,6 +98,43 @@ def test_top_n_of_a_learners_rows_scores_courses_once(spark, model, max_bytes, m
     }
 
 
+@pytest.mark.parametrize("n", [1, 3, 50])
+def test_rows_of_a_learner_get_the_lists_that_each_would_get_alone(n):
+    # Made-up learners and histories with repeated and unknown courses, and few distinct scores, so many tie.
+    rng = np.random.default_rng(7)
+    distinct, row = np.unique(rng.integers(0, 2, (40, 3)).astype(float), axis=0, return_inverse=True)
+    m = fm.ItemMatrix(np.arange(40).astype(str), row.reshape(-1), distinct[:, 0], distinct[:, 1:], bias=0.5)
+    learners = np.repeat(np.arange(30), rng.integers(1, 9, 30))
+    vectors = rng.integers(-1, 2, (30, 2)).astype(float)
+    seen = [rng.integers(-1, 45, rng.integers(0, 60)).tolist() for _ in learners]
+    batch = pa.RecordBatch.from_pydict({
+        "user_id": [f"U_{i}" for i in learners], "seen": pa.array(seen, pa.list_(pa.int64())),
+        "uw": learners.astype(float), "uv": vectors[learners].tolist()})
+    values, offsets = fm._list_column(batch, "seen")
+    got = fm._best_of_runs(batch, m, values, offsets, fm._runs(batch, "user_id"), n, 1)
+    scores = fm._user_scores(batch, m, 0, len(seen))
+    scores[fm._seen_mask(values, offsets, 0, len(seen), m, 1)] = -np.inf
+    want = fm._best_in_block(scores, n)
+    assert [x.tolist() for x in got] == [x.tolist() for x in (*want, scores[want[:2]])]
+
+
+def test_events_are_read_once_for_their_lists(spark, model):
+    weights, dictionary, _ = model
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up views; U_3 has no weight row.
+    views = spark.createDataFrame([(1, "U_1", [1]), (2, "U_1", [1, 3]), (3, "U_3", [2])], "line_id bigint, user_id string, history array<bigint>")
+    side = fm.item_matrix(dictionary, weights)
+    got = live.recommend_for_events(views.mapInArrow(counted, views.schema), side, weights, 2).collect()
+    assert read.value == 3
+    assert {r.line_id: r.top2_courses for r in got} == {1: ["C_3", "C_2"], 2: ["C_3", "C_1"], 3: ["C_4", "C_0"]}
+
+
 def brute_ranks() -> dict[str, tuple]:
     s = brute_scores()
     out = {}
